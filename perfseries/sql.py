@@ -1,0 +1,15 @@
+"""Reference SQL for queries whose answer plain SQL can state."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> SQL over the stored tables registered as views."""
+    from perfseries.jobs import points as P
+    from perfseries.jobs import store as K
+    return {
+        name: sql for name, sql in {
+            **getattr(P, "REFERENCE_SQL", {}),
+            **getattr(K, "REFERENCE_SQL", {}),
+        }.items()
+    }
