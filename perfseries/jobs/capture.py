@@ -15,6 +15,13 @@ from perfseries.plans.captures import import_captures as run_import
 from perfseries.session import new_work_dir
 from perfseries.sources.tables import read_table
 
+# Reference SQL (DuckDB dialect): the delimiter of each capture file.
+DETECT_DELIMITER_SQL = r"""
+SELECT file, CASE WHEN regexp_extract(first_line, '^\w+(.)', 1) = '' THEN ','
+                  ELSE regexp_extract(first_line, '^\w+(.)', 1) END AS delimiter
+FROM (SELECT file, arg_min(line, line_id) AS first_line FROM capture_lines
+      WHERE regexp_matches(file, '\.(nmon|gz)$') GROUP BY file)"""
+
 
 def detect_delimiter(spark: SparkSession, root: str) -> DataFrame:
     """Each capture file's field delimiter."""

@@ -18,6 +18,80 @@ FLAGSHIP_HOST = "pwrerp-db01"
 RANGE_START = "00:00:00,01-APR-2024"
 RANGE_END = "2024-04-03T12:00:00+02:00"
 
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what several of these jobs return.
+LATEST_POINTS_CTE = """
+WITH latest AS (
+  SELECT measurement, ts, host, name, tags,
+         arg_max(value, struct_pack(b := batch_id, s := source, v := value)) AS value
+  FROM points GROUP BY measurement, ts, host, name, tags)"""
+
+SELECT_SERIES_SQL = LATEST_POINTS_CTE + """
+SELECT measurement, ts, host, name, value, tags FROM latest
+WHERE measurement = 'DISKREADSERV' AND host = 'pwrerp-db01' AND regexp_matches(name, 'hdisk[0-3]')"""
+
+TIME_RANGE_SQL = LATEST_POINTS_CTE + """
+SELECT measurement, ts, host, name, value, tags FROM latest
+WHERE ts >= TIMESTAMPTZ '2024-03-31 22:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-03 10:00:00+00'"""
+
+SELECT_MULTI_SERIES_SQL = LATEST_POINTS_CTE + """
+SELECT measurement, ts, host, name, value, tags FROM latest
+WHERE measurement = 'LPAR' AND regexp_matches(host, 'vios1$|vios2$')
+  AND regexp_matches(name, 'PhysicalCPU|entitled')"""
+
+SERIES_STATS_SQL = LATEST_POINTS_CTE + """
+SELECT name, min(value) AS min, avg(value) AS mean, median(value) AS median, max(value) AS max,
+       count(*) AS points
+FROM latest WHERE measurement = 'DISKREADSERV' AND host = 'pwrerp-db01' GROUP BY name"""
+
+RANK_SERIES_STATS_SQL = SERIES_STATS_SQL + """
+ORDER BY mean DESC, name LIMIT 20"""
+
+TOP_SERIES_SQL = LATEST_POINTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY mean DESC, name) AS INTEGER) AS rank, * FROM (
+  SELECT name, min(value) AS min, avg(value) AS mean, median(value) AS median, max(value) AS max,
+         count(*) AS points
+  FROM latest WHERE measurement = 'DISKREADSERV' GROUP BY name)
+ORDER BY mean DESC, name LIMIT 20"""
+
+TAG_VALUES_SQL = """
+SELECT DISTINCT host AS value FROM points WHERE measurement = 'CPU_ALL' AND host IS NOT NULL ORDER BY value"""
+
+LIST_MEASUREMENTS_SQL = """
+SELECT DISTINCT measurement FROM points ORDER BY measurement"""
+
+BUCKET_SERIES_SQL = LATEST_POINTS_CTE + """
+SELECT to_timestamp(floor(epoch(ts) / 300) * 300) AS bucket, name, avg(value) AS value
+FROM latest GROUP BY ALL"""
+
+PROCESS_CPU_BY_COMMAND_SQL = LATEST_POINTS_CTE + """
+SELECT to_timestamp(floor(epoch(ts) / 300) * 300) AS bucket, host, name, tags['command'] AS command,
+       sum(value) AS value
+FROM latest WHERE measurement = 'TOP' AND regexp_matches(name, '%CPU') GROUP BY ALL"""
+
+SERIES_TABLE_SQL = LATEST_POINTS_CTE + """
+SELECT to_timestamp(floor(epoch(ts) / 900) * 900) AS bucket, name, avg(value) AS value
+FROM latest WHERE measurement = 'JFSFILE' AND host = 'pwrerp-db01' GROUP BY ALL"""
+
+SERIES_LEGEND_SQL = LATEST_POINTS_CTE + """
+SELECT name, min(value) AS min, avg(value) AS avg, max(value) AS max, count(*) AS buckets FROM (
+  SELECT to_timestamp(floor(epoch(ts) / 300) * 300) AS bucket, name, avg(value) AS value
+  FROM latest WHERE measurement = 'DISKREADSERV' AND host = 'pwrerp-db01' GROUP BY ALL)
+GROUP BY name"""
+
+SERIES_LABEL_SQL = LATEST_POINTS_CTE + """
+SELECT DISTINCT host, name, coalesce(host, '') || ' ' || name AS label FROM latest"""
+
+MIRROR_SERIES_SQL = LATEST_POINTS_CTE + """
+SELECT bucket, series, CASE WHEN regexp_matches(series, 'read') THEN -value ELSE value END AS value FROM (
+  SELECT to_timestamp(floor(epoch(ts) / 300) * 300) AS bucket, name AS series, avg(value) AS value
+  FROM latest WHERE measurement = 'NET' AND host = 'pwrerp-db01' AND regexp_matches(name, 'KB')
+  GROUP BY ALL)"""
+
+BIND_VARIABLES_SQL = LATEST_POINTS_CTE + """
+SELECT measurement, ts, host, name, value, tags FROM latest
+WHERE host IN (SELECT DISTINCT host FROM points WHERE measurement = 'CPU_ALL' AND regexp_matches(host, 'vios'))"""
+
 
 def select_series(spark: SparkSession, root: str) -> DataFrame:
     """Read service times of the first four disks of the busiest database host."""

@@ -16,6 +16,34 @@ from perfseries.session import new_work_dir
 from perfseries.sources.captures import file_fingerprints as fingerprints_of
 from perfseries.sources.tables import read_table
 
+# Reference SQL (DuckDB dialect) stating what several of these jobs return.
+LATEST_POINTS_SQL = """
+SELECT measurement, ts, host, name, w.value AS value, tags, w.date AS date, w.source AS source,
+       w.batch_id AS batch_id FROM (
+  SELECT measurement, ts, host, name, tags,
+         arg_max(struct_pack(value := value, date := date, source := source, batch_id := batch_id),
+                 struct_pack(b := batch_id, s := source, v := value)) AS w
+  FROM points GROUP BY measurement, ts, host, name, tags)"""
+
+FILE_FINGERPRINTS_SQL = """
+SELECT file, sha1(tail) AS checksum FROM capture_files"""
+
+LATEST_IMPORT_STATE_SQL = """
+SELECT file, w.checksum AS checksum, w.last_ts AS last_ts, w.batch_id AS batch_id FROM (
+  SELECT file, arg_max(struct_pack(checksum := checksum, last_ts := last_ts, batch_id := batch_id),
+                       struct_pack(b := batch_id, i := imported_at, c := checksum)) AS w
+  FROM import_ledger GROUP BY file)"""
+
+CHANGED_FILES_SQL = """
+SELECT f.file, sha1(f.tail) AS checksum FROM capture_files f
+WHERE NOT EXISTS (
+  SELECT 1 FROM (""" + LATEST_IMPORT_STATE_SQL + """) s
+  WHERE s.file = f.file AND s.checksum = sha1(f.tail))"""
+
+APPLY_RETENTION_SQL = """
+SELECT * FROM import_ledger
+WHERE imported_at >= (SELECT max(imported_at) FROM import_ledger) - INTERVAL 2 DAY"""
+
 
 def latest_points(spark: SparkSession, root: str) -> DataFrame:
     """Compact the stored points into a new table; returns it read back."""
