@@ -66,7 +66,8 @@ def _serial_line(parsed_line: Column, fields: Column) -> Column:
 
 
 def _os_line(parsed_line: Column, fields: Column) -> Column:
-    return (parsed_line.startswith("AAA") & ~_host_line(parsed_line, fields) & ~_serial_line(parsed_line, fields)
+    return (F.get(fields, 0).startswith("AAA") & ~_host_line(parsed_line, fields)
+            & ~_serial_line(parsed_line, fields)
             & (parsed_line.contains("AIX") | parsed_line.contains("Linux")))
 
 
@@ -95,8 +96,8 @@ def capture_metadata(parsed: DataFrame) -> DataFrame:
 def capture_info(parsed: DataFrame) -> DataFrame:
     """``file, key, value``: the free-text AAA lines, split once into key and value."""
     line, fields = F.col("line"), F.col("fields")
-    info = parsed.filter(line.startswith("AAA") & ~_host_line(line, fields) & ~_serial_line(line, fields)
-                         & ~_os_line(line, fields))
+    info = parsed.filter(F.get(fields, 0).startswith("AAA") & ~_host_line(line, fields)
+                         & ~_serial_line(line, fields) & ~_os_line(line, fields))
     parts = F.split(F.col("line"), _literal_pattern(F.col("delimiter")), 3)
     return info.select("file", F.coalesce(F.get(parts, 1), F.lit("")).alias("key"),
                        F.coalesce(F.get(parts, 2), F.lit("")).alias("value"))
@@ -115,9 +116,10 @@ def section_headers(parsed: DataFrame) -> DataFrame:
     onward. Among repeats the line whose text sorts last wins.
     """
     line = F.col("line")
+    first = F.get(F.col("fields"), 0)
     not_record = F.lit(True)
     for prefix in NON_HEADER_PREFIXES:
-        not_record = not_record & ~line.startswith(prefix)
+        not_record = not_record & ~first.startswith(prefix)
     is_header = (not_record & F.col("label").isNull()
                  & ~F.instr(line, F.concat(F.col("delimiter"), F.col("delimiter"))).cast("boolean")
                  & (F.size("fields") >= 3))
@@ -158,10 +160,10 @@ def sample_lines(parsed: DataFrame) -> DataFrame:
     Keeps lines with a snapshot label; drops all-zero labels, lines starting
     with Z and the process banner.
     """
-    line = F.col("line")
-    banner = line.startswith(F.concat(F.lit(PROCESS_SECTION), F.col("delimiter"), F.lit("%CPU")))
+    first = F.get(F.col("fields"), 0)
+    banner = (first == PROCESS_SECTION) & F.get(F.col("fields"), 1).startswith("%CPU")
     kept = parsed.filter(F.col("label").isNotNull() & ~F.col("label").rlike("^T0+$")
-                         & ~line.startswith("Z") & ~banner)
+                         & ~first.startswith("Z") & ~banner)
     return kept.select("file", "line_id", F.get(F.col("fields"), 0).alias("section"), "label", "fields")
 
 

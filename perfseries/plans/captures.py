@@ -53,7 +53,7 @@ def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
     resume time, so older samples drop at the first join.
     """
     check_zone(options.tz)
-    lines = keep_capture_files(lines).select("file", "line", "line_id").repartition("file")
+    lines = keep_capture_files(lines).select("file", "line", "line_id")
     parsed = C.parse_lines(lines)
     metadata = C.capture_metadata(parsed)
     headers = C.section_headers(parsed)
