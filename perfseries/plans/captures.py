@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perfseries.functions.capture import check_zone, decimal_value, measurement_name
 from perfseries.model import DEFAULT_SKIP_METRICS, DEFAULT_TZ, IDENTITY, POINT_COLUMNS, PROCESS_SECTION
 from perfseries.operators import capture as C
 from perfseries.operators.tags import TagRule, apply_tag_rules
+from perfseries.session import spread
 from perfseries.sources.captures import keep_capture_files
 
 
@@ -53,7 +54,7 @@ def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
     resume time, so older samples drop at the first join.
     """
     check_zone(options.tz)
-    lines = keep_capture_files(lines).select("file", "line", "line_id")
+    lines = spread(keep_capture_files(lines).select("file", "line", "line_id"))
     parsed = C.parse_lines(lines)
     metadata = C.capture_metadata(parsed)
     headers = C.section_headers(parsed)
@@ -70,7 +71,7 @@ def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
 
 
 def section_points(frames: CaptureFrames) -> DataFrame:
-    """Points of ordinary sections, with ``file`` and ``line_id`` kept."""
+    """Points of ordinary sections, with ``file`` and ``line_id`` kept and no tags yet."""
     timed = C.resolve_timestamps(C.ordinary_lines(frames.samples), frames.snapshots)
     named = timed.join(frames.headers, ["file", "section"], "inner")
     hosted = named.join(frames.metadata.select("file", "host"), "file", "left")
@@ -79,13 +80,15 @@ def section_points(frames: CaptureFrames) -> DataFrame:
         F.posexplode(F.slice("fields", 3, F.size("fields") - 2)).alias("i", "cell"))
     points = cells.select(
         "file", "line_id", measurement_name(F.col("section")).alias("measurement"), "ts", "host",
-        F.get(F.col("columns"), F.col("i")).alias("name"), decimal_value(F.col("cell")).alias("value"),
-        empty_tags().alias("tags"))
+        F.get(F.col("columns"), F.col("i")).alias("name"), decimal_value(F.col("cell")).alias("value"))
     return points.filter(F.col("name").isNotNull() & F.col("value").isNotNull())
 
 
+PROCESS_TAGS = ("pid", "command", "wlm", "serial")
+
+
 def process_points(frames: CaptureFrames) -> DataFrame:
-    """Per-process points of TOP lines, tagged pid, command, wlm and serial.
+    """Per-process points of TOP lines, with their tag values as columns.
 
     Values are fields 3 to 12, each named by the TOP header field at the same
     position. The pid keeps its leading zeros; wlm is 'none' when absent.
@@ -95,41 +98,65 @@ def process_points(frames: CaptureFrames) -> DataFrame:
     named = timed.join(headers, ["file", "section"], "inner")
     hosted = named.join(frames.metadata.select("file", "host", "serial"), "file", "left")
     fields = F.col("fields")
-    serial = F.coalesce(F.col("serial"), F.lit(""))
-    tags = F.map_filter(
-        F.create_map(F.lit("pid"), F.get(fields, 1), F.lit("command"), F.get(fields, 13),
-                     F.lit("wlm"), F.coalesce(F.get(fields, 14), F.lit("none")),
-                     F.lit("serial"), serial),
-        lambda k, v: (k != "serial") | (v != ""))
     cells = hosted.select(
-        "file", "line_id", "ts", "columns", F.coalesce("host", F.lit("")).alias("host"), tags.alias("tags"),
+        "file", "line_id", "ts", "columns", F.coalesce("host", F.lit("")).alias("host"),
+        F.get(fields, 1).alias("pid"), F.get(fields, 13).alias("command"),
+        F.coalesce(F.get(fields, 14), F.lit("none")).alias("wlm"), F.coalesce("serial", F.lit("")).alias("serial"),
         F.posexplode(F.slice(fields, 4, 10)).alias("i", "cell"))
     points = cells.select(
         "file", "line_id", F.lit(PROCESS_SECTION).alias("measurement"), "ts", "host",
         F.get(F.col("columns"), F.col("i") + 1).alias("name"), decimal_value(F.col("cell")).alias("value"),
-        "tags")
+        *PROCESS_TAGS)
     return points.filter(F.col("name").isNotNull() & F.col("value").isNotNull())
 
 
+def process_tags() -> Column:
+    """The tag map of a process point; serial only when known."""
+    return F.map_filter(
+        F.create_map(*[x for k in PROCESS_TAGS for x in (F.lit(k), F.col(k))]),
+        lambda k, v: (k != "serial") | (v != ""))
+
+
+def _latest_of(points: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key; on collision the file sorting last wins, then the later line."""
+    best = points.groupBy(*keys).agg(
+        F.max_by(F.struct("value", "file"), F.struct("file", "line_id")).alias("w"))
+    return best.select(*keys, "w.value", "w.file")
+
+
 def one_per_identity(points: DataFrame, keep_file: bool = True) -> DataFrame:
-    """One row per point identity; on collision the file sorting last wins
-    (then the later line of that file)."""
+    """One row per point identity (tags as a map); the file sorting last wins."""
     best = points.groupBy(*IDENTITY).agg(
         F.max_by(F.struct("value", "file"), F.struct("file", "line_id")).alias("w"))
     cols = POINT_COLUMNS + (["file"] if keep_file else [])
     return best.select(*IDENTITY, "w.value", "w.file").select(*cols)
 
 
+def _rules_touch_identity(rules: list[TagRule]) -> bool:
+    keys = {"host", "name", *PROCESS_TAGS}
+    return any(k in keys for r in rules for k, _ in r.tags)
+
+
 def capture_points_with_file(lines: DataFrame, rules: list[TagRule] | None = None,
                              options: CaptureOptions = CaptureOptions(),
                              resume: DataFrame | None = None) -> DataFrame:
-    """The import's points, each with the ``file`` it came from."""
+    """The import's points, one row per identity, each with the ``file`` it came from.
+
+    Identities are collapsed on plain columns before tag maps are built; tag
+    rules are a projection afterwards. Only when a rule overwrites an identity
+    tag (host, name or a process tag) is a second, map-keyed collapse needed.
+    """
+    rules = rules or []
     frames = capture_frames(lines, options, resume)
-    points = section_points(frames)
+    base = ["measurement", "host", "name", "ts"]
+    points = _latest_of(section_points(frames), base).withColumn("tags", empty_tags())
     if not C.skip_pattern(options.skip_metrics) or not _skips_process(options.skip_metrics):
-        points = points.unionByName(process_points(frames))
-    points = apply_tag_rules(points, rules or [])
-    return one_per_identity(points, keep_file=True)
+        procs = _latest_of(process_points(frames), base + list(PROCESS_TAGS))
+        points = points.unionByName(procs.withColumn("tags", process_tags()).drop(*PROCESS_TAGS))
+    points = apply_tag_rules(points.select(*POINT_COLUMNS, "file"), rules)
+    if _rules_touch_identity(rules):
+        points = one_per_identity(points.withColumn("line_id", F.lit(0)), keep_file=True)
+    return points.select(*POINT_COLUMNS, "file")
 
 
 def _skips_process(pattern: str | None) -> bool:

@@ -14,6 +14,7 @@ from perfseries.operators.pcm import (
     valid_pcm_samples,
 )
 from perfseries.operators.tags import TagRule, apply_tag_rules
+from perfseries.session import spread
 from perfseries.sources.feeds import scan_managed_systems, scan_pcm_links
 from perfseries.sources.pcm import scan_pcm
 
@@ -26,7 +27,7 @@ def document_systems(documents: DataFrame, feeds: DataFrame) -> DataFrame:
 def pcm_samples(documents: DataFrame, feeds: DataFrame) -> DataFrame:
     """Decoded samples with their document's ``system`` and ``kind``; documents
     the feeds do not reach give nothing."""
-    samples = scan_pcm(documents.select("doc_id", "path", "body"), keep=["path"]).drop("path")
+    samples = scan_pcm(spread(documents.select("doc_id", "path", "body")), keep=["path"]).drop("path")
     return samples.join(document_systems(documents, feeds), "doc_id", "inner")
 
 

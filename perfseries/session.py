@@ -64,3 +64,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def spread(df, spark: SparkSession | None = None):
+    """Spread a narrow input over every core before CPU-heavy parsing.
+
+    A small table is often one Parquet split, so its parsing would run in one
+    task. When the frame has fewer partitions than the default parallelism it
+    is repartitioned round-robin (a small shuffle, since such an input is
+    small); wide inputs are returned unchanged.
+    """
+    spark = spark or df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df
