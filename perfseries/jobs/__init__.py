@@ -37,6 +37,10 @@ def tag_rules(spark: SparkSession, root: str) -> list[TagRule]:
     return rules_from_table(read_table(spark, root, "tag_rules"))
 
 
-def stored_points(spark: SparkSession, root: str) -> DataFrame:
-    """The stored points, one row per identity (newest write wins)."""
-    return latest_points(read_table(spark, root, "points"))
+def stored_points(spark: SparkSession, root: str, before=None) -> DataFrame:
+    """The stored points, one row per identity (newest write wins), point
+    columns only. `before` filters the stored rows first (e.g. a time range)."""
+    raw = read_table(spark, root, "points")
+    if before is not None:
+        raw = before(raw)
+    return latest_points(raw, ["value"]).select("measurement", "ts", "host", "name", "value", "tags")

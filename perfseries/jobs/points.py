@@ -101,7 +101,7 @@ def select_series(spark: SparkSession, root: str) -> DataFrame:
 
 def time_range(spark: SparkSession, root: str) -> DataFrame:
     """Points from a capture-style start to an ISO-8601 end, both inclusive."""
-    return S.time_range(stored_points(spark, root), RANGE_START, RANGE_END, TZ).select(*POINT_COLUMNS)
+    return stored_points(spark, root, lambda raw: S.time_range(raw, RANGE_START, RANGE_END, TZ))
 
 
 def select_multi_series(spark: SparkSession, root: str) -> DataFrame:

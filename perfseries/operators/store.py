@@ -19,14 +19,18 @@ from perfseries.functions.series import duration_seconds, utc_date
 from perfseries.model import IDENTITY, LEDGER_SCHEMA, POINT_COLUMNS, STORED_COLUMNS
 
 
-def latest_points(stored: DataFrame) -> DataFrame:
+def latest_points(stored: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per point identity, the newest write winning: highest batch_id,
     then greater source, then greater value. Exact repeats count once.
 
     Filters on identity columns (measurement, host, name, ts) placed after this
-    are pushed below the aggregate and reach the scan.
+    are pushed below the aggregate and reach the scan; a time range is best
+    applied before it, so that day partitions are pruned. `columns` limits the
+    output (identity columns are always kept).
     """
     cols = [c for c in STORED_COLUMNS if c in stored.columns]
+    if columns is not None:
+        cols = [c for c in cols if c in IDENTITY or c in columns]
     extra = [c for c in cols if c not in IDENTITY]
     order = F.struct(*[F.col(c) for c in ("batch_id", "source", "value") if c in stored.columns])
     best = stored.groupBy(*IDENTITY).agg(F.max_by(F.struct(*extra), order).alias("__w"))
