@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perfseries.functions.capture import (
-    decimal_value, is_per_cpu, normalize_decimals, normalize_decimals_line, parse_capture_time,
+    decimal_value, is_per_cpu, normalize_decimals_line, parse_capture_time,
     snapshot_label, split_fields,
 )
 from perfseries.model import (
@@ -20,12 +20,23 @@ from perfseries.model import (
 )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``file, line``: each file's first line (lowest line_id).
+
+    The lowest id per file is a hash aggregate of numbers, so the lines are
+    never sorted; the line itself is then picked by a join with that small
+    per-file result.
+    """
+    firsts = lines.groupBy("file").agg(F.min("line_id").alias("line_id"))
+    picked = lines.select("file", "line_id", "line").join(firsts, ["file", "line_id"])
+    return picked.groupBy("file").agg(F.max("line").alias("line"))
+
+
 def detect_delimiter(lines: DataFrame) -> DataFrame:
     """``file, delimiter``: the character right after the leading word of the
     file's first line (lowest line_id), ',' when there is none."""
-    first = lines.groupBy("file").agg(F.min_by("line", "line_id").alias("first_line"))
-    found = F.regexp_extract(F.col("first_line"), r"^\w+(.)", 1)
-    return first.select("file", F.when(found != "", found).otherwise(F.lit(",")).alias("delimiter"))
+    found = F.regexp_extract(F.col("line"), r"^\w+(.)", 1)
+    return first_lines(lines).select("file", F.when(found != "", found).otherwise(F.lit(",")).alias("delimiter"))
 
 
 def parse_lines(lines: DataFrame, delimiters: DataFrame | None = None) -> DataFrame:
@@ -34,9 +45,14 @@ def parse_lines(lines: DataFrame, delimiters: DataFrame | None = None) -> DataFr
     if delimiters is None:
         delimiters = detect_delimiter(lines)
     joined = lines.join(delimiters, "file")
-    fields = normalize_decimals(split_fields(F.col("line"), F.col("delimiter")), F.col("delimiter"))
-    return (joined.withColumn("fields", fields)
-            .withColumn("label", snapshot_label(F.col("fields"))))
+    # Split once; the label is read from the raw fields (a label holds only T
+    # and digits, so normalising commas cannot change it) and then decides
+    # whether the fields are normalised.
+    raw = joined.withColumn("fields", split_fields(F.col("line"), F.col("delimiter")))
+    labelled = raw.withColumn("label", snapshot_label(F.col("fields")))
+    normalized = F.when((F.col("delimiter") == ";") & F.col("label").isNotNull(),
+                        F.transform("fields", lambda x: F.translate(x, ",", "."))).otherwise(F.col("fields"))
+    return labelled.withColumn("fields", normalized).select(*joined.columns, "fields", "label")
 
 
 def normalized_lines(parsed: DataFrame) -> DataFrame:
@@ -71,6 +87,83 @@ def _os_line(parsed_line: Column, fields: Column) -> Column:
             & (parsed_line.contains("AIX") | parsed_line.contains("Linux")))
 
 
+def _is_header(parsed_line: Column, fields: Column, label: Column, delimiter: Column) -> Column:
+    """A header does not start with AAA, BBB or UARG, carries no snapshot
+    label, has no two adjacent delimiters and at least 3 fields."""
+    first = F.get(fields, 0)
+    not_record = F.lit(True)
+    for prefix in NON_HEADER_PREFIXES:
+        not_record = not_record & ~first.startswith(prefix)
+    return (not_record & label.isNull()
+            & ~F.instr(parsed_line, F.concat(delimiter, delimiter)).cast("boolean")
+            & (F.size(fields) >= 3))
+
+
+def _is_snapshot(fields: Column) -> Column:
+    return (F.get(fields, 0) == "ZZZZ") & F.get(fields, 1).rlike("^T[0-9]+$")
+
+
+def capture_dictionary(parsed: DataFrame) -> DataFrame:
+    """``file, delimiter, kind, key, line``: the lines that describe a file
+    rather than sample it, one per (file, kind, key).
+
+    Kinds are host, serial and os (key ''), header (key: the section) and
+    snapshot (key: the label). Among repeats the line whose text sorts last
+    wins, for every kind, so a single aggregation over this small subset of
+    the lines builds all the per-file dictionaries.
+    """
+    line, fields = F.col("line"), F.col("fields")
+    meta = (F.when(_host_line(line, fields), "host")
+            .when(_serial_line(line, fields), "serial")
+            .when(_os_line(line, fields), "os"))
+    header = _is_header(line, fields, F.col("label"), F.col("delimiter"))
+    snapshot = _is_snapshot(fields)
+    # A ZZZZ line whose label is too short to be a sample label is both a
+    # header and a snapshot, so a line may carry more than one kind.
+    kinds = F.filter(F.array(
+        F.struct(meta.alias("kind"), F.lit("").alias("key")),
+        F.struct(F.when(header, "header").alias("kind"), F.get(fields, 0).alias("key")),
+        F.struct(F.when(snapshot, "snapshot").alias("kind"), F.get(fields, 1).alias("key")),
+    ), lambda k: k["kind"].isNotNull())
+    tagged = (parsed.filter(meta.isNotNull() | header | snapshot)
+              .select("file", "delimiter", "line", F.explode(kinds).alias("k"))
+              .select("file", "delimiter", "line", "k.kind", "k.key"))
+    return tagged.groupBy("file", "delimiter", "kind", "key").agg(F.max("line").alias("line"))
+
+
+def metadata_from(dictionary: DataFrame, files: DataFrame) -> DataFrame:
+    """``file, delimiter, host, serial, os`` for every row of `files`
+    (``file, delimiter``), read from the dictionary's host, serial and os lines."""
+    def pick(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("line"))).alias(kind + "_line")
+    agg = (dictionary.filter(F.col("kind").isin("host", "serial", "os"))
+           .groupBy("file").agg(pick("host"), pick("serial"), pick("os")))
+    host = F.lower(_first_token(_rest_after(F.col("host_line"), len("AAA,host,"))))
+    serial = F.lower(_first_token(_rest_after(F.col("serial_line"), len("AAA,SerialNumber,"))))
+    os_name = (F.when(F.col("os_line").contains("AIX"), "aix")
+               .when(F.col("os_line").contains("Linux"), "linux").otherwise(""))
+    return files.select("file", "delimiter").join(agg, "file", "left").select(
+        "file", "delimiter", F.coalesce(host, F.lit("")).alias("host"),
+        F.coalesce(serial, F.lit("")).alias("serial"), F.coalesce(os_name, F.lit("")).alias("os"))
+
+
+def headers_from(dictionary: DataFrame) -> DataFrame:
+    """``file, section, columns`` from the dictionary's header lines; columns
+    are fields 2 onward."""
+    fields = split_fields(F.col("line"), F.col("delimiter"))
+    return (dictionary.filter(F.col("kind") == "header")
+            .select("file", F.col("key").alias("section"), F.slice(fields, 3, F.size(fields) - 2).alias("columns")))
+
+
+def snapshots_from(dictionary: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``file, label, ts`` from the dictionary's snapshot lines; a time that
+    does not parse gives no row."""
+    text = F.substring(F.col("line"), F.length("key") + 7, 1 << 24)
+    return (dictionary.filter(F.col("kind") == "snapshot")
+            .select("file", F.col("key").alias("label"), parse_capture_time(text, tz).alias("ts"))
+            .filter(F.col("ts").isNotNull()))
+
+
 def capture_metadata(parsed: DataFrame) -> DataFrame:
     """``file, delimiter, host, serial, os`` for every file.
 
@@ -79,18 +172,8 @@ def capture_metadata(parsed: DataFrame) -> DataFrame:
     both). All lower-cased, '' when missing. Among repeats the line whose text
     sorts last wins.
     """
-    line, fields = F.col("line"), F.col("fields")
-    agg = parsed.groupBy("file", "delimiter").agg(
-        F.max(F.when(_host_line(line, fields), line)).alias("host_line"),
-        F.max(F.when(_serial_line(line, fields), line)).alias("serial_line"),
-        F.max(F.when(_os_line(line, fields), line)).alias("os_line"),
-    )
-    host = F.lower(_first_token(_rest_after(F.col("host_line"), len("AAA,host,"))))
-    serial = F.lower(_first_token(_rest_after(F.col("serial_line"), len("AAA,SerialNumber,"))))
-    os_name = (F.when(F.col("os_line").contains("AIX"), "aix")
-               .when(F.col("os_line").contains("Linux"), "linux").otherwise(""))
-    return agg.select("file", "delimiter", F.coalesce(host, F.lit("")).alias("host"),
-                      F.coalesce(serial, F.lit("")).alias("serial"), os_name.alias("os"))
+    files = parsed.select("file", "delimiter").distinct()
+    return metadata_from(capture_dictionary(parsed), files)
 
 
 def capture_info(parsed: DataFrame) -> DataFrame:
@@ -115,23 +198,12 @@ def section_headers(parsed: DataFrame) -> DataFrame:
     has no two adjacent delimiters and at least 3 fields. Columns are fields 2
     onward. Among repeats the line whose text sorts last wins.
     """
-    line = F.col("line")
-    first = F.get(F.col("fields"), 0)
-    not_record = F.lit(True)
-    for prefix in NON_HEADER_PREFIXES:
-        not_record = not_record & ~first.startswith(prefix)
-    is_header = (not_record & F.col("label").isNull()
-                 & ~F.instr(line, F.concat(F.col("delimiter"), F.col("delimiter"))).cast("boolean")
-                 & (F.size("fields") >= 3))
-    best = (parsed.filter(is_header)
-            .groupBy("file", F.get(F.col("fields"), 0).alias("section"))
-            .agg(F.max_by("fields", "line").alias("fields")))
-    return best.select("file", "section", F.slice("fields", 3, F.size("fields") - 2).alias("columns"))
+    return headers_from(capture_dictionary(parsed))
 
 
 def snapshot_lines(parsed: DataFrame) -> DataFrame:
     """``file, line_id, line, label, time_text`` of the ZZZZ lines."""
-    zz = parsed.filter((F.get(F.col("fields"), 0) == "ZZZZ") & F.get(F.col("fields"), 1).rlike("^T[0-9]+$"))
+    zz = parsed.filter(_is_snapshot(F.col("fields")))
     label = F.get(F.col("fields"), 1)
     text = F.substring(F.col("line"), F.length(label) + 7, 1 << 24)
     return zz.select("file", "line_id", "line", label.alias("label"), text.alias("time_text"))
@@ -148,10 +220,7 @@ def snapshot_times(parsed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     Among repeats of a label the line whose text sorts last wins; a time that
     does not parse gives no row.
     """
-    best = (snapshot_lines(parsed).groupBy("file", "label")
-            .agg(F.max_by("time_text", "line").alias("time_text")))
-    return (best.select("file", "label", parse_capture_time(F.col("time_text"), tz).alias("ts"))
-            .filter(F.col("ts").isNotNull()))
+    return snapshots_from(capture_dictionary(parsed), tz)
 
 
 def sample_lines(parsed: DataFrame) -> DataFrame:

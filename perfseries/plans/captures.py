@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perfseries.functions.capture import check_zone, decimal_value, measurement_name
-from perfseries.model import DEFAULT_SKIP_METRICS, DEFAULT_TZ, IDENTITY, POINT_COLUMNS, PROCESS_SECTION
+from perfseries.model import (
+    DEFAULT_SKIP_METRICS, DEFAULT_TZ, IDENTITY, POINT_COLUMNS, PROCESS_MIN_FIELDS, PROCESS_SECTION,
+)
 from perfseries.operators import capture as C
 from perfseries.operators.tags import TagRule, apply_tag_rules
-from perfseries.session import spread
+from perfseries.session import new_work_dir, spread
 from perfseries.sources.captures import keep_capture_files
 
 
-
 def empty_tags():
     """An empty tag map."""
     return F.create_map().cast("map<string,string>")
@@ -47,18 +48,39 @@ class CaptureFrames:
 
 
 def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
-                   resume: DataFrame | None = None) -> CaptureFrames:
+                   resume: DataFrame | None = None, materialize: bool = True) -> CaptureFrames:
     """Parse `lines` into the per-file dictionaries and the kept sample lines.
 
-    `resume` (``file, last_ts``) keeps only snapshots at or after a file's
-    resume time, so older samples drop at the first join.
+    The delimiters come from a hash aggregate of each file's lowest line id;
+    metadata, headers and snapshot times all come from one aggregation over
+    the few lines that describe a file; with `materialize` (the default) that
+    small delimiter and dictionary tables are written once before the sample
+    pass. `resume`
+    (``file, last_ts``) keeps only snapshots at or after a file's resume time,
+    so older samples drop at the first join.
     """
     check_zone(options.tz)
     lines = spread(keep_capture_files(lines).select("file", "line", "line_id"))
-    parsed = C.parse_lines(lines)
-    metadata = C.capture_metadata(parsed)
-    headers = C.section_headers(parsed)
-    snapshots = C.snapshot_times(parsed, options.tz)
+    delimiters = C.detect_delimiter(lines)
+    dictionary = C.capture_dictionary(C.parse_lines(lines, delimiters))
+    if materialize:
+        # The delimiters (one row per file) and then the dictionary (one row
+        # per file, header and snapshot) are written once as tables in the
+        # shared work folder. Both are small next to the lines; read back,
+        # their sizes are known, so each join with the lines is a broadcast
+        # while it fits and a shuffle join beyond, and the dictionary's three
+        # uses below do not each re-read the lines.
+        spark = lines.sparkSession
+        work = new_work_dir(spark, "capture-dictionary")
+        delimiters.write.mode("error").parquet(work + "/delimiters")
+        delimiters = spark.read.parquet(work + "/delimiters")
+        dictionary = C.capture_dictionary(C.parse_lines(lines, delimiters))
+        dictionary.write.mode("error").parquet(work + "/dictionary")
+        dictionary = spark.read.parquet(work + "/dictionary")
+    parsed = C.parse_lines(lines, delimiters)
+    metadata = C.metadata_from(dictionary, delimiters)
+    headers = C.headers_from(dictionary)
+    snapshots = C.snapshots_from(dictionary, options.tz)
     if resume is not None:
         snapshots = (snapshots.join(resume.select("file", "last_ts"), "file", "left")
                      .filter(F.col("last_ts").isNull() | (F.col("ts") >= F.col("last_ts")))
@@ -70,51 +92,66 @@ def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
     return CaptureFrames(parsed, metadata, headers, snapshots, samples)
 
 
-def section_points(frames: CaptureFrames) -> DataFrame:
-    """Points of ordinary sections, with ``file`` and ``line_id`` kept and no tags yet."""
-    timed = C.resolve_timestamps(C.ordinary_lines(frames.samples), frames.snapshots)
+PROCESS_TAGS = ("pid", "command", "wlm", "serial")
+
+
+def sample_points(frames: CaptureFrames) -> DataFrame:
+    """Points of all kept sample lines, with ``file`` and ``line_id`` kept,
+    no tag map yet, and the process tag values as columns (null on ordinary
+    points).
+
+    Ordinary lines give a point per value field (2 onward), named by the
+    section header's column at the same position, under the section's
+    measurement. Process lines (TOP with a pid) only give per-process points:
+    fields 3 to 12, each named by the TOP header field at the same position,
+    tagged with the pid (leading zeros kept), command, workload class ('none'
+    when absent) and the file's serial. Both kinds share one pass of joins
+    with the per-file dictionaries; the joins move lines, not values.
+    """
+    samples = frames.samples
+    fields = F.col("fields")
+    is_process = ((F.col("section") == PROCESS_SECTION) & F.get(fields, 1).rlike("^[0-9]+$")
+                  & (F.size(fields) >= PROCESS_MIN_FIELDS))
+    kept = samples.filter((F.col("section") != PROCESS_SECTION) | is_process)
+    timed = C.resolve_timestamps(kept, frames.snapshots)
     named = timed.join(frames.headers, ["file", "section"], "inner")
-    hosted = named.join(frames.metadata.select("file", "host"), "file", "left")
+    hosted = named.join(frames.metadata.select("file", "host", "serial"), "file", "left")
+    proc = F.col("section") == PROCESS_SECTION
     cells = hosted.select(
         "file", "line_id", "section", "ts", "columns", F.coalesce("host", F.lit("")).alias("host"),
-        F.posexplode(F.slice("fields", 3, F.size("fields") - 2)).alias("i", "cell"))
+        F.when(proc, F.get(fields, 1)).alias("pid"),
+        F.when(proc, F.get(fields, 13)).alias("command"),
+        F.when(proc, F.coalesce(F.get(fields, 14), F.lit("none"))).alias("wlm"),
+        F.when(proc, F.coalesce("serial", F.lit(""))).alias("serial"),
+        F.when(proc, 1).otherwise(0).alias("shift"),
+        F.posexplode(F.when(proc, F.slice(fields, 4, 10))
+                     .otherwise(F.slice(fields, 3, F.size(fields) - 2))).alias("i", "cell"))
+    measurement = F.when(F.col("pid").isNotNull(), F.lit(PROCESS_SECTION)).otherwise(
+        measurement_name(F.col("section")))
     points = cells.select(
-        "file", "line_id", measurement_name(F.col("section")).alias("measurement"), "ts", "host",
-        F.get(F.col("columns"), F.col("i")).alias("name"), decimal_value(F.col("cell")).alias("value"))
+        "file", "line_id", measurement.alias("measurement"), "ts", "host",
+        F.get(F.col("columns"), F.col("i") + F.col("shift")).alias("name"),
+        decimal_value(F.col("cell")).alias("value"), *PROCESS_TAGS)
     return points.filter(F.col("name").isNotNull() & F.col("value").isNotNull())
 
 
-PROCESS_TAGS = ("pid", "command", "wlm", "serial")
+def section_points(frames: CaptureFrames) -> DataFrame:
+    """Points of ordinary sections, with ``file`` and ``line_id`` kept and no tags yet."""
+    return sample_points(frames).filter(F.col("pid").isNull()).drop(*PROCESS_TAGS)
 
 
 def process_points(frames: CaptureFrames) -> DataFrame:
-    """Per-process points of TOP lines, with their tag values as columns.
-
-    Values are fields 3 to 12, each named by the TOP header field at the same
-    position. The pid keeps its leading zeros; wlm is 'none' when absent.
-    """
-    timed = C.resolve_timestamps(C.process_lines(frames.samples), frames.snapshots)
-    headers = frames.headers.filter(F.col("section") == PROCESS_SECTION)
-    named = timed.join(headers, ["file", "section"], "inner")
-    hosted = named.join(frames.metadata.select("file", "host", "serial"), "file", "left")
-    fields = F.col("fields")
-    cells = hosted.select(
-        "file", "line_id", "ts", "columns", F.coalesce("host", F.lit("")).alias("host"),
-        F.get(fields, 1).alias("pid"), F.get(fields, 13).alias("command"),
-        F.coalesce(F.get(fields, 14), F.lit("none")).alias("wlm"), F.coalesce("serial", F.lit("")).alias("serial"),
-        F.posexplode(F.slice(fields, 4, 10)).alias("i", "cell"))
-    points = cells.select(
-        "file", "line_id", F.lit(PROCESS_SECTION).alias("measurement"), "ts", "host",
-        F.get(F.col("columns"), F.col("i") + 1).alias("name"), decimal_value(F.col("cell")).alias("value"),
-        *PROCESS_TAGS)
-    return points.filter(F.col("name").isNotNull() & F.col("value").isNotNull())
+    """Per-process points of TOP lines, with their tag values as columns."""
+    return sample_points(frames).filter(F.col("pid").isNotNull())
 
 
 def process_tags() -> Column:
-    """The tag map of a process point; serial only when known."""
-    return F.map_filter(
+    """The tag map of a process point (serial only when known); empty for
+    ordinary points."""
+    tags = F.map_filter(
         F.create_map(*[x for k in PROCESS_TAGS for x in (F.lit(k), F.col(k))]),
         lambda k, v: (k != "serial") | (v != ""))
+    return F.when(F.col("pid").isNotNull(), tags).otherwise(empty_tags())
 
 
 def _latest_of(points: DataFrame, keys: list[str]) -> DataFrame:
@@ -148,23 +185,14 @@ def capture_points_with_file(lines: DataFrame, rules: list[TagRule] | None = Non
     """
     rules = rules or []
     frames = capture_frames(lines, options, resume)
-    base = ["measurement", "host", "name", "ts"]
-    points = _latest_of(section_points(frames), base).withColumn("tags", empty_tags())
-    if not C.skip_pattern(options.skip_metrics) or not _skips_process(options.skip_metrics):
-        procs = _latest_of(process_points(frames), base + list(PROCESS_TAGS))
-        points = points.unionByName(procs.withColumn("tags", process_tags()).drop(*PROCESS_TAGS))
+    keys = ["measurement", "host", "name", "ts", *PROCESS_TAGS]
+    points = _latest_of(sample_points(frames), keys).withColumn("tags", process_tags())
     points = apply_tag_rules(points.select(*POINT_COLUMNS, "file"), rules)
     if _rules_touch_identity(rules):
         points = one_per_identity(points.withColumn("line_id", F.lit(0)), keep_file=True)
     return points.select(*POINT_COLUMNS, "file")
 
 
-def _skips_process(pattern: str | None) -> bool:
-    import re
-    regex = C.skip_pattern(pattern)
-    return bool(regex) and re.search(regex, PROCESS_SECTION) is not None
-
-
 def import_captures(lines: DataFrame, rules: list[TagRule] | None = None,
                     options: CaptureOptions = CaptureOptions()) -> DataFrame:
     """Turn capture lines into tagged points (one row per identity)."""
