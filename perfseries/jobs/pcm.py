@@ -81,13 +81,13 @@ def _all_entries(spark, root, keep_optional=True):
 
 def first_or_zero(spark: SparkSession, root: str) -> DataFrame:
     """Every metric of every sample: its array's first element, or 0.0."""
-    rows = _all_entries(spark, root).select("doc_id", "sample_no", F.inline("entries"))
+    rows = P.entry_rows(_all_entries(spark, root), ["doc_id", "sample_no"])
     return rows.select("doc_id", "sample_no", "metric", "value")
 
 
 def sparse_tags(spark: SparkSession, root: str) -> DataFrame:
     """The tag map of every element that gives monitoring points."""
-    rows = _all_entries(spark, root).select("doc_id", "sample_no", F.inline("entries"))
+    rows = P.entry_rows(_all_entries(spark, root), ["doc_id", "sample_no"])
     return rows.filter(F.col("first")).select("doc_id", "sample_no", "measurement", "tags")
 
 

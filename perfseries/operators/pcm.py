@@ -1,8 +1,9 @@
 """Capacity-monitoring samples: filters, system attachment and flattening.
 
 The 84 metrics are held as data (`PCM_SPECS`); one general routine turns a
-spec into an array of points per sample through `transform`, `flatten` and
-`concat`, and a single `inline` makes the rows. No shuffle is needed until
+spec into an array of elements per sample through `transform`, `flatten` and
+`concat`, each element carrying its tags once and one item per metric; two
+`inline` steps make the rows. No shuffle is needed until
 repeated samples are collapsed to one row per point identity.
 """
 
@@ -91,8 +92,10 @@ PCM_SPECS: tuple[PcmSpec, ...] = (
 )
 SPECS_BY_QUERY = {s.query: s for s in PCM_SPECS}
 
-_ENTRY_TYPE = ("array<struct<measurement:string, name:string, value:double, tags:map<string,string>,"
-               " metric:string, first:boolean>>")
+# One entry per element (a server, pool, adapter or partition struct): its
+# measurement, tags and JSON path once, and one item per metric.
+_ENTRY_TYPE = ("array<struct<measurement:string, tags:map<string,string>, path:string,"
+               " items:array<struct<name:string, value:double, key:string, first:boolean>>>>")
 
 
 def json_key(metric: str) -> str:
@@ -122,17 +125,16 @@ def _element_entries(spec: PcmSpec, elem: Column, system: Column, partition: Col
         value = elem.getField(key)
         pairs.append((tag, id_text(value) if kind == "int" else value))
     tags = sparse_tags(pairs)
-    entries = []
+    items = []
     for i, metric in enumerate(spec.metrics):
         values = elem.getField(json_key(metric))
-        entry = F.struct(F.lit(spec.measurement).alias("measurement"), F.lit(metric).alias("name"),
-                         first_or_zero(values).alias("value"), tags.alias("tags"),
-                         F.concat(path, F.lit("." + json_key(metric))).alias("metric"),
-                         F.lit(i == 0).alias("first"))
+        item = F.struct(F.lit(metric).alias("name"), first_or_zero(values).alias("value"),
+                        F.lit(json_key(metric)).alias("key"), F.lit(i == 0).alias("first"))
         if metric in spec.optional and not keep_optional:
-            entry = F.when(F.coalesce(F.size(values), F.lit(-1)) > 0, entry)
-        entries.append(entry)
-    return F.array(*entries)
+            item = F.when(F.coalesce(F.size(values), F.lit(-1)) > 0, item)
+        items.append(item)
+    return F.array(F.struct(F.lit(spec.measurement).alias("measurement"), tags.alias("tags"), path.alias("path"),
+                            F.array(*items).alias("items")))
 
 
 def _indexed(prefix: Column, name: str, i: Column) -> Column:
@@ -140,7 +142,8 @@ def _indexed(prefix: Column, name: str, i: Column) -> Column:
 
 
 def spec_entries(spec: PcmSpec, sample: Column, system: Column, keep_optional: bool = False) -> Column:
-    """All entries (one per metric and element) one sample gives for `spec`."""
+    """All entries (one per element, each with its metric items) one sample
+    gives for `spec`."""
     last = spec.path[-1]
     if spec.level == "server":
         out = _element_entries(spec, _get(sample, ("serverUtil",) + spec.path), system, None,
@@ -171,8 +174,7 @@ def spec_entries(spec: PcmSpec, sample: Column, system: Column, keep_optional: b
         out = F.flatten(F.transform(sample.getField("lparsUtil"), per_lpar))
     else:
         raise ValueError(spec.level)
-    out = _nn(out)
-    return out if keep_optional or not spec.optional else F.filter(out, lambda x: x.isNotNull())
+    return _nn(out)
 
 
 def sample_entries(samples: DataFrame, specs: tuple[PcmSpec, ...] = PCM_SPECS,
@@ -197,10 +199,19 @@ def sample_entries(samples: DataFrame, specs: tuple[PcmSpec, ...] = PCM_SPECS,
     return samples.filter(F.col("kind").isin(kinds)).select("doc_id", "sample_no", "ts", entries.alias("entries"))
 
 
+def entry_rows(entries: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per metric item of `entries` (from `sample_entries`):
+    `keep` columns, then ``measurement, name, value, tags, metric, first``.
+    Items of optional metrics left out are null and give no row."""
+    elements = entries.select(*keep, F.inline("entries"))
+    items = elements.select(*keep, "measurement", "tags", "path", F.inline("items"))
+    return items.filter(F.col("name").isNotNull()).select(
+        *keep, "measurement", "name", "value", "tags", F.concat("path", F.lit("."), "key").alias("metric"), "first")
+
+
 def flatten_samples(samples: DataFrame, specs: tuple[PcmSpec, ...] = PCM_SPECS) -> DataFrame:
     """Points (with ``doc_id``) of timed samples; host is null."""
-    entries = sample_entries(samples.filter(F.col("ts").isNotNull()), specs)
-    rows = entries.select("doc_id", "ts", F.inline("entries"))
+    rows = entry_rows(sample_entries(samples.filter(F.col("ts").isNotNull()), specs), ["doc_id", "ts"])
     return rows.select("doc_id", "measurement", "ts", F.lit(None).cast("string").alias("host"), "name",
                        "value", "tags")
 

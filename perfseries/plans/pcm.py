@@ -14,7 +14,7 @@ from perfseries.operators.pcm import (
     valid_pcm_samples,
 )
 from perfseries.operators.tags import TagRule, apply_tag_rules
-from perfseries.session import spread
+from perfseries.session import new_work_dir, spread
 from perfseries.sources.feeds import scan_managed_systems, scan_pcm_links
 from perfseries.sources.pcm import scan_pcm
 
@@ -24,11 +24,24 @@ def document_systems(documents: DataFrame, feeds: DataFrame) -> DataFrame:
     return attach_system(documents, scan_managed_systems(feeds), scan_pcm_links(feeds))
 
 
-def pcm_samples(documents: DataFrame, feeds: DataFrame) -> DataFrame:
+def pcm_samples(documents: DataFrame, feeds: DataFrame, materialize: bool = True) -> DataFrame:
     """Decoded samples with their document's ``system`` and ``kind``; documents
-    the feeds do not reach give nothing."""
+    the feeds do not reach give nothing.
+
+    With `materialize` (the default) the document-to-system table (one short
+    row per document, small next to the bodies) is written once as a table in
+    the shared work folder. Read back, its size is known, so its join with the
+    decoded samples is a broadcast while it fits and a shuffle join beyond,
+    and the samples stay spread over the tasks that decoded them.
+    """
+    systems = document_systems(documents, feeds)
+    if materialize:
+        spark = documents.sparkSession
+        path = new_work_dir(spark, "pcm-systems") + "/systems"
+        systems.write.mode("error").parquet(path)
+        systems = spark.read.parquet(path)
     samples = scan_pcm(spread(documents.select("doc_id", "path", "body")), keep=["path"]).drop("path")
-    return samples.join(document_systems(documents, feeds), "doc_id", "inner")
+    return samples.join(systems, "doc_id", "inner")
 
 
 def import_pcm(documents: DataFrame, feeds: DataFrame, rules: list[TagRule] | None = None,
