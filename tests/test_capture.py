@@ -138,3 +138,47 @@ def test_capture_time_zone_edges(spark):
     assert got[0] == int(datetime(2024, 3, 31, 1, 30, tzinfo=timezone.utc).timestamp())
     assert got[1] == int(datetime(2024, 10, 27, 0, 30, tzinfo=timezone.utc).timestamp())
     assert got[2] is None
+
+
+# A tiny capture whose describing lines repeat: two host lines, two headers of
+# one section, and a ZZZZ line whose label is too short to be a sample label.
+REPEATS = "\n".join([
+    "AAA,host,alpha",
+    "AAA,host,beta extra",
+    "CPU_ALL,CPU Total,User%,Sys%",
+    "CPU_ALL,CPU Total,User%,Sys%,Wait%",
+    "ZZZZ,T01,08:00:00,29-MAY-2015",
+    "ZZZZ,T0001,08:00:00,29-MAY-2015",
+    "CPU_ALL,T0001,1.0,2.0,3.0",
+])
+
+
+def test_dictionary_keeps_last_sorting_line_per_key(spark):
+    dictionary = C.capture_dictionary(C.parse_lines(lines_frame(spark, REPEATS)))
+    rows = {(r["kind"], r["key"]): r["line"] for r in dictionary.collect()}
+    assert rows[("host", "")] == "AAA,host,beta extra"
+    assert rows[("header", "CPU_ALL")] == "CPU_ALL,CPU Total,User%,Sys%,Wait%"
+    # The short-label ZZZZ line is both a header of section ZZZZ and a snapshot.
+    assert rows[("header", "ZZZZ")] == "ZZZZ,T01,08:00:00,29-MAY-2015"
+    assert ("snapshot", "T01") in rows and ("snapshot", "T0001") in rows
+    meta = C.capture_metadata(C.parse_lines(lines_frame(spark, REPEATS))).first()
+    assert meta["host"] == "beta"
+
+
+def test_delimiter_comes_from_lowest_line_id(spark):
+    rows = [(7, "/c/a.nmon", "CPU_ALL,T0001,1,2"), (3, "/c/a.nmon", "AAA;progname;x"),
+            (5, "/c/a.nmon", "BBB,x,y")]
+    lines = spark.createDataFrame(rows, "line_id bigint, file string, line string")
+    assert C.detect_delimiter(lines).first()["delimiter"] == ";"
+
+
+def test_written_dictionary_equals_lazy_plan(spark):
+    from perfseries.plans.captures import sample_points
+
+    def rows(frames):
+        return sorted(tuple(r) for r in sample_points(frames).drop("file").collect())
+    for text in (AIX, LINUX_SEMICOLON):
+        lines = lines_frame(spark, text)
+        options = CaptureOptions(skip_metrics="")
+        assert rows(capture_frames(lines, options, materialize=True)) == \
+            rows(capture_frames(lines, options, materialize=False))

@@ -102,3 +102,18 @@ def test_latest_samples_keeps_ties(spark):
     kept = {(r["doc_id"], r["sample_no"]) for r in latest_samples(df, 2).collect()}
     assert kept == {(1, 1), (2, 0), (2, 1)}
     assert latest_samples(df, 0).count() == 5
+
+
+def test_kept_optional_metrics_read_zero_with_their_path(spark):
+    from perfseries.operators.pcm import entry_rows, sample_entries
+    samples = with_kind(scan_pcm(docs(spark)).filter("doc_id = 1 and sample_no = 0"), "sysA", "ManagedSystem")
+    rows = entry_rows(sample_entries(samples, keep_optional=True), ["doc_id"])
+    fc = {r["name"]: (r["value"], r["metric"]) for r in
+          rows.filter("measurement = 'SystemFiberChannelAdapters'").collect()}
+    assert fc["transmittedBytes"] == (0.0, "viosUtil[0].storage.fiberChannelAdapters[0].transmittedBytes")
+    assert fc["readBytes"][0] == 2048.0
+    dropped = entry_rows(sample_entries(samples), ["doc_id"]).filter("measurement = 'SystemFiberChannelAdapters'")
+    assert "transmittedBytes" not in {r["name"] for r in dropped.collect()}
+    # Exactly one row per element is marked first, carrying that element's tags.
+    firsts = rows.filter("first and measurement = 'SystemFiberChannelAdapters'").collect()
+    assert len(firsts) == 1 and firsts[0]["tags"]["device"] == "fcs0"
