@@ -19,6 +19,7 @@ from perfseries.operators.store import (
 )
 from perfseries.operators.tags import TagRule
 from perfseries.plans.captures import CaptureOptions, capture_points_with_file
+from perfseries.session import new_work_dir
 from perfseries.sources.captures import file_fingerprints
 
 
@@ -40,8 +41,13 @@ def incremental_import(lines: DataFrame, files: DataFrame, ledger: DataFrame, ta
     resume = None if force else state.select("file", "last_ts")
     points = capture_points_with_file(todo_lines, rules, options, resume=resume)
     batch_id = next_batch_id(ledger)
-    # One materialisation feeds both the table and the ledger.
-    points = points.checkpoint(eager=True)
+    # One materialisation feeds both the table and the ledger: the points are
+    # written once to a staging table in the shared work folder and read back
+    # (a reliable checkpoint would compute them a second time to save them).
+    spark = points.sparkSession
+    staging = new_work_dir(spark, "incremental-staging") + "/points"
+    points.write.mode("error").parquet(staging)
+    points = spark.read.parquet(staging)
     write_points(points.select(*POINT_COLUMNS), table_path, source="capture", batch_id=batch_id)
     append_ledger(record_imports(points, fingerprints, now, batch_id), ledger_path)
     return points.select(*POINT_COLUMNS)
