@@ -107,7 +107,13 @@ def apply_tag_rules(points: DataFrame, rules: list[TagRule]) -> DataFrame:
             args += [F.lit(k), new_values[k]]
         overrides = F.map_filter(F.create_map(*args), lambda k, v: v.isNotNull())
         merged = F.map_zip_with(tags, overrides, lambda k, v1, v2: F.coalesce(v2, v1))
-        out = out.withColumn("__tags", merged)
+        # The map merge runs without code generation, so it is only evaluated
+        # on points some rule sets a map key for; the rest keep their tags.
+        touched = None
+        for r in ordered:
+            if any(k in map_keys for k, _ in r.tags):
+                touched = conds[id(r)] if touched is None else touched | conds[id(r)]
+        out = out.withColumn("__tags", F.when(touched, merged).otherwise(tags))
     for k in ("host", "name"):
         if k in new_values:
             out = out.withColumn(k, F.coalesce(new_values[k], F.col(k)))
