@@ -23,6 +23,30 @@ FROM (SELECT file, arg_min(line, line_id) AS first_line FROM capture_lines
       WHERE regexp_matches(file, '\.(nmon|gz)$') GROUP BY file)"""
 
 
+# Reference SQL (DuckDB dialect): host, serial and OS of each capture file.
+CAPTURE_METADATA_SQL = r"""
+WITH l AS (SELECT file, line, line_id FROM capture_lines WHERE regexp_matches(file, '\.(nmon|gz)$')),
+d AS (SELECT file, CASE WHEN regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) = '' THEN ','
+                        ELSE regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) END AS delimiter
+      FROM l GROUP BY file),
+p AS (SELECT l.file, d.delimiter, l.line, string_split(l.line, d.delimiter) AS f FROM l JOIN d USING (file)),
+k AS (SELECT file, delimiter, line,
+             f[1] = 'AAA' AND f[2] = 'host' AND regexp_extract(substr(line, 10), '^(\S+)', 1) <> '' AS is_host,
+             f[1] = 'AAA' AND f[2] = 'SerialNumber'
+                 AND regexp_extract(substr(line, 18), '^(\S+)', 1) <> '' AS is_serial
+      FROM p),
+m AS (SELECT file, delimiter,
+             max(CASE WHEN is_host THEN line END) AS host_line,
+             max(CASE WHEN is_serial THEN line END) AS serial_line,
+             max(CASE WHEN starts_with(f_first, 'AAA') AND NOT is_host AND NOT is_serial
+                       AND (contains(line, 'AIX') OR contains(line, 'Linux')) THEN line END) AS os_line
+      FROM (SELECT *, split_part(line, delimiter, 1) AS f_first FROM k) GROUP BY file, delimiter)
+SELECT file, delimiter,
+       coalesce(lower(regexp_extract(substr(host_line, 10), '^(\S+)', 1)), '') AS host,
+       coalesce(lower(regexp_extract(substr(serial_line, 18), '^(\S+)', 1)), '') AS serial,
+       CASE WHEN contains(os_line, 'AIX') THEN 'aix' WHEN contains(os_line, 'Linux') THEN 'linux' ELSE '' END AS os
+FROM m"""
+
 def detect_delimiter(spark: SparkSession, root: str) -> DataFrame:
     """Each capture file's field delimiter."""
     return C.detect_delimiter(capture_lines(spark, root))
