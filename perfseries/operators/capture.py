@@ -20,23 +20,19 @@ from perfseries.model import (
 )
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """``file, line``: each file's first line (lowest line_id).
-
-    The lowest id per file is a hash aggregate of numbers, so the lines are
-    never sorted; the line itself is then picked by a join with that small
-    per-file result.
-    """
-    firsts = lines.groupBy("file").agg(F.min("line_id").alias("line_id"))
-    picked = lines.select("file", "line_id", "line").join(firsts, ["file", "line_id"])
-    return picked.groupBy("file").agg(F.max("line").alias("line"))
-
-
 def detect_delimiter(lines: DataFrame) -> DataFrame:
     """``file, delimiter``: the character right after the leading word of the
-    file's first line (lowest line_id), ',' when there is none."""
+    file's first line (lowest line_id), ',' when there is none.
+
+    The candidate character is taken from every line and the one of the lowest
+    id kept per file. The partial aggregation sorts only these narrow rows
+    inside each task and shuffles one row per file and task, so the lines
+    themselves never move.
+    """
     found = F.regexp_extract(F.col("line"), r"^\w+(.)", 1)
-    return first_lines(lines).select("file", F.when(found != "", found).otherwise(F.lit(",")).alias("delimiter"))
+    narrow = lines.select("file", "line_id", found.alias("found"))
+    first = narrow.groupBy("file").agg(F.min_by("found", "line_id").alias("found"))
+    return first.select("file", F.when(F.col("found") != "", F.col("found")).otherwise(F.lit(",")).alias("delimiter"))
 
 
 def parse_lines(lines: DataFrame, delimiters: DataFrame | None = None) -> DataFrame:

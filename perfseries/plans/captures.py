@@ -51,7 +51,7 @@ def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
                    resume: DataFrame | None = None, materialize: bool = True) -> CaptureFrames:
     """Parse `lines` into the per-file dictionaries and the kept sample lines.
 
-    The delimiters come from a hash aggregate of each file's lowest line id;
+    The delimiters come from one narrow aggregate per file;
     metadata, headers and snapshot times all come from one aggregation over
     the few lines that describe a file; with `materialize` (the default) that
     small delimiter and dictionary tables are written once before the sample
