@@ -1,9 +1,10 @@
 """The capture import: many files of text lines to one table of points.
 
-One lazy plan: per-file dictionaries (delimiter, host, headers, snapshot
-times) are small aggregates keyed by file; the sample lines are joined with
-them while still one row per line, and only then exploded into cells, so the
-joins move lines, not values.
+Per-file dictionaries (delimiter, host, headers, snapshot times) are small
+aggregates keyed by file, written once as tables so their joins with the lines
+are chosen by real size. The sample lines are joined with them while still one
+row per line, and only then exploded into cells, so the joins move lines, not
+values.
 """
 
 from __future__ import annotations
