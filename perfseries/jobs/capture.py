@@ -47,6 +47,25 @@ SELECT file, delimiter,
        CASE WHEN contains(os_line, 'AIX') THEN 'aix' WHEN contains(os_line, 'Linux') THEN 'linux' ELSE '' END AS os
 FROM m"""
 
+# Reference SQL (DuckDB dialect): the free-text AAA lines as key and value.
+CAPTURE_INFO_SQL = r"""
+WITH l AS (SELECT file, line, line_id FROM capture_lines WHERE regexp_matches(file, '\.(nmon|gz)$')),
+d AS (SELECT file, CASE WHEN regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) = '' THEN ','
+                        ELSE regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) END AS delimiter
+      FROM l GROUP BY file),
+p AS (SELECT l.file, l.line, string_split(l.line, d.delimiter) AS f FROM l JOIN d USING (file)),
+k AS (SELECT file, line, f,
+             coalesce(f[1] = 'AAA' AND f[2] = 'host'
+                      AND regexp_extract(substr(line, 10), '^(\S+)', 1) <> '', false) AS is_host,
+             coalesce(f[1] = 'AAA' AND f[2] = 'SerialNumber'
+                      AND regexp_extract(substr(line, 18), '^(\S+)', 1) <> '', false) AS is_serial
+      FROM p)
+SELECT file, coalesce(f[2], '') AS key,
+       CASE WHEN len(f) >= 3 THEN substr(line, length(f[1]) + length(f[2]) + 3) ELSE '' END AS value
+FROM k
+WHERE starts_with(f[1], 'AAA') AND NOT is_host AND NOT is_serial
+  AND NOT (contains(line, 'AIX') OR contains(line, 'Linux'))"""
+
 def detect_delimiter(spark: SparkSession, root: str) -> DataFrame:
     """Each capture file's field delimiter."""
     return C.detect_delimiter(capture_lines(spark, root))

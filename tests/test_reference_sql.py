@@ -16,6 +16,7 @@ TABLES = ["points", "capture_lines", "capture_files", "import_ledger"]
 CASES = {
     "detect_delimiter": (capture_jobs.detect_delimiter, capture_jobs.DETECT_DELIMITER_SQL),
     "capture_metadata": (capture_jobs.capture_metadata, capture_jobs.CAPTURE_METADATA_SQL),
+    "capture_info": (capture_jobs.capture_info, capture_jobs.CAPTURE_INFO_SQL),
     "select_series": (point_jobs.select_series, point_jobs.SELECT_SERIES_SQL),
     "time_range": (point_jobs.time_range, point_jobs.TIME_RANGE_SQL),
     "select_multi_series": (point_jobs.select_multi_series, point_jobs.SELECT_MULTI_SERIES_SQL),
