@@ -36,3 +36,15 @@ def test_bad_pattern_is_rejected(spark):
                                                        " tags map<string,string>")
     with pytest.raises(ValueError):
         apply_tag_rules(df, [rule("", "host", "([", {"a": "1"})])
+
+
+def test_untouched_points_keep_their_tags(spark):
+    rows = [("TOP", "lpar1", "%CPU", {"pid": "01", "command": "db"}),
+            ("TOP", "lpar1", "%CPU", {"pid": "02", "command": "web"}),
+            ("CPU_ALL", "lpar2", "User%", {})]
+    points = spark.createDataFrame(rows, "measurement string, host string, name string, tags map<string,string>")
+    out = apply_tag_rules(points, [rule("TOP", "command", "^db$", {"team": "dba", "command": "oracle"}, 1)])
+    got = {(r["measurement"], r["host"], r["tags"].get("pid")): r["tags"] for r in out.collect()}
+    assert got[("TOP", "lpar1", "01")] == {"pid": "01", "command": "oracle", "team": "dba"}
+    assert got[("TOP", "lpar1", "02")] == {"pid": "02", "command": "web"}
+    assert got[("CPU_ALL", "lpar2", None)] == {}
