@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from perfseries.llm.storage import written
 from perfseries.sources.tables import read_table
 
 _TOKEN = re.compile(
@@ -231,7 +232,7 @@ def learn_wrappers(pages: DataFrame, samples: int = 12) -> DataFrame:
     slot = F.pmod(F.xxhash64("page_id"), F.lit(samples))
     picked = (pages.where("page_id is not null").groupBy(page_host().alias("host"), slot.alias("slot"))
               .agg(F.min("page_id").alias("page_id")).select("page_id"))
-    rows = pages.join(picked, "page_id", "left_semi").select(page_host().alias("host"), "html")
+    rows = pages.join(written(picked, "wrapper-samples"), "page_id", "left_semi").select(page_host().alias("host"), "html")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         streams = [mark(tokens(page)) for page in sorted(group.html.dropna())]
@@ -250,6 +251,9 @@ def extract_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Ar
 def page_texts(spark, root: str) -> DataFrame:
     """The article of every page: `page_id, url, text, n_chars`. Null html gives an empty text."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
-    joined = pages.withColumn("host", page_host()).join(learn_wrappers(pages), "host", "left")
+    # Read back from files, the wrappers have a known size: Spark broadcasts them while they
+    # are small, which spares the pages a shuffle, and joins by shuffle beyond that.
+    wrappers = written(learn_wrappers(pages), "wrappers")
+    joined = pages.withColumn("host", page_host()).join(wrappers, "host", "left")
     return (joined.select("page_id", "url", extract_text("html", "wrapper").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
