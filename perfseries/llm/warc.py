@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perfseries.llm.storage import written
 from perfseries.session import new_work_dir
 from perfseries.sources.tables import read_table
 
@@ -149,9 +150,10 @@ def archived_pages(spark, root: str) -> DataFrame:
     """
     path = new_work_dir(spark, "archives") + "/warc"
     write_archives(read_table(spark, root, "pages"), path)
-    captures = assemble_captures(read_archives(spark, path)).select(
+    # Written once, since the archives would otherwise be read again for the responses referred to.
+    captures = written(assemble_captures(read_archives(spark, path)).select(
         "capture_id", F.get_json_object(F.col("metadata.block").cast("string"), "$.page_id").cast("long").alias("page_id"),
-        *[F.col(f"response.{c}").alias(c) for c in ("type", "refers_to", "payload_digest", "payload_bytes")])
+        *[F.col(f"response.{c}").alias(c) for c in ("type", "refers_to", "payload_digest", "payload_bytes")]), "captures")
     firsts = captures.where("type = 'response'").select(
         F.col("capture_id").alias("refers_to"), F.col("page_id").alias("first_id"),
         F.col("payload_digest").alias("first_digest"), F.col("payload_bytes").alias("first_bytes"))
