@@ -21,16 +21,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType
 
 from perfseries.llm.components import connected_components
-from perfseries.llm.storage import written
+from perfseries.llm.storage import small_side, written
 from perfseries.llm.words import shingles, word_blocks
 from perfseries.sources.tables import read_table
 
 BANDS, ROWS = 25, 6
 #: Members of one band value that are compared with each other in one task.
-BLOCK = 1_000
+BLOCK = 400
 #: Minima must agree in at least the threshold less this share, about five standard deviations.
 SLACK = 0.15
 
@@ -104,39 +104,69 @@ def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((x == y).mean(axis=1), pa.float64())
 
 
-def confirm(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (`a, b`) whose full shingle sets reach the similarity; few others get as far as their sets."""
-    ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    known = written(nodes.join(ends, "node").select("node", "n_shingles", "signature"), "signatures")
+@F.arrow_udf(LongType())
+def shared_shingles(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Size of the intersection of each pair of shingle sets."""
+    return pa.array([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                     for x, y in zip(left.to_pylist(), right.to_pylist())], pa.int64())
 
-    def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
-        return df.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
+def full_sets(documents: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """`node, members`: the whole shingle set of each of some documents, as sorted 64-bit numbers."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([v.tobytes() for v in shingle_sets(batch.column(1), size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["node", "members"])
+    rows = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(small_side(nodes), "node", "left_semi")
+    return rows.mapInArrow(sets, "node bigint, members binary")
+
+
+def _side(df: DataFrame, name: str, *columns: str) -> DataFrame:
+    return df.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+
+def confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (`a, b`) that are similar enough: first by their minima, then by their full sets."""
     n = "n_shingles"
-    likely = (pairs.join(side(known, "a", n, "signature"), "a").join(side(known, "b", n, "signature"), "b")
+    likely = (pairs.join(_side(nodes, "a", n, "signature"), "a").join(_side(nodes, "b", n, "signature"), "b")
               .where(F.least("a_n_shingles", "b_n_shingles") * 100 >= F.greatest("a_n_shingles", "b_n_shingles") * percent)
               .where(agreement("a_signature", "b_signature") >= percent / 100 - SLACK)
-              .select("a", "b", "a_n_shingles", "b_n_shingles"))
-    likely = written(likely, "likely-pairs")
-    needed = likely.select(F.col("a").alias("node")).unionByName(likely.select(F.col("b").alias("node"))).distinct()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [v.view(np.int64) for v in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "members"])
-    full = written(documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(needed, "node", "left_semi")
-                   .dropDuplicates(["node"]).mapInArrow(sets, "node bigint, members array<bigint>"), "shingle-sets")
-    shared = F.size(F.array_intersect("a_members", "b_members"))
-    return (likely.join(side(full, "a", "members"), "a").join(side(full, "b", "members"), "b")
-            .select("a", "b", (F.col("a_n_shingles") + F.col("b_n_shingles")).alias("both"), shared.alias("shared"))
+              .select("a", "b", (F.col("a_n_shingles") + F.col("b_n_shingles")).alias("both")))
+    return (likely.join(_side(sets, "a", "members"), "a").join(_side(sets, "b", "members"), "b")
+            .select("a", "b", "both", shared_shingles("a_members", "b_members").alias("shared"))
             .where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b"))
 
 
-def _across_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one band value whose ends are in different groups and whose minima agree.
+def _compare_block(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between the groups that meet in one band value; each pair counts in the first band that it shares only."""
+    group = group.sort_values(["band", "here", "node"])
+    signature = np.frombuffer(b"".join(group.signature), np.uint32).reshape(-1, BANDS, ROWS)
+    band, here, node, component, n = (group[c].to_numpy() for c in ("band", "here", "node", "component", "n_shingles"))
+    position = (np.stack([band_values(s.ravel()) for s in signature]) == band[:, None]).argmax(axis=1)
+    shingle = np.unique(np.frombuffer(b"".join(group.members), np.uint64), return_inverse=True)[1]
+    start = np.concatenate([[0], np.cumsum(n)])
+    seen = np.zeros(len(shingle) + 1, dtype=np.int64)
+    end, across = np.searchsorted(band, band, "right"), group.x.iloc[0] != group.y.iloc[0]
+    out = []
+    for i in range(len(node)):
+        j = np.arange(i + 1, end[i])
+        j = j[(component[j] != component[i]) & ((here[j] != here[i]) == across)
+              & (np.minimum(n[j], n[i]) * 100 >= np.maximum(n[j], n[i]) * percent)]
+        equal = signature[j] == signature[i]
+        j = j[(equal.mean(axis=(1, 2)) >= percent / 100 - SLACK) & (equal.all(axis=2).argmax(axis=1) == position[i])]
+        if len(j):
+            seen[shingle[start[i]:start[i + 1]]] = 1
+            shared = np.array([seen[shingle[start[k]:start[k + 1]]].sum() for k in j])
+            seen[shingle[start[i]:start[i + 1]]] = 0
+            out += [(max(node[i], node[k]), min(node[i], node[k])) for k in j[shared * 100 >= (n[i] + n[j] - shared) * percent]]
+    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+
+def _across_groups(members: DataFrame, nodes: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links of one band value whose ends are in different groups so far.
 
     The members of a band value are dealt to blocks, and each task compares two
-    blocks. Small band values share a task. Only pairs that may be linked leave it.
+    blocks. Small band values share a task. Only confirmed links leave it.
     """
     packs = members.count() // BLOCK + 1
     placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
@@ -147,23 +177,8 @@ def _across_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame, perc
     dealt = (placed.join(mixed, "band").withColumn("here", here).withColumn("pack", pack)
              .withColumn("there", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("pack", "band", "node", "component", "here", F.least("here", "there").alias("x"), F.greatest("here", "there").alias("y")))
-    rows = dealt.join(nodes.select("node", "n_shingles", "signature"), "node")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["band", "here", "node"])
-        signature = np.frombuffer(b"".join(group.signature), np.uint32).reshape(-1, BANDS * ROWS)
-        band, here, node, component, n = (group[c].to_numpy() for c in ("band", "here", "node", "component", "n_shingles"))
-        end, across = np.searchsorted(band, band, "right"), group.x.iloc[0] != group.y.iloc[0]
-        out = []
-        for i in range(len(node)):
-            j = np.arange(i + 1, end[i])
-            j = j[(component[j] != component[i]) & ((here[j] != here[i]) == across)
-                  & (np.minimum(n[j], n[i]) * 100 >= np.maximum(n[j], n[i]) * percent)]
-            if len(j):
-                j = j[(signature[j] == signature[i]).mean(axis=1) >= percent / 100 - SLACK]
-                out += [(max(node[i], node[k]), min(node[i], node[k])) for k in j]
-        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
-    return rows.groupBy("pack", "x", "y").applyInPandas(compare, "a bigint, b bigint").distinct()
+    rows = dealt.join(nodes.select("node", "n_shingles", "signature"), "node").join(sets, "node")
+    return rows.groupBy("pack", "x", "y").applyInPandas(lambda group: _compare_block(group, percent), "a bigint, b bigint")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -173,23 +188,32 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     in either are in both. `component_id` is the smallest doc_id that links lead
     to, the document's own included. Texts without words are linked with nothing.
     Rows without a doc_id are not compared: they are kept, with a null component.
+    Rows that repeat a doc_id are one document when their texts are equal.
     """
     rows = written(sketches(documents, size), "sketches")
-    sets = rows.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    nodes = rows.join(sets.select(F.col("node").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi") \
-        .withColumnRenamed("doc_id", "node")
+    # Documents with equal sets: all but the smallest id follow that one.
+    sets = (rows.where("doc_id is not null and set_key is not null").groupBy("set_key")
+            .agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last")).where("node <> last").select("set_key", "node"))
+    copies = written(rows.where("doc_id is not null").select("doc_id", "set_key").join(sets, "set_key").where("doc_id <> node")
+                     .select("doc_id", "node").distinct(), "equal-sets")
+    nodes = (rows.where("doc_id is not null and set_key is not null")
+             .join(small_side(copies.select("doc_id")), "doc_id", "left_anti").withColumnRenamed("doc_id", "node"))
     bands = nodes.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     members = written(bands.join(shared.select("band", "first"), "band"), "band-members")
-    pairs = written(members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "pairs")
-    links = written(confirm(pairs, documents, nodes, size, percent), "links")
+    candidates = written(members.select("node").distinct(), "candidates")
+    nodes = written(nodes.join(small_side(candidates), "node", "left_semi").select("node", "n_shingles", "signature")
+                    .dropDuplicates(["node"]), "signatures")
+    full = written(full_sets(documents, candidates, size).dropDuplicates(["node"]), "shingle-sets")
+    pairs = members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    links = written(confirm(pairs, nodes, full, percent), "links")
     groups = connected_components(links)
-    more = written(_across_groups(members, nodes, groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    more = written(_across_groups(members, nodes, full, groups, percent), "links")
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(confirm(more, documents, nodes, size, percent)))
-    placed = sets.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
-    return (rows.select("doc_id", "n_shingles", "set_key").join(placed, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        groups = connected_components(links.unionByName(more))
+    placed = (rows.select("doc_id", "n_shingles").join(small_side(copies), "doc_id", "left")
+              .withColumn("node", F.coalesce("node", "doc_id")).join(small_side(written(groups, "groups")), "node", "left"))
+    return (placed.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

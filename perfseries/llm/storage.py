@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from perfseries.session import new_work_dir
 
@@ -16,3 +17,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """A written table of a few narrow columns, marked for broadcast while it has at most `most` rows.
+
+    A larger one is joined by a shuffle, with the same result.
+    """
+    return F.broadcast(ids) if ids.count() <= most else ids
