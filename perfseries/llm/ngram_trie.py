@@ -72,11 +72,12 @@ class NgramTrie:
         grams = []
         for k in range(1, ORDER + 1):
             keys, at = np.unique(windows & ((1 << 8 * k) - 1), return_inverse=True)
-            grams.append((keys, np.bincount(at, counts)))
+            n = np.bincount(at, counts)
+            grams.append((keys, n) if k > 1 else (np.arange(256), np.bincount(keys, n, 256)))  # unseen bytes get a share too
         smoothed, kept = [], [None] * (ORDER + 1)
         for k, (keys, n) in enumerate(grams, 1):
-            contexts, at, kinds = np.unique(keys >> 8, return_inverse=True, return_counts=True)
-            total = np.bincount(at, n)
+            contexts, at = np.unique(keys >> 8, return_inverse=True)
+            total, kinds = np.bincount(at, n), np.bincount(at, n > 0)
             lower = 1 / 256 if k == 1 else smoothed[-1][np.searchsorted(grams[k - 2][0], keys & ((1 << 8 * (k - 1)) - 1))]
             smoothed.append((n + kinds[at] * lower) / (total + kinds)[at])
             kept[k - 1] = (contexts, kinds / (total + kinds))
