@@ -23,7 +23,7 @@ from perfseries.llm.words import _BASE, _BYTE_CODE, _INVERSE, _power, mix, text_
 from perfseries.sources.tables import read_table
 
 SPACE = "▁".encode()
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 1 << 18
 SAMPLES = "doc_id bigint, sample int, pieces array<int>, log_prob double, inclusion double"
 
 
