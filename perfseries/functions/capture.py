@@ -82,7 +82,7 @@ def parse_capture_time(text: Column, tz: str) -> Column:
     does not parse gives null. The result does not depend on the session zone.
     """
     check_zone(tz)
-    wall = F.concat(F.substring(text, 1, 8), F.lit(" "), F.substring(text, 10, 1 << 20), F.lit(" " + tz))
+    wall = F.concat(F.substring(text, 1, 8), F.lit(" "), F.substr(text, F.lit(10)), F.lit(" " + tz))
     return F.try_to_timestamp(wall, F.lit("HH:mm:ss dd-MMM-yyyy VV"))
 
 

@@ -14,15 +14,14 @@ from perfseries.operators import capture as C
 from perfseries.operators.store import latest_points
 from perfseries.operators.tags import TagRule, rules_from_table
 from perfseries.plans.captures import CaptureFrames, CaptureOptions, capture_frames
-from perfseries.sources.captures import keep_capture_files
 from perfseries.sources.tables import read_table
 
 TZ = DEFAULT_TZ
 
 
 def capture_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the capture files (.nmon and .gz names only)."""
-    return keep_capture_files(read_table(spark, root, "capture_lines")).select("line_id", "file", "line")
+    """Lines of every stored file, whatever its name; only the imports look at names."""
+    return read_table(spark, root, "capture_lines").select("line_id", "file", "line")
 
 
 def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +29,7 @@ def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frames(spark: SparkSession, root: str, options: CaptureOptions = CaptureOptions()) -> CaptureFrames:
-    return capture_frames(read_table(spark, root, "capture_lines"), options)
+    return capture_frames(read_table(spark, root, "capture_lines"), options, every_file=True)
 
 
 def tag_rules(spark: SparkSession, root: str) -> list[TagRule]:

@@ -19,13 +19,12 @@ from perfseries.sources.tables import read_table
 DETECT_DELIMITER_SQL = r"""
 SELECT file, CASE WHEN regexp_extract(first_line, '^\w+(.)', 1) = '' THEN ','
                   ELSE regexp_extract(first_line, '^\w+(.)', 1) END AS delimiter
-FROM (SELECT file, arg_min(line, line_id) AS first_line FROM capture_lines
-      WHERE regexp_matches(file, '\.(nmon|gz)$') GROUP BY file)"""
+FROM (SELECT file, arg_min(line, line_id) AS first_line FROM capture_lines GROUP BY file)"""
 
 
 # Reference SQL (DuckDB dialect): host, serial and OS of each capture file.
 CAPTURE_METADATA_SQL = r"""
-WITH l AS (SELECT file, line, line_id FROM capture_lines WHERE regexp_matches(file, '\.(nmon|gz)$')),
+WITH l AS (SELECT file, line, line_id FROM capture_lines),
 d AS (SELECT file, CASE WHEN regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) = '' THEN ','
                         ELSE regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) END AS delimiter
       FROM l GROUP BY file),
@@ -49,7 +48,7 @@ FROM m"""
 
 # Reference SQL (DuckDB dialect): the free-text AAA lines as key and value.
 CAPTURE_INFO_SQL = r"""
-WITH l AS (SELECT file, line, line_id FROM capture_lines WHERE regexp_matches(file, '\.(nmon|gz)$')),
+WITH l AS (SELECT file, line, line_id FROM capture_lines),
 d AS (SELECT file, CASE WHEN regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) = '' THEN ','
                         ELSE regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) END AS delimiter
       FROM l GROUP BY file),

@@ -57,7 +57,7 @@ def normalized_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _rest_after(line: Column, prefix_len: int) -> Column:
-    return F.substring(line, prefix_len + 1, 1 << 24)
+    return F.substr(line, F.lit(prefix_len + 1))
 
 
 def _first_token(text: Column) -> Column:
@@ -154,7 +154,7 @@ def headers_from(dictionary: DataFrame) -> DataFrame:
 def snapshots_from(dictionary: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """``file, label, ts`` from the dictionary's snapshot lines; a time that
     does not parse gives no row."""
-    text = F.substring(F.col("line"), F.length("key") + 7, 1 << 24)
+    text = F.substr(F.col("line"), F.length("key") + 7)
     return (dictionary.filter(F.col("kind") == "snapshot")
             .select("file", F.col("key").alias("label"), parse_capture_time(text, tz).alias("ts"))
             .filter(F.col("ts").isNotNull()))
@@ -201,7 +201,7 @@ def snapshot_lines(parsed: DataFrame) -> DataFrame:
     """``file, line_id, line, label, time_text`` of the ZZZZ lines."""
     zz = parsed.filter(_is_snapshot(F.col("fields")))
     label = F.get(F.col("fields"), 1)
-    text = F.substring(F.col("line"), F.length(label) + 7, 1 << 24)
+    text = F.substr(F.col("line"), F.length(label) + 7)
     return zz.select("file", "line_id", "line", label.alias("label"), text.alias("time_text"))
 
 

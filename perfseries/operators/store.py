@@ -57,7 +57,7 @@ def write_points(points: DataFrame, path: str, source: str | None = None, batch_
     by day and sorted within files by measurement, host, name and ts, so that
     day pruning and row-group statistics serve the usual filters."""
     rows = with_storage_columns(points, source, batch_id)
-    (rows.repartition("date").sortWithinPartitions("date", "measurement", "host", "name", "ts")
+    (rows.hint("rebalance", "date").sortWithinPartitions("date", "measurement", "host", "name", "ts")
      .write.mode("append").partitionBy("date").parquet(path))
 
 
@@ -77,7 +77,7 @@ def compact_points(stored: DataFrame, source_path: str | None, target: str) -> N
     """Write the latest version of every point to a new location."""
     if source_path is not None and _same_location(source_path, target):
         raise ValueError("compaction must write a new location, never the table being read")
-    (latest_points(stored).repartition("date").sortWithinPartitions("measurement", "host", "name", "ts")
+    (latest_points(stored).hint("rebalance", "date").sortWithinPartitions("measurement", "host", "name", "ts")
      .write.mode("errorifexists").partitionBy("date").parquet(target))
 
 

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from perfseries.functions.series import tag_value
 
-# Rule tables are configuration; beyond this size compile-time expressions
-# would grow unwieldy, so a larger table is refused rather than truncated.
-MAX_RULES = 5000
 
 
 @dataclass(frozen=True)
@@ -46,9 +43,7 @@ def rules_from_table(table: DataFrame) -> list[TagRule]:
 
     A pattern Java cannot compile is rejected at once.
     """
-    rows = table.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} tag rules")
+    rows = table.orderBy("rule_id").collect()
     out = []
     for row in rows:
         pairs = [(t["name"], t["value"]) for t in (row["tags"] or [])]

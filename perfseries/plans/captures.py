@@ -49,7 +49,8 @@ class CaptureFrames:
 
 
 def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
-                   resume: DataFrame | None = None, materialize: bool = True) -> CaptureFrames:
+                   resume: DataFrame | None = None, materialize: bool = True,
+                   every_file: bool = False) -> CaptureFrames:
     """Parse `lines` into the per-file dictionaries and the kept sample lines.
 
     The delimiters come from one narrow aggregate per file;
@@ -58,10 +59,11 @@ def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
     small delimiter and dictionary tables are written once before the sample
     pass. `resume`
     (``file, last_ts``) keeps only snapshots at or after a file's resume time,
-    so older samples drop at the first join.
+    so older samples drop at the first join. Files not named like captures are
+    left out unless `every_file` is set.
     """
     check_zone(options.tz)
-    lines = spread(keep_capture_files(lines).select("file", "line", "line_id"))
+    lines = spread((lines if every_file else keep_capture_files(lines)).select("file", "line", "line_id"))
     delimiters = C.detect_delimiter(lines)
     dictionary = C.capture_dictionary(C.parse_lines(lines, delimiters))
     if materialize:

@@ -21,7 +21,6 @@ from perfseries.operators.aggregate import stack_series
 from perfseries.operators.select import any_of, time_range
 from perfseries.plans.panels import CATALOGS, PER_CPU_SECTION, Panel
 
-MAX_TEMPLATE_PANELS = 1000
 
 
 def _catalog_frame(spark: SparkSession, os_name: str) -> DataFrame:
@@ -127,7 +126,7 @@ def _substrings(col: str, anchor_end: bool) -> Column:
     """All substrings of a value (including ''), or all suffixes when anchored at the end."""
     n = F.length(F.col(col))
     if anchor_end:
-        return F.transform(F.sequence(F.lit(1), n + 1), lambda i: F.substring(F.col(col), i, 1 << 20))
+        return F.transform(F.sequence(F.lit(1), n + 1), lambda i: F.substr(F.col(col), i))
     starts = F.sequence(F.lit(1), n + 1)
     return F.flatten(F.transform(starts, lambda i: F.transform(
         F.sequence(F.lit(0), n + 1 - i), lambda k: F.substring(F.col(col), i, k))))
@@ -162,9 +161,7 @@ def _matching_values(candidates: DataFrame, col: str, items: list[str],
 def template_panels(panels: DataFrame, template: str) -> list[dict]:
     """The rows of one template, in panel order (templates are configuration)."""
     rows = (panels.filter(F.col("template") == template).dropDuplicates(["template", "panel"])
-            .orderBy("panel").limit(MAX_TEMPLATE_PANELS + 1).collect())
-    if len(rows) > MAX_TEMPLATE_PANELS:
-        raise ValueError("too many panels in one template")
+            .orderBy("panel").collect())
     return [r.asDict() for r in rows]
 
 
