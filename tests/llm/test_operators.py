@@ -132,6 +132,18 @@ def test_segmentations_round_trip(spark, odd_docs):
     assert segmentations.sample_segmentations(odd_docs, segmentations.read_model(), 1).count() == odd_docs.count()
 
 
+def test_segmentations_are_drawn_without_replacement(spark):
+    """The share of samples with a segmentation equals its chance when two are drawn one after the other."""
+    model, word = segmentations.read_model(), spark.createDataFrame([(1, "ab")], "doc_id long, text string")
+    chance = {tuple(r.pieces): np.exp(r.log_prob) for r in segmentations.sample_segmentations(word, model, 50).collect()}
+    assert sum(chance.values()) == pytest.approx(1) and 2 < len(chance) < 50
+    n = 5_000
+    rows = segmentations.sample_segmentations(spark.range(n).selectExpr("id as doc_id", "'ab' as text"), model, 2).collect()
+    for pieces, p in chance.items():
+        expected = p + sum(q * p / (1 - q) for other, q in chance.items() if other != pieces)
+        assert sum(tuple(r.pieces) == pieces for r in rows) / n == pytest.approx(expected, abs=0.03)
+
+
 def test_page_text(spark, small):
     page = ("<nav><a>menu</a></nav><article><header>top</header><h1>A &amp; B</h1><p>one\n <b>two</b></p><script>x='</p>'</script>"
             "<div class='comment-list'><p>reader</p></div></article><footer>end</footer>")
