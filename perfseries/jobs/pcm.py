@@ -74,20 +74,17 @@ def parse_pcm_time(spark: SparkSession, root: str) -> DataFrame:
     return scan(_docs(spark, root)).select("doc_id", "sample_no", "ts")
 
 
-def _all_entries(spark, root, keep_optional=True):
-    samples = pcm_samples(_docs(spark, root), _feeds(spark, root))
-    return P.sample_entries(samples, P.PCM_SPECS, keep_optional=keep_optional)
-
-
 def first_or_zero(spark: SparkSession, root: str) -> DataFrame:
     """Every metric of every sample: its array's first element, or 0.0."""
-    rows = P.entry_rows(_all_entries(spark, root), ["doc_id", "sample_no"])
+    samples = pcm_samples(_docs(spark, root), _feeds(spark, root))
+    rows = P.entry_rows(P.sample_entries(samples, P.PCM_SPECS, keep_optional=True), ["doc_id", "sample_no"])
     return rows.select("doc_id", "sample_no", "metric", "value")
 
 
 def sparse_tags(spark: SparkSession, root: str) -> DataFrame:
-    """The tag map of every element that gives monitoring points."""
-    rows = P.entry_rows(_all_entries(spark, root), ["doc_id", "sample_no"])
+    """The tag map of every element that gives monitoring points, so of valid samples with a time."""
+    samples = P.valid_pcm_samples(pcm_samples(_docs(spark, root), _feeds(spark, root))).filter(F.col("ts").isNotNull())
+    rows = P.entry_rows(P.sample_entries(samples, P.PCM_SPECS, keep_optional=True), ["doc_id", "sample_no"])
     return rows.filter(F.col("first")).select("doc_id", "sample_no", "measurement", "tags")
 
 

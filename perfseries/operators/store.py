@@ -89,7 +89,7 @@ def apply_retention(df: DataFrame, duration: str | None, now: datetime, time_col
     cutoff = F.lit(now) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(duration_seconds(duration)))
     out = df.filter(F.col(time_col).isNotNull() & (F.col(time_col) >= cutoff))
     if "date" in df.columns:
-        out = out.filter(F.col("date") >= F.to_date(cutoff))
+        out = out.filter(F.col("date") >= utc_date(cutoff))
     return out
 
 

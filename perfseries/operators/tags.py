@@ -7,9 +7,10 @@ them is a projection: no shuffle, no Python on the executors.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
+from pyspark import SparkContext
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +53,10 @@ def rules_from_table(table: DataFrame) -> list[TagRule]:
 
 
 def _check_pattern(pattern: str) -> None:
+    """Patterns are Java's, as `rlike` runs them."""
     try:
-        re.compile(pattern)
-    except re.error as exc:
+        SparkContext._active_spark_context._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException as exc:
         raise ValueError(f"bad tag-rule pattern {pattern!r}: {exc}") from exc
 
 

@@ -89,6 +89,16 @@ def test_retention_by_event_time(spark):
     assert apply_retention(ledger, None, now).count() == 3
 
 
+def test_retention_of_days_outside_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = spark.sql("select timestamp'2024-04-01T20:00:00Z' as ts, date'2024-04-01' as date")
+        assert apply_retention(rows, "1 day", datetime(2024, 4, 2, 18, tzinfo=timezone.utc), "ts").count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_deliver_points_in_bounded_batches(spark, tmp_path):
     folder = str(tmp_path / "out")
     df = spark.range(12345).select(F.col("id").alias("n")).repartition(3)

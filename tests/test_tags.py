@@ -36,6 +36,7 @@ def test_bad_pattern_is_rejected(spark):
                                                        " tags map<string,string>")
     with pytest.raises(ValueError):
         apply_tag_rules(df, [rule("", "host", "([", {"a": "1"})])
+    assert apply_tag_rules(df, [rule("", "host", r"\p{L}+", {"a": "1"})]).first().tags == {"a": "1"}
 
 
 def test_untouched_points_keep_their_tags(spark):
