@@ -35,6 +35,10 @@ def detect_delimiter(lines: DataFrame) -> DataFrame:
     return first.select("file", F.when(F.col("found") != "", F.col("found")).otherwise(F.lit(",")).alias("delimiter"))
 
 
+#: The first field of a process line that is text: its command, then its workload class.
+PROCESS_TEXT_FIELD = 13
+
+
 def parse_lines(lines: DataFrame, delimiters: DataFrame | None = None) -> DataFrame:
     """`lines` with ``delimiter``, ``fields`` (split on the literal delimiter,
     decimal commas normalised) and ``label`` (the snapshot label or null)."""
@@ -47,7 +51,8 @@ def parse_lines(lines: DataFrame, delimiters: DataFrame | None = None) -> DataFr
     raw = joined.withColumn("fields", split_fields(F.col("line"), F.col("delimiter")))
     labelled = raw.withColumn("label", snapshot_label(F.col("fields")))
     normalized = F.when((F.col("delimiter") == ";") & F.col("label").isNotNull(),
-                        F.transform("fields", lambda x: F.translate(x, ",", "."))).otherwise(F.col("fields"))
+                        F.transform("fields", lambda x, i: F.when((F.get("fields", 0) == "TOP") & (i >= PROCESS_TEXT_FIELD), x)
+                                    .otherwise(F.translate(x, ",", ".")))).otherwise(F.col("fields"))
     return labelled.withColumn("fields", normalized).select(*joined.columns, "fields", "label")
 
 
@@ -99,13 +104,18 @@ def _is_snapshot(fields: Column) -> Column:
     return (F.get(fields, 0) == "ZZZZ") & F.get(fields, 1).rlike("^T[0-9]+$")
 
 
+def _snapshot_text(line: Column, label: Column) -> Column:
+    """What follows the label on a snapshot line: its time and date."""
+    return F.substr(line, F.length(label) + 7)
+
+
 def capture_dictionary(parsed: DataFrame) -> DataFrame:
     """``file, delimiter, kind, key, line``: the lines that describe a file
     rather than sample it, one per (file, kind, key).
 
     Kinds are host, serial and os (key ''), header (key: the section) and
     snapshot (key: the label). Among repeats the line whose text sorts last
-    wins, for every kind, so a single aggregation over this small subset of
+    wins, for every kind (of snapshots, only those whose time parses), so a single aggregation over this small subset of
     the lines builds all the per-file dictionaries.
     """
     line, fields = F.col("line"), F.col("fields")
@@ -113,7 +123,7 @@ def capture_dictionary(parsed: DataFrame) -> DataFrame:
             .when(_serial_line(line, fields), "serial")
             .when(_os_line(line, fields), "os"))
     header = _is_header(line, fields, F.col("label"), F.col("delimiter"))
-    snapshot = _is_snapshot(fields)
+    snapshot = _is_snapshot(fields) & parse_capture_time(_snapshot_text(line, F.get(fields, 1)), DEFAULT_TZ).isNotNull()
     # A ZZZZ line whose label is too short to be a sample label is both a
     # header and a snapshot, so a line may carry more than one kind.
     kinds = F.filter(F.array(
@@ -154,7 +164,7 @@ def headers_from(dictionary: DataFrame) -> DataFrame:
 def snapshots_from(dictionary: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """``file, label, ts`` from the dictionary's snapshot lines; a time that
     does not parse gives no row."""
-    text = F.substr(F.col("line"), F.length("key") + 7)
+    text = _snapshot_text(F.col("line"), F.col("key"))
     return (dictionary.filter(F.col("kind") == "snapshot")
             .select("file", F.col("key").alias("label"), parse_capture_time(text, tz).alias("ts"))
             .filter(F.col("ts").isNotNull()))

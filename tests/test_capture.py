@@ -91,6 +91,18 @@ def test_semicolons_and_decimal_commas(spark):
     assert fixed[5] == "NET;T9999;1.5;2.25;0.0;" and fixed[3].endswith("docker0-read-KB/s;")
 
 
+def test_commas_in_commands_stay(spark):
+    line = "TOP;0042;T0001;1,5;0;0;0;0;0;0;0;0;0;java -Dx=1,2;a,b"
+    fields = C.parse_lines(lines_frame(spark, "AAA;progname;nmon\n" + line)).filter("line_id = 1").first().fields
+    assert (fields[3], fields[13], fields[14]) == ("1.5", "java -Dx=1,2", "a,b")
+
+
+def test_repeated_snapshot_without_a_time_is_passed_over(spark):
+    text = "AAA,progname,nmon\nZZZZ,T0001,08:00:00,29-MAY-2015\nZZZZ,T0001,xx:00:00,29-MAY-2015"
+    rows = C.snapshot_times(C.parse_lines(lines_frame(spark, text))).collect()
+    assert [(r.label, r.ts.astimezone(timezone.utc).hour) for r in rows] == [("T0001", 6)]
+
+
 def test_gzip_and_plain_files_agree(spark, tmp_path):
     folder = tmp_path / "web01"
     folder.mkdir()
