@@ -1,27 +1,24 @@
-"""Main text of web pages through page wrappers learned per host.
-
-Pages of one host share a template. Their tag streams are aligned one after
-another: a stretch that repeats becomes a repeated group, one that only some
-pages have becomes optional, and text becomes a slot. The outcome is a regular
-expression without alternatives (a wrapper), whose marked groups hold the
-article. A page that its host's wrapper does not match, such as one that was cut
-off, is read by the same marking rules directly.
+"""Main text of web pages, told from the template that the pages of a host share.
+
+The texts of all pages of a host are aligned by the path of elements above them.
+A text that many pages have at the same path belongs to the template; texts that
+vary are slots. The article is chosen from the slots: those inside an article or
+main element, or else all that lie in no element with another purpose.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
+from zlib import crc32
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from perfseries.llm.storage import written
 from perfseries.sources.tables import read_table
@@ -44,7 +41,8 @@ INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "dat
                "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
-MAIN, OTHER = "M", "O"
+#: Elements that do not count for the path of a text; their ends are often left out.
+LIGHT_TAGS = INLINE_TAGS | {"p", "li", "td", "tr", "dd", "dt", "option", "tbody"}
 
 
 def tokens(page: str) -> list[tuple[str, str]]:
@@ -73,149 +71,58 @@ def _kind(signature: str) -> tuple[bool, str, bool, bool]:
     return name.startswith("/"), name.lstrip("/"), name in OTHER_TAGS or bool(found & OTHER_WORDS), main
 
 
-def mark(stream: list[tuple[str, str]]) -> list[str]:
-    """For each token `M` (text of the article), `O` (other text) or its signature.
+def page_lines(page: str) -> list[tuple[int, str, bool]]:
+    """`key, text, inside` of each block of text outside elements with another purpose.
 
-    The article is what lies in an article or main element, or else all of the
-    page, without elements that serve another purpose.
+    References are decoded and white space is joined. `key` stands for the path
+    (upper half) and the text (lower half); `inside` tells that the block lies in
+    an article or main element.
     """
-    whole = not any(_kind(s)[3] and not _kind(s)[0] and not _kind(s)[2] for s, _ in stream if s)
-    stack, out = [], []
-    for signature, _ in stream:
+    stack, names = [("", 0, False, False)], Counter()
+    lines, line = [], []
+
+    def end_line() -> None:
+        text = " ".join(html.unescape("".join(line)).split())
+        if text:
+            _, path, inside, _ = stack[-1]
+            lines.append((path << 32 | (crc32(text.encode()) or 1), text, inside))
+        line.clear()
+
+    for signature, text in tokens(page):
         if not signature:
-            state = stack[-1][1:] if stack else (whole, False)
-            out.append(MAIN if state[0] and not state[1] else OTHER)
+            if not stack[-1][3]:
+                line.append(text)
             continue
         closes, name, other, main = _kind(signature)
-        out.append(signature)
+        if name not in INLINE_TAGS:
+            end_line()
+        elif name == "br":
+            line.append(" ")
         if closes:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
+            while names[name]:
+                last = stack.pop()[0]
+                names[last] -= 1
+                if last == name:
                     break
         elif name not in VOID_TAGS:
-            inside, left_out = stack[-1][1:] if stack else (whole, False)
-            if other or main or name not in ("p", "li", "b", "i", "td", "tr", "a", "span"):
-                stack.append((name, inside or main, left_out or other))
-    return out
-
-
-def blocks(stream: list[tuple[str, str]], use: list[bool]) -> str:
-    """The chosen texts: references decoded, white space joined, one line per block."""
-    lines, line = [], []
-    for (signature, text), chosen in zip(stream, use):
-        if chosen:
-            line.append(text)
-        elif signature and signature.partition(" ")[0].lstrip("/") not in INLINE_TAGS:
-            lines.append("".join(line))
-            line = []
-        elif signature.startswith("br"):
-            line.append(" ")
-    lines.append("".join(line))
-    return "\n".join(x for x in (" ".join(html.unescape(line).split()) for line in lines) if x)
-
-
-# A wrapper under construction is a list of parts: a token, ("+", parts) or ("?", parts).
-
-def _fold(parts: list) -> list:
-    """Repeated stretches become repeated groups, the shortest and innermost first."""
-    parts = list(parts)
-    width = 1
-    while width <= min(12, len(parts) // 2):
-        i = 0
-        while i + 2 * width <= len(parts):
-            group = parts[i:i + width]
-            n = 1
-            while parts[i + n * width:i + (n + 1) * width] == group:
-                n += 1
-            if n > 1:
-                parts[i:i + n * width] = group if width == 1 and isinstance(group[0], tuple) else [("+", tuple(group))]
-            i += 1
-        width += 1
-    return parts
-
-
-def _unroll(parts: list, repeated: set) -> list:
-    """Stretches that are a repeated group elsewhere become that group here too."""
-    for group in sorted(repeated, key=len):
-        i = 0
-        while i + len(group) <= len(parts):
-            if tuple(parts[i:i + len(group)]) == group:
-                parts[i:i + len(group)] = [("+", group)]
-            i += 1
-    return _fold(parts)
-
-
-def align(pages: list[list[str]]) -> list:
-    """One wrapper for the marked token streams of several pages."""
-    folded = [_fold(p) for p in pages]
-    repeated = {part[1] for p in folded for part in p if isinstance(part, tuple)}
-    folded = [_unroll(p, repeated) for p in folded]
-    wrapper = folded[0]
-    for page in folded[1:]:
-        bare = [part[1][0] if isinstance(part, tuple) and part[0] == "?" and len(part[1]) == 1 else part for part in wrapper]
-        merged = []
-        for op, a, b, c, d in SequenceMatcher(None, bare, page, autojunk=False).get_opcodes():
-            if op == "equal":
-                merged += wrapper[a:b]
-            else:
-                merged += [part if isinstance(part, tuple) and part[0] == "?" else ("?", (part,)) for part in wrapper[a:b]]
-                merged += [("?", (part,)) for part in page[c:d]]
-        wrapper = merged
-    return wrapper
-
-
-def _roles(part) -> set:
-    return {part} & {MAIN, OTHER} if isinstance(part, str) else set().union(*map(_roles, part[1]))
-
-
-def wrapper_pattern(wrapper: list) -> tuple[str, dict[str, str]] | None:
-    """The wrapper as a regular expression over one character per token, with the article in its groups.
-
-    None when a repeated group mixes article and other text.
-    """
-    symbols: dict[str, str] = {"": ""}
-
-    def write(part) -> str:
-        if isinstance(part, str):
-            part = "" if part in (MAIN, OTHER) else part
-            return symbols.setdefault(part, chr(0xE000 + len(symbols)))
-        return f"(?:{''.join(map(write, part[1]))}){part[0]}+"
-
-    out, is_open = [], False
-    for part in wrapper:
-        roles = _roles(part)
-        if len(roles) > 1:
-            return None
-        if MAIN in roles and not is_open:
-            out.append("(")
-            is_open = True
-        elif OTHER in roles and is_open:
-            out.append(")")
-            is_open = False
-        out.append(write(part))
-    return "".join(out) + ")" * is_open, symbols
-
-
-@lru_cache(256)
-def _compiled(wrapper: str):
-    pattern, symbols = json.loads(wrapper)
-    return re.compile(pattern), symbols
-
-
-def main_text(page: str | None, wrapper: str | None) -> str:
-    """The article's text of one page, through its host's wrapper when that matches."""
-    stream = tokens(page or "")
-    if wrapper:
-        pattern, symbols = _compiled(wrapper)
-        found = pattern.fullmatch("".join(symbols.get(s, "") for s, _ in stream))
-        if found:
-            use = [False] * len(stream)
-            for group in range(1, pattern.groups + 1):
-                for i in range(*found.span(group)):
-                    use[i] = i >= 0 and not stream[i][0]
-            return blocks(stream, use)
-    return blocks(stream, [m == MAIN and not s for m, (s, _) in zip(mark(stream), stream)])
+            _, path, inside, left_out = stack[-1]
+            if other or main or name not in LIGHT_TAGS:
+                stack.append((name, path if name in LIGHT_TAGS else crc32(name.encode(), path) >> 1, inside or main, left_out or other))
+                names[name] += 1
+    end_line()
+    return lines
+
+
+def main_text(page: str | None, template: list[int] | None) -> str:
+    """The article's text of one page, one line per block, given the keys of its host's template texts."""
+    lines = page_lines(page or "")
+    known = set(template or ())
+    slots = [x for x in lines if x[0] not in known]
+    chosen = [text for _, text, inside in slots if inside]
+    if not chosen:
+        # Either the article is elsewhere, or this one was saved so often that it looks like template.
+        chosen = max([text for _, text, _ in slots], [text for _, text, inside in lines if inside], key=lambda x: sum(map(len, x)))
+    return "\n".join(chosen or [text for _, text, _ in lines])
 
 
 def page_host(url: str = "url") -> Column:
@@ -223,37 +130,48 @@ def page_host(url: str = "url") -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#:]*)", 1))
 
 
-def learn_wrappers(pages: DataFrame, samples: int = 12) -> DataFrame:
-    """`host, wrapper` from at most `samples` pages of each host (`page_id, url, html`).
+@F.arrow_udf(ArrayType(LongType()))
+def text_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The distinct keys of each page's texts, and for each path its key without a text."""
+    for pages in batches:
+        found = ({key for key, _, _ in page_lines(page.as_py() or "")} for page in pages)
+        yield pa.array([sorted(keys | {key >> 32 << 32 for key in keys}) for keys in found], pa.list_(pa.int64()))
 
-    Only learning is bounded. The pages are spread over the host's ids by hash,
-    and picked before their html is read.
-    """
-    slot = F.pmod(F.xxhash64("page_id"), F.lit(samples))
-    picked = (pages.where("page_id is not null").groupBy(page_host().alias("host"), slot.alias("slot"))
-              .agg(F.min("page_id").alias("page_id")).select("page_id"))
-    rows = pages.join(written(picked, "wrapper-samples"), "page_id", "left_semi").select(page_host().alias("host"), "html")
 
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        streams = [mark(tokens(page)) for page in sorted(group.html.dropna())]
-        made = wrapper_pattern(align([s for s in streams if s])) if any(streams) else None
-        return pd.DataFrame({"host": [group.host.iloc[0]], "wrapper": [json.dumps(made) if made else None]})
-    return rows.groupBy("host").applyInPandas(learn, "host string, wrapper string")
+def learn_templates(pages: DataFrame, least: int = 3, share: float = 0.25) -> DataFrame:
+    """`host, template`: keys of the texts that belong to each host's template, from all its pages (`url, html`).
+
+    Such a text is on `least` pages or more, and on at least `share` of those with
+    texts at its path. Pages with the same texts count once. The share also bounds
+    the template: it has at most 1 / `share` times the texts of a mean page.
+    """
+    texts = pages.select(page_host().alias("host"), text_keys("html").alias("keys")).distinct()
+    counts = texts.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    counts = written(counts.withColumn("path", F.shiftright("key", 32)), "text-counts")
+    is_path = F.col("key") == F.shiftleft("path", 32)
+    paths = counts.where(is_path).select("host", "path", F.col("n").alias("pages"))
+    return (counts.where(~is_path).join(paths, ["host", "path"]).where(F.col("n") >= F.col("pages") * share)
+            .groupBy("host").agg(F.collect_list("key").alias("template")))
 
 
 @F.arrow_udf(StringType())
 def extract_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """`main_text` of whole pages, given their html and their host's wrapper."""
-    for pages, wrappers in batches:
-        yield pa.array([main_text(page.as_py(), w.as_py()) for page, w in zip(pages, wrappers)], pa.string())
+    """`main_text` of whole pages, given their html and their host's template."""
+    for pages, templates in batches:
+        yield pa.array([main_text(page.as_py(), t.as_py()) for page, t in zip(pages, templates)], pa.string())
 
 
 def page_texts(spark, root: str) -> DataFrame:
     """The article of every page: `page_id, url, text, n_chars`. Null html gives an empty text."""
-    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
-    # Read back from files, the wrappers have a known size: Spark broadcasts them while they
+    return extract_pages(read_table(spark, root, "pages"))
+
+
+def extract_pages(pages: DataFrame) -> DataFrame:
+    """`page_id, url, text, n_chars` of each row of `page_id, url, html`."""
+    pages = pages.select("page_id", "url", "html")
+    # Read back from files, the templates have a known size: Spark broadcasts them while they
     # are small, which spares the pages a shuffle, and joins by shuffle beyond that.
-    wrappers = written(learn_wrappers(pages), "wrappers")
-    joined = pages.withColumn("host", page_host()).join(wrappers, "host", "left")
-    return (joined.select("page_id", "url", extract_text("html", "wrapper").alias("text"))
+    templates = written(learn_templates(pages), "templates")
+    joined = pages.withColumn("host", page_host()).join(templates, "host", "left")
+    return (joined.select("page_id", "url", extract_text("html", "template").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))

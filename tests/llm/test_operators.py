@@ -152,3 +152,14 @@ def test_page_text(spark, small):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{small}/pages.parquet").collect()}
     assert all(r.text == extraction.main_text(html[r.page_id], None) for r in rows) and len(rows) == len(html)
     assert extraction.main_text(None, None) == ""
+
+
+def test_texts_on_all_pages_of_a_host_are_template(spark):
+    """Made-up pages whose menu and notice have no telling tag or class, in two layouts."""
+    menu, notice = "<div class='c7'><a>Home</a> <a>Shop</a></div>", "<div class='c9'>We moved to a new address.</div>"
+    layouts = [menu + "<div><h1>Title {0}</h1>Story {0}</div>" + notice, "<section>" + notice + "<div>Item {0}<p>costs {0}</div></section>"]
+    rows = [(i, "http://a.example/", layouts[i % 5 == 0].format(i)) for i in range(40)] + [(50, "http://b.example/", menu), (51, None, None)]
+    rows += [(i, "http://c.example/", menu + "<div>The same page, saved again</div>") for i in range(60, 70)]
+    found = {r.page_id: r.text for r in extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == (f"Item {i}\ncosts {i}" if i % 5 == 0 else f"Title {i}\nStory {i}") for i in range(40))
+    assert (found[50], found[51], found[60]) == ("Home Shop", "", "Home Shop\nThe same page, saved again")
