@@ -31,12 +31,16 @@ _TOKEN = re.compile(
     re.S | re.I)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
-#: Elements that never hold the article, and words in class, id or role that say the same.
-OTHER_TAGS = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "object"}
-OTHER_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "banner", "breadcrumb", "breadcrumbs",
-               "comment", "comments", "consent", "cookie", "cookies", "disclaimer", "discussion", "footer", "header", "login",
-               "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related",
-               "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+#: Elements that never hold the article, and class names, ids and roles that mostly say the same.
+OTHER_TAGS = {"nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "head", "object"}
+OTHER_NAMES = set("""
+    ad ads advert advertisement advertising adverts ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle banner
+    breadcrumb breadcrumbs comment comments comment-body comment-form comment-list comment-respond comments-area commentlist
+    consent cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice disclaimer discussion footer site-footer
+    page-footer header site-header login login-form menu main-menu nav-menu nav navbar nav-links navigation main-nav
+    main-navigation site-navigation post-navigation newsletter newsletter-signup notice notices pagination popup promo related
+    related-articles related-posts replies share share-buttons sharing social-share sidebar side-bar widget-area signup social
+    social-links sponsor sponsored subscribe toolbar""".split())
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
                "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -63,12 +67,50 @@ def tokens(page: str) -> list[tuple[str, str]]:
 
 
 @lru_cache(4096)
-def _kind(signature: str) -> tuple[bool, str, bool, bool]:
-    """Whether a tag closes, its name, whether it starts something other than the article, and whether it starts the article."""
+def _kind(signature: str) -> tuple[bool, str, int, bool]:
+    """Whether a tag closes, its name, how surely it starts something other than the article (0 to 2), and whether it starts the article."""
     name, _, words = signature.partition(" ")
-    found = set(re.split(r"[^a-z]+", words.lower()))
-    main = name in ("article", "main") or "main" in words.lower().split()
-    return name.startswith("/"), name.lstrip("/"), name in OTHER_TAGS or bool(found & OTHER_WORDS), main
+    names = set(words.lower().split())
+    other = 2 if name in OTHER_TAGS else int(name == "form" or name not in ("html", "body") and bool(names & OTHER_NAMES))
+    return name.startswith("/"), name.lstrip("/"), other, name in ("article", "main") or "main" in names
+
+
+class _Element:
+    __slots__ = ("above", "name", "path", "other", "main", "titled", "size", "inside", "left_out")
+
+    def __init__(self, above: _Element | None, name: str, path: int, other: int, main: bool):
+        self.above, self.name, self.path, self.other, self.main = above, name, path, other, main
+        self.titled, self.size = False, 0
+
+
+def _settle(elements: list[_Element]) -> None:
+    """Whether texts of each element are in an article or main element, and whether they are left out."""
+    for x in elements:
+        x.inside = x.main or x.above is not None and x.above.inside
+        x.left_out = x.other > 0 or x.above is not None and x.above.left_out
+
+
+def _spare_article(elements: list[_Element]) -> None:
+    """A class name does not rule out an element that holds the article.
+
+    Elements with more than half of the page's text are spared from the outermost
+    on, until an article is free: a main element with that much text or, without
+    one, any title or main element.
+    """
+    for x in reversed(elements):
+        if x.above:
+            x.above.size += x.size
+    large = {x for x in elements if 2 * x.size > elements[0].size}
+    # How many large elements must be spared to free each element; None if that does not free it.
+    needed: dict[_Element | None, int | None] = {None: 0}
+    for x in elements:
+        n = needed[x.above]
+        needed[x] = n if n is None or not x.other else n + 1 if x.other == 1 and x in large else None
+    articles = [x for x in large if x.main and needed[x] is not None] or [x for x in elements if x.titled or x.main and x.size]
+    enough = min((needed[x] for x in articles if needed[x] is not None), default=len(elements))
+    for x in large:
+        if x.other == 1 and needed[x] is not None and needed[x] <= enough:
+            x.other = 0
 
 
 def page_lines(page: str) -> list[tuple[int, str, bool]]:
@@ -78,38 +120,43 @@ def page_lines(page: str) -> list[tuple[int, str, bool]]:
     (upper half) and the text (lower half); `inside` tells that the block lies in
     an article or main element.
     """
-    stack, names = [("", 0, False, False)], Counter()
-    lines, line = [], []
-
-    def end_line() -> None:
-        text = " ".join(html.unescape("".join(line)).split())
-        if text:
-            _, path, inside, _ = stack[-1]
-            lines.append((path << 32 | (crc32(text.encode()) or 1), text, inside))
-        line.clear()
-
+    here = _Element(None, "", 0, 0, False)
+    elements, names, parts = [here], Counter(), []
     for signature, text in tokens(page):
         if not signature:
-            if not stack[-1][3]:
-                line.append(text)
+            here.size += len(text.strip())
+            parts.append((here, text))
             continue
         closes, name, other, main = _kind(signature)
         if name not in INLINE_TAGS:
-            end_line()
+            parts.append((here, None))
         elif name == "br":
-            line.append(" ")
+            parts.append((here, " "))
+        if name == "h1":
+            here.titled = True
         if closes:
             while names[name]:
-                last = stack.pop()[0]
+                last, here = here.name, here.above
                 names[last] -= 1
                 if last == name:
                     break
-        elif name not in VOID_TAGS:
-            _, path, inside, left_out = stack[-1]
-            if other or main or name not in LIGHT_TAGS:
-                stack.append((name, path if name in LIGHT_TAGS else crc32(name.encode(), path) >> 1, inside or main, left_out or other))
-                names[name] += 1
-    end_line()
+        elif name not in VOID_TAGS and (other or main or name not in LIGHT_TAGS):
+            here = _Element(here, name, here.path if name in LIGHT_TAGS else crc32(name.encode(), here.path) >> 1, other, main)
+            elements.append(here)
+            names[name] += 1
+    if any(x.other == 1 for x in elements):
+        _spare_article(elements)
+    _settle(elements)
+    lines, line = [], []
+    for at, text in [*parts, (here, None)]:
+        if text is not None:
+            if not at.left_out:
+                line.append(text)
+        elif line:
+            joined = " ".join(html.unescape("".join(line)).split())
+            if joined:
+                lines.append((at.path << 32 | (crc32(joined.encode()) or 1), joined, at.inside))
+            line = []
     return lines
 
 

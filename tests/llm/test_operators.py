@@ -163,3 +163,12 @@ def test_texts_on_all_pages_of_a_host_are_template(spark):
     found = {r.page_id: r.text for r in extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i] == (f"Item {i}\ncosts {i}" if i % 5 == 0 else f"Title {i}\nStory {i}") for i in range(40))
     assert (found[50], found[51], found[60]) == ("Home Shop", "", "Home Shop\nThe same page, saved again")
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'>{}</body>", "<body class='home sidebar'>{}</body>", "<div id='content' class='no-comments'>{}</div>",
+    "<div class='sidebar'>{}</div>", "<form>{}</form>"])
+@pytest.mark.parametrize("article", ["<article><h1>A</h1><p>The text</p></article>", "<div><h1>A</h1><p>The text</p></div>"])
+def test_class_names_do_not_rule_out_the_article(page, article):
+    rest = "<div class='comments'><article>one</article></div>"
+    assert extraction.main_text(page.format(article + rest), None) == "A\nThe text"
