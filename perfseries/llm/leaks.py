@@ -19,15 +19,28 @@ from perfseries.sources.tables import read_table
 UNITS = ["mm", "cm", "m", "km", "in", "ft", "mi", "mg", "g", "kg", "t", "oz", "lb", "ml", "cl", "l", "s", "sec", "min", "h", "hr",
          "day", "days", "hour", "hours", "minute", "minutes", "second", "seconds", "week", "weeks", "year", "years", "meter", "meters",
          "metre", "metres", "mile", "miles", "dollar", "dollars", "euro", "euros", "cent", "cents", "percent", "degrees"]
+#: Words that are no names, though a sentence may start with them.
+COMMON = """A About After All Also And Another Any Are As At Because Before Both But By Calculate Can Compute Did Do Does During Each
+    Every Explain Find First For From Give Given Had Has Have He Her Here His How However If In Into Is It Its Last Let Many More Most
+    My Next No Not Now Of On Once One Only Or Other Our Out Over She Since So Some Such Suppose That The Their Then There These They This
+    Those Three To Two Under Until Was We Well Were What When Where Which While Who Why With Without You Your
+    Aber Alle Als Am Auch Auf Aus Bei Berechne Da Dann Das Dem Den Der Die Diese Dieser Doch Du Durch Ein Eine Einem Einen Einer Er
+    Es Für Hat Ich Ihr Im Ist Jede Jeder Mit Nach Nun Nur Ob Sie Sind Um Und Unter Von Vor Wann Warum Was Welche Wenn Wer Wie Wieviel
+    Wir Wo Zu Zum Zur Zwei
+    Alors Après Au Aux Avec Avant Ce Ces Cette Chaque Combien Comme Comment Dans De Deux Donc Du Elle Elles En Est Et Il Ils Je La Le
+    Les Leur Lorsque Mais Nous On Ou Où Par Pour Pourquoi Quand Que Quel Quelle Qui Sa Sans Si Sur Tous Un Une Vous
+    Antes Cada Como Cómo Con Cuando Cuántas Cuántos Cuánto Cuál Del Después Dos El Ella Ellos Entonces Entre Es Esta Este Hay Las
+    Los Mientras No Para Pero Por Porque Qué Quién Se Según Sin Sobre Sus También Todos Una Unos Y""".split()
+_NAME = rf"(?<![\p{{L}}#])(?!(?:{'|'.join(sorted(set(COMMON)))})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}\p{{L}}*"
 _SPACE = r"[ \t\n\x0B\f\r]+"
 
 
 def template(text: Column) -> Column:
     """A text with names, numbers and units as `#name`, `#number` and `#unit`, in lower case; words keep their places.
 
-    A name is a capitalised word within a sentence; a number is a word from its first digit on.
+    A name is a capitalised word, also at the start of a sentence, that is not a common one; a number is a word from its first digit on.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", "#name")
+    named = F.regexp_replace(text, _NAME, "#name")
     numbered = F.regexp_replace(named, r"[0-9]\S*", "#number")
     return F.lower(F.regexp_replace(numbered, rf"#number (?:{'|'.join(UNITS)})\b", "#number #unit"))
 

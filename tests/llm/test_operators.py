@@ -91,6 +91,14 @@ def test_leaks_with_other_parameters(spark, odd_docs):
     assert leaks.benchmark_leaks(odd_docs, items).count() == 0
 
 
+def test_leaks_of_questions_that_begin_with_a_name(spark):
+    text = "{0} has 5 apples. {0} gives Anna 3 apples. How many apples does {0} have left?"  # made-up question
+    docs = spark.createDataFrame([(1, text.format("Sam")), (2, "Look: " + text.format("Tom")), (3, text.format("Sam").replace("Sam have", "Eva have"))],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(9, text.format("Tom"))], "item_id long, text string")
+    assert {(r.doc_id, r.changed) for r in leaks.benchmark_leaks(docs, items).collect()} == {(1, True), (2, False)}
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame([  # made-up calls, one circle among them
         (1, "a", 1, "add", '{"y": 2, "x": 1}', None), (1, "b", 1, "add", '{"x": "1", "z": 0}', "a"), (1, "c", 0, "add", "no json", "b"),
