@@ -62,44 +62,66 @@ def windows(texts: DataFrame, key: str, at: str, size: int) -> DataFrame:
 
 
 def _slots(row: Column, size: int) -> Column:
-    """Offset, old value and new value of each placeholder in a matched window."""
+    """Old and new value of each placeholder in a matched window, in lower case."""
     def pair(k: Column) -> Column:
         old, new = row["item_at"] + k, row["at"] + k
-        return F.struct((row["at"] - row["item_at"]).alias("offset"), F.get(F.col("item_words"), old).alias("old"),
-                        F.get(F.col("doc_words"), new).alias("new"), F.get(F.col("item_template"), old).alias("kind"))
+        return F.struct(F.lower(F.get(F.col("item_words"), old)).alias("old"), F.lower(F.get(F.col("doc_words"), new)).alias("new"),
+                        F.get(F.col("item_template"), old).alias("kind"))
     return F.filter(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), pair), lambda s: s["kind"].contains("#"))
 
 
+def _found(places: Column) -> Column:
+    """How many different windows of the item are among the places."""
+    return F.size(F.array_distinct(F.transform(places, lambda p: p["item_at"])))
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, share: float = 0.8) -> DataFrame:
     """`doc_id, item_id, found, changed`: which documents (`doc_id, text`) hold which items (`item_id, text`).
 
-    An item is held when at least `share` of its distinct windows of `size` words
-    are in the document and every placeholder value stands for one value
-    throughout. `changed` tells that some values differ. Items and documents with
-    fewer than `size` words, null texts and null ids give no rows.
+    An item is held when one passage has at least `share` of its distinct windows
+    of `size` words, and every placeholder value stands for one value throughout.
+    Each passage counts by itself; words put in or left out, up to half the item's
+    length, do not end it. `changed` tells that some windows are only found with
+    other values; of several passages, the fullest counts, and a verbatim one
+    before a changed one. Items and documents with fewer than `size` words, null
+    texts and null ids give no rows.
     """
     questions = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     items = written(windows(questions, "item_id", "item_at", size).groupBy("item_id", "hash").agg(F.min("item_at").alias("item_at")), "benchmark-windows")
-    totals = items.groupBy("item_id").agg(F.count("*").alias("total"))
+    totals = items.groupBy("item_id").agg(F.count("*").alias("total"), (F.max("item_at") + size).alias("length"))
     docs = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     hits = windows(docs, "doc_id", "at", size).join(small_side(items), "hash")
-    # A document that repeats a passage gives one row per window of the item.
-    first = hits.groupBy("doc_id", "item_id", "item_at").agg(F.min("at").alias("at"))
-    held = (first.groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.collect_list(F.struct("at", "item_at")).alias("places"))
-            .join(F.broadcast(totals) if items.count() < 2_000_000 else totals, "item_id")
-            .where(F.col("n") >= F.col("total") * share)
-            .select("doc_id", "item_id", (F.col("n") / F.col("total")).alias("found"), "places"))
+    enough = _found(F.col("places")) >= F.col("total") * share
+    near = (hits.groupBy("doc_id", "item_id").agg(F.collect_list(F.struct("at", "item_at")).alias("places"))
+            .join(F.broadcast(totals) if items.count() < 2_000_000 else totals, "item_id").where(enough))
+    # Stretches as long as the item, each overlapping the next by half, so that one of them holds all starts of a passage.
+    start, length = F.col("place.at") - F.col("place.item_at"), F.col("length")
+    stretches = F.array(F.floor(start / length) * 2, F.floor(start / length + 0.5) * 2 + 1)
+    held = (near.select("doc_id", "item_id", "total", "length", F.explode("places").alias("place"))
+            .select("doc_id", "item_id", "total", "place", F.explode(stretches).alias("stretch"))
+            .groupBy("doc_id", "item_id", "total", "stretch").agg(F.array_sort(F.collect_list("place")).alias("places")).where(enough)
+            .groupBy("doc_id", "item_id", "total").agg(F.collect_set("places").alias("passages")))
     held = written(held, "held-items")
     ids = written(held.select("doc_id").distinct(), "leaky-documents")
     texts = docs.join(small_side(ids), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("doc_words"))
     questions = questions.select("item_id", words(F.col("text")).alias("item_words"), words(template(F.col("text"))).alias("item_template"))
-    slots = (held.join(texts, "doc_id").join(questions, "item_id")
-             .withColumn("slots", F.array_distinct(F.flatten(F.transform("places", lambda row: _slots(row, size))))))
-    old = F.array_distinct(F.transform("slots", lambda s: F.struct(s["offset"], F.lower(s["old"]))))
-    both = F.array_distinct(F.transform("slots", lambda s: F.struct(s["offset"], F.lower(s["old"]), F.lower(s["new"]))))
-    return (slots.where(F.size(old) == F.size(both))
-            .select("doc_id", "item_id", "found", F.exists("slots", lambda s: F.lower(s["old"]) != F.lower(s["new"])).alias("changed"))
-            .distinct())
+
+    def place(p: Column) -> Column:
+        return F.struct((p["at"] - p["item_at"]).alias("start"), p["item_at"].alias("item_at"), _slots(p, size).alias("slots"))
+
+    passages = (held.join(texts, "doc_id").join(questions, "item_id")
+                .select("doc_id", "item_id", "total", F.explode(F.transform("passages", lambda places: F.transform(places, place))).alias("places")))
+    # Where one old value has two new ones, the windows with that start are another question.
+    values = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(
+        p["slots"], lambda s: F.struct(p["start"].alias("start"), s["old"].alias("old"), s["new"].alias("new"))))))
+    clashes = F.filter("values", lambda a: F.exists(
+        "values", lambda b: (a["start"] == b["start"]) & (a["old"] == b["old"]) & (a["new"] != b["new"])))
+    kept = F.filter("places", lambda p: ~F.array_contains(F.transform("clashes", lambda c: c["start"]), p["start"]))
+    same = F.filter("places", lambda p: ~F.exists(p["slots"], lambda s: s["old"] != s["new"]))
+    return (passages.withColumn("values", values).withColumn("clashes", clashes).withColumn("places", kept).where(enough)
+            .select("doc_id", "item_id", (_found(F.col("places")) / F.col("total")).alias("found"), (_found(same) == _found(F.col("places"))).alias("same"))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("found", "same")).alias("best"))
+            .select("doc_id", "item_id", "best.found", (~F.col("best.same")).alias("changed")))
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

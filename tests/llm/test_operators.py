@@ -99,6 +99,16 @@ def test_leaks_of_questions_that_begin_with_a_name(spark):
     assert {(r.doc_id, r.changed) for r in leaks.benchmark_leaks(docs, items).collect()} == {(1, True), (2, False)}
 
 
+def test_leaks_after_similar_passages(spark):
+    text = "Then {} had {} apples and gave {} kg of them to the old man, and {} more."  # made-up question
+    item, other = text.format("Anna", 7, 3, 7), text.format("Maria", 12, 5, 13)
+    docs = spark.createDataFrame([(1, f"{other} {item}"), (2, f"{other} {other}"), (3, f"{other} {text.format('Eva', 2, 1, 2)}"),
+                                  (4, other + " " + item.replace("old man", "very old man"))], "doc_id long, text string")
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    held = {r.doc_id: r.changed for r in leaks.benchmark_leaks(docs, items, share=0.6).collect()}
+    assert held == {1: False, 3: True, 4: False}
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame([  # made-up calls, one circle among them
         (1, "a", 1, "add", '{"y": 2, "x": 1}', None), (1, "b", 1, "add", '{"x": "1", "z": 0}', "a"), (1, "c", 0, "add", "no json", "b"),
