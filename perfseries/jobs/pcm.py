@@ -11,7 +11,7 @@ from perfseries.model import POINT_COLUMNS
 from perfseries.operators import pcm as P
 from perfseries.operators.store import read_points, write_points
 from perfseries.plans.pcm import document_systems, import_pcm as run_import, pcm_samples
-from perfseries.session import new_work_dir
+from perfseries.session import new_work_dir, spread
 from perfseries.sources import feeds as feed_source
 from perfseries.sources.pcm import scan_pcm as scan
 from perfseries.sources.tables import read_table
@@ -75,8 +75,15 @@ def parse_pcm_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_or_zero(spark: SparkSession, root: str) -> DataFrame:
-    """Every metric of every sample: its array's first element, or 0.0."""
-    samples = pcm_samples(_docs(spark, root), _feeds(spark, root))
+    """Every metric of every sample: its array's first element, or 0.0.
+
+    What a document holds tells whether it has system metrics, partition metrics or both; feeds need not link to it.
+    """
+    body = F.col("body")
+    kinds = F.array_compact(F.array(F.when(body.rlike(r'"(serverUtil|viosUtil)"\s*:'), P.SYSTEM_KIND),
+                                    F.when(body.rlike(r'"lparsUtil"\s*:'), P.PARTITION_KIND)))
+    samples = (scan(spread(_docs(spark, root).select("doc_id", "body", kinds.alias("kinds"))), keep=["kinds"])
+               .withColumn("kind", F.explode("kinds")).withColumn("system", F.lit(None).cast("string")))
     rows = P.entry_rows(P.sample_entries(samples, P.PCM_SPECS, keep_optional=True), ["doc_id", "sample_no"])
     return rows.select("doc_id", "sample_no", "metric", "value")
 

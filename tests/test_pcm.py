@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from perfseries.jobs import pcm as jobs
 from perfseries.operators.pcm import (
     PCM_SPECS, attach_system, flatten_samples, latest_samples, one_per_identity, rejected_pcm_samples,
     valid_pcm_samples,
@@ -117,3 +118,9 @@ def test_kept_optional_metrics_read_zero_with_their_path(spark):
     # Exactly one row per element is marked first, carrying that element's tags.
     firsts = rows.filter("first and measurement = 'SystemFiberChannelAdapters'").collect()
     assert len(firsts) == 1 and firsts[0]["tags"]["device"] == "fcs0"
+
+
+def test_first_values_of_documents_without_feeds(spark, tmp_path):
+    docs(spark).write.parquet(str(tmp_path / "pcm_documents.parquet"))
+    rows = jobs.first_or_zero(spark, str(tmp_path)).collect()
+    assert {r.metric.split("[")[0].split(".")[0] for r in rows} == {"serverUtil", "viosUtil", "lparsUtil"}
