@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,14 +57,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A folder of its own, under the checkpoint root, for one run's outputs."""
+    """The path of a new folder under the checkpoint root, for one run's outputs.
+
+    Whoever writes there first creates it.
+    """
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    _made.add(path)
     return path
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder named by `new_work_dir` in this process, once nothing reads it any more."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this process")
+    _made.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def spread(df, spark: SparkSession | None = None):
     """Spread a narrow input over every core before CPU-heavy parsing.
 
