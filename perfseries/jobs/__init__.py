@@ -14,7 +14,7 @@ from perfseries.operators import capture as C
 from perfseries.operators.store import latest_points
 from perfseries.operators.tags import TagRule, rules_from_table
 from perfseries.plans.captures import CaptureFrames, CaptureOptions, capture_frames
-from perfseries.sources.tables import read_table
+from perfseries.sources.tables import read_table, written
 
 TZ = DEFAULT_TZ
 
@@ -25,7 +25,10 @@ def capture_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return C.parse_lines(capture_lines(spark, root))
+    """The lines split into fields. The delimiters are one small written table,
+    so the lines stay where they were read."""
+    lines = capture_lines(spark, root)
+    return C.parse_lines(lines, written(C.detect_delimiter(lines), "delimiters"))
 
 
 def frames(spark: SparkSession, root: str, options: CaptureOptions = CaptureOptions()) -> CaptureFrames:

@@ -17,16 +17,16 @@ from perfseries.sources.tables import read_table
 
 # Reference SQL (DuckDB dialect): the delimiter of each capture file.
 DETECT_DELIMITER_SQL = r"""
-SELECT file, CASE WHEN regexp_extract(first_line, '^\w+(.)', 1) = '' THEN ','
-                  ELSE regexp_extract(first_line, '^\w+(.)', 1) END AS delimiter
+SELECT file, CASE WHEN regexp_extract(first_line, '^\w+(\W)', 1) = '' THEN ','
+                  ELSE regexp_extract(first_line, '^\w+(\W)', 1) END AS delimiter
 FROM (SELECT file, arg_min(line, line_id) AS first_line FROM capture_lines GROUP BY file)"""
 
 
 # Reference SQL (DuckDB dialect): host, serial and OS of each capture file.
 CAPTURE_METADATA_SQL = r"""
 WITH l AS (SELECT file, line, line_id FROM capture_lines),
-d AS (SELECT file, CASE WHEN regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) = '' THEN ','
-                        ELSE regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) END AS delimiter
+d AS (SELECT file, CASE WHEN regexp_extract(arg_min(line, line_id), '^\w+(\W)', 1) = '' THEN ','
+                        ELSE regexp_extract(arg_min(line, line_id), '^\w+(\W)', 1) END AS delimiter
       FROM l GROUP BY file),
 p AS (SELECT l.file, d.delimiter, l.line, string_split(l.line, d.delimiter) AS f FROM l JOIN d USING (file)),
 k AS (SELECT file, delimiter, line,
@@ -43,14 +43,14 @@ m AS (SELECT file, delimiter,
 SELECT file, delimiter,
        coalesce(lower(regexp_extract(substr(host_line, 10), '^(\S+)', 1)), '') AS host,
        coalesce(lower(regexp_extract(substr(serial_line, 18), '^(\S+)', 1)), '') AS serial,
-       CASE WHEN contains(os_line, 'AIX') THEN 'aix' WHEN contains(os_line, 'Linux') THEN 'linux' ELSE '' END AS os
+       coalesce(lower(regexp_extract(os_line, '^.*(AIX|Linux)', 1)), '') AS os
 FROM m"""
 
 # Reference SQL (DuckDB dialect): the free-text AAA lines as key and value.
 CAPTURE_INFO_SQL = r"""
 WITH l AS (SELECT file, line, line_id FROM capture_lines),
-d AS (SELECT file, CASE WHEN regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) = '' THEN ','
-                        ELSE regexp_extract(arg_min(line, line_id), '^\w+(.)', 1) END AS delimiter
+d AS (SELECT file, CASE WHEN regexp_extract(arg_min(line, line_id), '^\w+(\W)', 1) = '' THEN ','
+                        ELSE regexp_extract(arg_min(line, line_id), '^\w+(\W)', 1) END AS delimiter
       FROM l GROUP BY file),
 p AS (SELECT l.file, l.line, string_split(l.line, d.delimiter) AS f FROM l JOIN d USING (file)),
 k AS (SELECT file, line, f,

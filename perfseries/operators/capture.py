@@ -29,7 +29,7 @@ def detect_delimiter(lines: DataFrame) -> DataFrame:
     inside each task and shuffles one row per file and task, so the lines
     themselves never move.
     """
-    found = F.regexp_extract(F.col("line"), r"^\w+(.)", 1)
+    found = F.regexp_extract(F.col("line"), r"^\w+(\W)", 1)
     narrow = lines.select("file", "line_id", found.alias("found"))
     first = narrow.groupBy("file").agg(F.min_by("found", "line_id").alias("found"))
     return first.select("file", F.when(F.col("found") != "", F.col("found")).otherwise(F.lit(",")).alias("delimiter"))
@@ -41,10 +41,11 @@ PROCESS_TEXT_FIELD = 13
 
 def parse_lines(lines: DataFrame, delimiters: DataFrame | None = None) -> DataFrame:
     """`lines` with ``delimiter``, ``fields`` (split on the literal delimiter,
-    decimal commas normalised) and ``label`` (the snapshot label or null)."""
+    decimal commas normalised) and ``label`` (the snapshot label or null).
+    A carriage return at the end of a line is not part of its last field."""
     if delimiters is None:
         delimiters = detect_delimiter(lines)
-    joined = lines.join(delimiters, "file")
+    joined = lines.withColumn("line", F.rtrim("line", F.lit("\r"))).join(delimiters, "file").select(*lines.columns, "delimiter")
     # Split once; the label is read from the raw fields (a label holds only T
     # and digits, so normalising commas cannot change it) and then decides
     # whether the fields are normalised.
@@ -146,8 +147,7 @@ def metadata_from(dictionary: DataFrame, files: DataFrame) -> DataFrame:
            .groupBy("file").agg(pick("host"), pick("serial"), pick("os")))
     host = F.lower(_first_token(_rest_after(F.col("host_line"), len("AAA,host,"))))
     serial = F.lower(_first_token(_rest_after(F.col("serial_line"), len("AAA,SerialNumber,"))))
-    os_name = (F.when(F.col("os_line").contains("AIX"), "aix")
-               .when(F.col("os_line").contains("Linux"), "linux").otherwise(""))
+    os_name = F.lower(F.regexp_extract("os_line", "^.*(AIX|Linux)", 1))
     return files.select("file", "delimiter").join(agg, "file", "left").select(
         "file", "delimiter", F.coalesce(host, F.lit("")).alias("host"),
         F.coalesce(serial, F.lit("")).alias("serial"), F.coalesce(os_name, F.lit("")).alias("os"))
@@ -174,8 +174,8 @@ def capture_metadata(parsed: DataFrame) -> DataFrame:
     """``file, delimiter, host, serial, os`` for every file.
 
     Host and serial are the AAA values up to the first space; os is 'aix' or
-    'linux' from another AAA line naming AIX or Linux ('aix' when it names
-    both). All lower-cased, '' when missing. Among repeats the line whose text
+    'linux' from another AAA line naming AIX or Linux (the last one that it
+    names). All lower-cased, '' when missing. Among repeats the line whose text
     sorts last wins.
     """
     files = parsed.select("file", "delimiter").distinct()

@@ -20,8 +20,9 @@ from perfseries.model import (
 )
 from perfseries.operators import capture as C
 from perfseries.operators.tags import TagRule, apply_tag_rules
-from perfseries.session import new_work_dir, spread
+from perfseries.session import spread
 from perfseries.sources.captures import keep_capture_files
+from perfseries.sources.tables import written
 
 
 def empty_tags():
@@ -73,13 +74,8 @@ def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
         # their sizes are known, so each join with the lines is a broadcast
         # while it fits and a shuffle join beyond, and the dictionary's three
         # uses below do not each re-read the lines.
-        spark = lines.sparkSession
-        work = new_work_dir(spark, "capture-dictionary")
-        delimiters.write.mode("error").parquet(work + "/delimiters")
-        delimiters = spark.read.parquet(work + "/delimiters")
-        dictionary = C.capture_dictionary(C.parse_lines(lines, delimiters))
-        dictionary.write.mode("error").parquet(work + "/dictionary")
-        dictionary = spark.read.parquet(work + "/dictionary")
+        delimiters = written(delimiters, "delimiters")
+        dictionary = written(C.capture_dictionary(C.parse_lines(lines, delimiters)), "capture-dictionary")
     parsed = C.parse_lines(lines, delimiters)
     metadata = C.metadata_from(dictionary, delimiters)
     headers = C.headers_from(dictionary)

@@ -85,3 +85,53 @@ LINUX_PANELS: tuple[Panel, ...] = (
 CATALOGS = {"aix": AIX_PANELS, "linux": LINUX_PANELS}
 # Per-CPU sections that get a panel each when all CPUs are imported.
 PER_CPU_SECTION = "^CPU[0-9]+$"
+
+# The titles that users know the panels by, in the order of the definitions above.
+AIX_TITLES = (
+    "CPU Total",
+    "Logical Partition",
+    "Run queue",
+    "Asynchronous I/O",
+    "Physical Memory",
+    "Memory Usage",
+    "Disk Adapter throughput KB/s",
+    "Paging",
+    "Fibre Channel Read KB/s",
+    "Fibre Channel Write KB/s",
+    "Fibre Channel Tranfers In/s",
+    "Fibre Channel Tranfers Out/s",
+    "Disk Adapter transfers",
+    "Network I/O",
+    "Network Packets",
+    "Network Errors",
+    "SEA",
+    "SEA Physical Adapter Traffic Stats",
+    "TOP",
+    "Filespace %Used",
+    "Disk Read KB/s",
+    "Disk Read Service Time msec/xfer",
+    "Disk Write KB/s",
+    "Disk Write Service Time msec/xfer",
+    "Transfers from disk (reads) per second",
+    "Disk transfers per second",
+    "Disk IO Reads per second",
+    "Disk IO Writes per second",
+    "Disk %Busy",
+    "Disk Wait Queue Time msec/xfer",
+)
+LINUX_TITLES = (
+    "CPU Total",
+    "SCAN",
+    "STEAL",
+    "COUNTERS",
+    "Memory MB",
+    "Filespace %Used",
+    "sdX Disk Write KB/s",
+    "dm Disk Write KB/s",
+    "sdX Disk Read KB/s",
+    "dm Disk Read KB/s",
+    "Network",
+    "Docker Network",
+    "KVM Network",
+    "TOP",
+)

@@ -14,9 +14,10 @@ from perfseries.operators.pcm import (
     valid_pcm_samples,
 )
 from perfseries.operators.tags import TagRule, apply_tag_rules
-from perfseries.session import new_work_dir, spread
+from perfseries.session import spread
 from perfseries.sources.feeds import scan_managed_systems, scan_pcm_links
 from perfseries.sources.pcm import scan_pcm
+from perfseries.sources.tables import written
 
 
 def document_systems(documents: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -24,9 +25,9 @@ def document_systems(documents: DataFrame, feeds: DataFrame) -> DataFrame:
     return attach_system(documents, scan_managed_systems(feeds), scan_pcm_links(feeds))
 
 
-def pcm_samples(documents: DataFrame, feeds: DataFrame, materialize: bool = True) -> DataFrame:
-    """Decoded samples with their document's ``system`` and ``kind``; documents
-    the feeds do not reach give nothing.
+def pcm_samples(documents: DataFrame, feeds: DataFrame, materialize: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded samples with their document's ``system``, ``kind`` and `keep` columns;
+    documents the feeds do not reach give nothing.
 
     With `materialize` (the default) the document-to-system table (one short
     row per document, small next to the bodies) is written once as a table in
@@ -36,11 +37,8 @@ def pcm_samples(documents: DataFrame, feeds: DataFrame, materialize: bool = True
     """
     systems = document_systems(documents, feeds)
     if materialize:
-        spark = documents.sparkSession
-        path = new_work_dir(spark, "pcm-systems") + "/systems"
-        systems.write.mode("error").parquet(path)
-        systems = spark.read.parquet(path)
-    samples = scan_pcm(spread(documents.select("doc_id", "path", "body")), keep=["path"]).drop("path")
+        systems = written(systems, "pcm-systems")
+    samples = scan_pcm(spread(documents.select("doc_id", "body", *keep)), keep=list(keep))
     return samples.join(systems, "doc_id", "inner")
 
 

@@ -85,12 +85,9 @@ def spread(df, spark: SparkSession | None = None):
     A small table is often one Parquet split, so its parsing would run in one
     task. When the frame has fewer partitions than the default parallelism it
     is repartitioned round-robin (a small shuffle, since such an input is
-    small); wide inputs are returned unchanged.
+    small); wide inputs are returned unchanged. `df` reads files or a table: of
+    a frame that shuffles, counting the partitions would run the shuffle.
     """
     spark = spark or df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    try:
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -62,7 +62,7 @@ def read_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return raw.select(
         F.col("_metadata.file_path").alias("file"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.col("value").alias("line"),
         (F.col("_metadata.file_block_start") * F.lit(1 << 24) + row_in_task).alias("line_id"),
     )
 

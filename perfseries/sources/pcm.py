@@ -114,17 +114,3 @@ def scan_pcm(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
         "doc_id", *keep, "uuid", F.col("sample_no").cast("int").alias("sample_no"),
         parse_pcm_time(F.col("sample.sampleInfo.timeStamp")).alias("ts"),
         F.col("sample.sampleInfo.status").alias("status"), "sample")
-
-
-def read_pcm_documents(spark, paths: list[str] | str) -> DataFrame:
-    """Saved responses on disk, one document per file: ``doc_id, path, fetched_at, body``.
-
-    `path` is the file's path relative to nothing: callers that saved each
-    response under its URL path pass the root to strip with `strip_root`.
-    """
-    raw = spark.read.option("wholetext", "true").text(paths)
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"))

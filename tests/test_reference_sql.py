@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from perfseries.jobs import capture as capture_jobs
+from perfseries.jobs import fleet as fleet_jobs
 from perfseries.jobs import points as point_jobs
 from perfseries.jobs import store as store_jobs
 
@@ -36,6 +37,9 @@ CASES = {
     "file_fingerprints": (store_jobs.file_fingerprints, store_jobs.FILE_FINGERPRINTS_SQL),
     "latest_import_state": (store_jobs.latest_import_state, store_jobs.LATEST_IMPORT_STATE_SQL),
     "changed_files": (store_jobs.changed_files, store_jobs.CHANGED_FILES_SQL),
+    "thin_history": (fleet_jobs.thin_history, fleet_jobs.THIN_HISTORY_SQL),
+    "host_daily_peaks": (fleet_jobs.host_daily_peaks, fleet_jobs.HOST_DAILY_PEAKS_SQL),
+    "filesystem_forecast": (fleet_jobs.filesystem_forecast, fleet_jobs.FILESYSTEM_FORECAST_SQL),
     "apply_retention": (store_jobs.apply_retention, store_jobs.APPLY_RETENTION_SQL),
 }
 ORDERED = {"rank_series_stats", "top_series", "tag_values", "list_measurements"}
