@@ -42,7 +42,7 @@ def stack_series(spark: SparkSession, root: str) -> DataFrame:
 
 def _template(spark, root, template, variables=None, anchors=None):
     return R.template_report(stored_points(spark, root), read_table(spark, root, "report_panels"), template,
-                             variables, anchors, "5 minutes")
+                             variables, anchors, "5 minutes", series=read_table(spark, root, "points"))
 
 
 def dual_vios_report(spark: SparkSession, root: str) -> DataFrame:

@@ -99,11 +99,19 @@ def apply_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_imports(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger rows for an import of every capture file, run now."""
-    points = capture_points_with_file(read_table(spark, root, "capture_lines"), tag_rules(spark, root))
-    batch = K.next_batch_id(read_table(spark, root, "import_ledger"))
-    fps = fingerprints_of(read_table(spark, root, "capture_files"))
-    return K.record_imports(points, fps, datetime.now(timezone.utc), batch)
+    """Import every capture file now and log it; returns the new ledger rows.
+
+    The points are written first, and the rows are built from them and appended
+    to a ledger that starts as a copy of the stored one.
+    """
+    work = new_work_dir(spark, "recorded")
+    ledger = read_table(spark, root, "import_ledger")
+    K.append_ledger(ledger, f"{work}/ledger")
+    batch = K.next_batch_id(ledger)
+    K.write_points(capture_points_with_file(read_table(spark, root, "capture_lines"), tag_rules(spark, root)), f"{work}/points", "capture", batch)
+    rows = K.record_imports(spark.read.parquet(f"{work}/points"), fingerprints_of(read_table(spark, root, "capture_files")), datetime.now(timezone.utc), batch)
+    K.append_ledger(rows, f"{work}/ledger")
+    return spark.read.parquet(f"{work}/ledger").filter(F.col("batch_id") == batch)
 
 
 def incremental_import(spark: SparkSession, root: str) -> DataFrame:

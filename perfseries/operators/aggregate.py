@@ -134,16 +134,17 @@ def series_legend(bucketed: DataFrame, series: list[str] | tuple[str, ...] = ("n
                                          F.max("value").alias("max"), F.count("*").alias("buckets"))
 
 
-def stack_series(rows: DataFrame, only: str | None = None, group: list[str] | tuple[str, ...] = ("panel", "bucket"),
+def stack_series(rows: DataFrame, only: str | Column | None = None, group: list[str] | tuple[str, ...] = ("panel", "bucket"),
                  series: str = "series", negated: Column | None = None) -> DataFrame:
     """Add ``stacked``: the running sum of value over the group's series in
-    label order, counting only series matching `only` (None or '': all).
+    label order, counting only series matching `only` (None or '': all; a
+    condition counts the rows for which it holds).
 
     Negated series (``negated``, by default a negative value) stack apart.
     Series outside `only` get null.
     """
     side = negated if negated is not None else (F.col("value") < 0)
-    member = F.col(series).rlike(only) if only else F.lit(True)
+    member = only if isinstance(only, Column) else F.col(series).rlike(only) if only else F.lit(True)
     marked = rows.withColumn("__side", F.coalesce(side, F.lit(False))).withColumn("__in", member)
     w = (Window.partitionBy(*group, "__side").orderBy(series)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

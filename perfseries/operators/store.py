@@ -21,7 +21,8 @@ from perfseries.model import IDENTITY, LEDGER_SCHEMA, POINT_COLUMNS, STORED_COLU
 
 def latest_points(stored: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per point identity, the newest write winning: highest batch_id,
-    then greater source, then greater value. Exact repeats count once.
+    then the file that sorts last where the table names files, then greater
+    source, then greater value. Exact repeats count once.
 
     Filters on identity columns (measurement, host, name, ts) placed after this
     are pushed below the aggregate and reach the scan; a time range is best
@@ -32,7 +33,7 @@ def latest_points(stored: DataFrame, columns: list[str] | None = None) -> DataFr
     if columns is not None:
         cols = [c for c in cols if c in IDENTITY or c in columns]
     extra = [c for c in cols if c not in IDENTITY]
-    order = F.struct(*[F.col(c) for c in ("batch_id", "source", "value") if c in stored.columns])
+    order = F.struct(*[F.col(c) for c in ("batch_id", "file", "source", "value") if c in stored.columns])
     best = stored.groupBy(*IDENTITY).agg(F.max_by(F.struct(*extra), order).alias("__w"))
     return best.select(*IDENTITY, *[F.col(f"__w.{c}").alias(c) for c in extra]).select(*cols)
 
@@ -43,13 +44,14 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_storage_columns(points: DataFrame, source: str | None = None, batch_id: int | None = None) -> DataFrame:
-    """Add ``date`` (the UTC day of ts) and, when given, ``source`` and ``batch_id``."""
+    """Add ``date`` (the UTC day of ts) and, when given, ``source`` and ``batch_id``.
+    A ``file`` column is kept."""
     out = points.withColumn("date", utc_date(F.col("ts")))
     if source is not None:
         out = out.withColumn("source", F.lit(source))
     if batch_id is not None:
         out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    return out.select(*STORED_COLUMNS)
+    return out.select(*STORED_COLUMNS, *(["file"] if "file" in points.columns else []))
 
 
 def write_points(points: DataFrame, path: str, source: str | None = None, batch_id: int | None = None) -> None:
@@ -61,14 +63,6 @@ def write_points(points: DataFrame, path: str, source: str | None = None, batch_
      .write.mode("append").partitionBy("date").parquet(path))
 
 
-def store_points(points: DataFrame, root: str, batch_id: int | None = None) -> None:
-    """Capture and monitoring points go to separate tables under `root`."""
-    for source in ("capture", "pcm"):
-        write_points(points.filter(F.col("source") == source) if "source" in points.columns
-                     else points, f"{root.rstrip('/')}/{source}", None if "source" in points.columns else source,
-                     batch_id)
-
-
 def _same_location(a: str, b: str) -> bool:
     return os.path.normpath(a.replace("file:", "")) == os.path.normpath(b.replace("file:", ""))
 
@@ -132,6 +126,15 @@ def append_ledger(rows: DataFrame, path: str) -> None:
     rows.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(path)
 
 
+def committed_points(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Stored points of the imports that the ledger logs.
+
+    The ledger is written after the points, so a run that broke off in between
+    leaves a batch that this passes over; the next run imports its files again.
+    """
+    return stored.join(ledger.select("batch_id").distinct(), "batch_id", "left_semi")
+
+
 def next_batch_id(ledger: DataFrame | None, stored: DataFrame | None = None) -> int:
     """A batch id above every earlier one."""
     best = 0

@@ -176,14 +176,24 @@ def _rules_touch_identity(rules: list[TagRule]) -> bool:
 def capture_points_with_file(lines: DataFrame, rules: list[TagRule] | None = None,
                              options: CaptureOptions = CaptureOptions(),
                              resume: DataFrame | None = None) -> DataFrame:
-    """The import's points, one row per identity, each with the ``file`` it came from.
+    """The import's points, one row per identity, each with the ``file`` it came from."""
+    return points_with_file(capture_frames(lines, options, resume), rules)
+
+
+def sample_times(frames: CaptureFrames) -> DataFrame:
+    """``file, ts``: the times at which each file has sample lines, kept or skipped."""
+    labels = C.sample_lines(frames.parsed).select("file", "label").distinct()
+    return C.resolve_timestamps(labels, frames.snapshots).select("file", "ts")
+
+
+def points_with_file(frames: CaptureFrames, rules: list[TagRule] | None = None) -> DataFrame:
+    """The points of parsed captures, one row per identity, each with its ``file``.
 
     Identities are collapsed on plain columns before tag maps are built; tag
     rules are a projection afterwards. Only when a rule overwrites an identity
     tag (host, name or a process tag) is a second, map-keyed collapse needed.
     """
     rules = rules or []
-    frames = capture_frames(lines, options, resume)
     keys = ["measurement", "host", "name", "ts", *PROCESS_TAGS]
     points = _latest_of(sample_points(frames), keys).withColumn("tags", process_tags())
     points = apply_tag_rules(points.select(*POINT_COLUMNS, "file"), rules)

@@ -2,8 +2,8 @@
 
 fingerprint tails -> skip files whose checksum equals the logged one ->
 import the rest from their logged resume time -> write points -> append one
-ledger row per file. The ledger is written last, so a crash only repeats
-work, and repeated points collapse through `latest_points`.
+ledger row per file. The ledger is written last and says which batches count
+(`committed_points`), so a crash only repeats work.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perfseries.model import POINT_COLUMNS
+from perfseries.model import POINT_COLUMNS, STORED_SCHEMA
 from perfseries.operators.store import (
     append_ledger, changed_files, latest_import_state, next_batch_id, record_imports, write_points,
 )
 from perfseries.operators.tags import TagRule
-from perfseries.plans.captures import CaptureOptions, capture_points_with_file
-from perfseries.session import new_work_dir
+from perfseries.plans.captures import CaptureOptions, capture_frames, points_with_file, sample_times
 from perfseries.sources.captures import file_fingerprints
+from perfseries.sources.tables import table_exists, written
 
 
 def incremental_import(lines: DataFrame, files: DataFrame, ledger: DataFrame, table_path: str,
@@ -30,24 +30,18 @@ def incremental_import(lines: DataFrame, files: DataFrame, ledger: DataFrame, ta
     """Run one import; returns the points this run wrote.
 
     `files` holds ``file, tail`` (the last raw bytes of each file); `ledger`
-    is the log so far. New ledger rows are appended to `ledger_path` after the
-    points are appended to `table_path`.
+    is the log so far. The points are appended to `table_path`, with their file;
+    then each file with a timed sample is logged in `ledger_path`, also when
+    none of its samples gave a point.
     """
     now = now or datetime.now(timezone.utc)
+    spark = lines.sparkSession
     fingerprints = file_fingerprints(files)
     state = latest_import_state(ledger)
-    todo = changed_files(fingerprints, state, force).select("file")
-    todo_lines = lines.join(todo, "file", "left_semi")
-    resume = None if force else state.select("file", "last_ts")
-    points = capture_points_with_file(todo_lines, rules, options, resume=resume)
-    batch_id = next_batch_id(ledger)
-    # One materialisation feeds both the table and the ledger: the points are
-    # written once to a staging table in the shared work folder and read back
-    # (a reliable checkpoint would compute them a second time to save them).
-    spark = points.sparkSession
-    staging = new_work_dir(spark, "incremental-staging") + "/points"
-    points.write.mode("error").parquet(staging)
-    points = spark.read.parquet(staging)
-    write_points(points.select(*POINT_COLUMNS), table_path, source="capture", batch_id=batch_id)
-    append_ledger(record_imports(points, fingerprints, now, batch_id), ledger_path)
-    return points.select(*POINT_COLUMNS)
+    todo = written(changed_files(fingerprints, state, force), "changed-files")
+    todo_lines = lines.join(todo.select("file"), "file", "left_semi")
+    frames = capture_frames(todo_lines, options, None if force else state.select("file", "last_ts"))
+    batch_id = next_batch_id(ledger, spark.read.schema(STORED_SCHEMA).parquet(table_path) if table_exists(spark, table_path) else None)
+    write_points(points_with_file(frames, rules), table_path, source="capture", batch_id=batch_id)
+    append_ledger(record_imports(sample_times(frames), todo, now, batch_id), ledger_path)
+    return spark.read.schema(STORED_SCHEMA).parquet(table_path).filter(F.col("batch_id") == batch_id).select(*POINT_COLUMNS)

@@ -3,14 +3,13 @@
 A host report is one job over all hosts: panels apply by OS and by the
 sections a host's files have; every point is tagged with the panels it
 feeds by literal-regex expressions, joined with the applicable (host, panel)
-pairs, bucketed and aggregated once. A template panel matches hosts and names
-by regexes or by variables whose values are tables; variables are bound by
-equi-joins on the distinct candidate values, so their size never reaches the
-driver.
+pairs, bucketed and aggregated once. A template's panels match hosts and names
+by regexes with variables, all of them in one pass over the points.
 """
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +19,7 @@ from perfseries.functions.series import mirror_series, series_label, time_bucket
 from perfseries.operators.aggregate import stack_series
 from perfseries.operators.select import any_of, time_range
 from perfseries.plans.panels import CATALOGS, PER_CPU_SECTION, Panel
+from perfseries.sources.tables import written
 
 
 
@@ -122,40 +122,27 @@ def panel_is_negated(os_name: str) -> Column:
 # Template reports ---------------------------------------------------------
 
 
-def _substrings(col: str, anchor_end: bool) -> Column:
-    """All substrings of a value (including ''), or all suffixes when anchored at the end."""
-    n = F.length(F.col(col))
-    if anchor_end:
-        return F.transform(F.sequence(F.lit(1), n + 1), lambda i: F.substr(F.col(col), i))
-    starts = F.sequence(F.lit(1), n + 1)
-    return F.flatten(F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(0), n + 1 - i), lambda k: F.substring(F.col(col), i, k))))
+def bound_pattern(items: list[str] | None, variables: dict[str, list[str]], anchors: dict[str, bool]) -> str | None:
+    """One regex for where any item matches, each `$variable` standing for any of its values.
 
+    Values match literally; those of an anchored variable only at the end. No
+    items, or a variable without values, match nothing.
+    """
+    def values(match: re.Match) -> str:
+        name = match.group(1)
+        if name not in variables:
+            return match.group()
+        found = "|".join(re.escape(v) for v in sorted(variables[name]))
+        return f"(?:{found}){'$' if anchors.get(name) else ''}" if found else "(?!)"
 
-def _matching_values(candidates: DataFrame, col: str, items: list[str],
-                     variables: dict[str, DataFrame], anchors: dict[str, bool]) -> DataFrame:
-    """Distinct `col` values among `candidates` that match any item.
+    return any_of([re.sub(r"\$(\w+)", values, item) for item in items]) if items else None
 
-    An item that is exactly `$var` matches where the value contains one of the
-    variable's values (or ends with one, when that variable is anchored at the
-    end); that is an equi-join on the candidates' substrings. Any other item is
-    an unanchored regex.
-    """
-    regex_items = [i for i in items if not (i.startswith("$") and i[1:] in variables)]
-    var_items = [i[1:] for i in items if i.startswith("$") and i[1:] in variables]
-    parts = []
-    if regex_items:
-        parts.append(candidates.filter(F.col(col).rlike(any_of(regex_items))).select(col))
-    for var in var_items:
-        values = variables[var].select(F.col("value").alias("__piece")).distinct()
-        pieces = candidates.select(col, F.explode(_substrings(col, anchors.get(var, False))).alias("__piece"))
-        parts.append(pieces.join(values, "__piece", "inner").select(col))
-    if not parts:
-        return candidates.limit(0).select(col)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+
+def _fitting(values: DataFrame, column: str, patterns: list[str | None]) -> DataFrame:
+    """Each distinct value of a column with ``<column>_panels``, the places of the patterns that it matches."""
+    hits = [F.when(F.col(column).rlike(p), i) for i, p in enumerate(patterns) if p is not None]
+    ids = F.array_compact(F.array(*hits)) if hits else F.array().cast("array<int>")
+    return values.select(column).distinct().select(column, ids.alias(f"{column}_panels")).filter(F.size(f"{column}_panels") > 0)
 
 
 def template_panels(panels: DataFrame, template: str) -> list[dict]:
@@ -168,7 +155,8 @@ def template_panels(panels: DataFrame, template: str) -> list[dict]:
 def template_report(points: DataFrame, panels: DataFrame, template: str,
                     variables: dict[str, DataFrame] | None = None, anchors: dict[str, bool] | None = None,
                     every: str = "5 minutes", start: str | datetime | None = None,
-                    end: str | datetime | None = None, tz: str = "Europe/Paris") -> DataFrame:
+                    end: str | datetime | None = None, tz: str = "Europe/Paris",
+                    series: DataFrame | None = None) -> DataFrame:
     """``template, panel, bucket, series, value, stacked`` for a user-defined template.
 
     Per panel: points of its measurement whose host matches any `hosts` item
@@ -176,27 +164,30 @@ def template_report(points: DataFrame, panels: DataFrame, template: str,
     series labelled by `alias` (else 'host name'); when `stack` is set,
     `stacked` is the running sum over the bucket's series in label order among
     series matching it ('' matches all).
+
+    The patterns of all panels are matched once against the distinct hosts and
+    names, taken from `series` (by default the points themselves). One join and
+    one aggregate then serve every panel. Values of variables are configuration
+    and are collected.
     """
-    variables = variables or {}
-    anchors = anchors or {}
-    pts = time_range(points, start, end, tz)
-    out = None
-    for spec in template_panels(panels, template):
-        m = pts.filter((F.col("measurement") == spec["measurement"]) & F.col("host").isNotNull())
-        hosts = _matching_values(m.select("host").distinct(), "host", list(spec["hosts"] or []), variables, anchors)
-        names = _matching_values(m.select("name").distinct(), "name", list(spec["fields"] or []), variables,
-                                 anchors)
-        sel = m.join(hosts, "host", "left_semi").join(names, "name", "left_semi")
-        bucketed = (sel.withColumn("bucket", time_bucket(F.col("ts"), every))
-                    .groupBy("host", "name", "bucket").agg(F.avg("value").alias("value")))
-        rows = bucketed.select(F.lit(template).alias("template"), F.lit(int(spec["panel"])).alias("panel"),
-                               "bucket", series_label(spec.get("alias")).alias("series"), "value")
-        if spec.get("stack") is not None:
-            rows = stack_series(rows, only=spec["stack"], group=("template", "panel", "bucket"),
-                                negated=F.lit(False))
-        else:
-            rows = rows.withColumn("stacked", F.lit(None).cast("double"))
-        out = rows if out is None else out.unionByName(rows)
-    if out is None:
+    specs = template_panels(panels, template)
+    if not specs:
         raise ValueError(f"no panels for template {template!r}")
-    return out
+    bound = {name: [r[0] for r in df.select("value").distinct().collect()] for name, df in (variables or {}).items()}
+    wanted = F.col("measurement").isin(sorted({s["measurement"] for s in specs})) & F.col("host").isNotNull()
+    found = written((points if series is None else series).filter(wanted).select("host", "name").distinct(), "template-series")
+    hosts, names = (written(_fitting(found, column, [bound_pattern(s[key], bound, anchors or {}) for s in specs]), "template-panels")
+                    for column, key in (("host", "hosts"), ("name", "fields")))
+    measured = F.array_compact(F.array(*[F.when(F.col("measurement") == s["measurement"], i) for i, s in enumerate(specs)]))
+    fits = F.array_intersect(F.array_intersect("host_panels", "name_panels"), measured)
+
+    def per_panel(value) -> Column:
+        return F.coalesce(*[F.when(F.col("place") == i, value(s)) for i, s in enumerate(specs)])
+
+    rows = (time_range(points, start, end, tz).filter(wanted).join(hosts, "host").join(names, "name")
+            .withColumn("place", F.explode(fits)).withColumn("series", per_panel(lambda s: series_label(s["alias"])))
+            .groupBy("place", time_bucket(F.col("ts"), every).alias("bucket"), "series").agg(F.avg("value").alias("value")))
+    in_stack = per_panel(lambda s: F.lit(False) if s["stack"] is None else F.col("series").rlike(s["stack"]))
+    stacked = stack_series(rows, in_stack, ("place", "bucket"), negated=F.lit(False))
+    return stacked.select(F.lit(template).alias("template"), per_panel(lambda s: F.lit(int(s["panel"]))).alias("panel"),
+                          "bucket", "series", "value", "stacked")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +61,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 _made: set[str] = set()
+_scope = threading.local()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -67,6 +71,8 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
     _made.add(path)
+    if getattr(_scope, "open", None) is not None:
+        _scope.open.append(path)
     return path
 
 
@@ -79,6 +85,18 @@ def remove_work_dir(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def passing_work(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the work folders that this thread names within the block."""
+    _scope.open = []
+    try:
+        yield
+    finally:
+        made, _scope.open = _scope.open, None
+        for path in made:
+            remove_work_dir(spark, path)
+
+
 def spread(df, spark: SparkSession | None = None):
     """Spread a narrow input over every core before CPU-heavy parsing.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,19 +82,35 @@ def scan_gzip_captures(spark: SparkSession, paths: list[str] | str) -> DataFrame
     return read_lines(spark, [p for p in list_capture_files(spark, paths) if p.endswith(".gz")])
 
 
+def read_tail(uri: str, length: int) -> bytes:
+    """The last `length` bytes of a file, read from there on."""
+    from pyarrow.fs import FileSystem
+    system, path = FileSystem.from_uri(uri)
+    with system.open_input_file(path) as file:
+        file.seek(max(file.size() - length, 0))
+        return file.read(length)
+
+
 def read_capture_tails(spark: SparkSession, paths: list[str] | str, tail_bytes: int = 1024) -> DataFrame:
     """``file, length, modified, tail`` for capture files: the last raw bytes
-    (still compressed for gzip files)."""
+    (still compressed for gzip files).
+
+    `file` is written as in a scan. Spark only lists the files; tasks then read
+    the tails in place, on file systems that Arrow opens.
+    """
     if isinstance(paths, str):
         paths = [paths]
     files = list_capture_files(spark, paths)
     if not files:
         return spark.createDataFrame([], "file string, length bigint, modified timestamp, tail binary")
-    raw = spark.read.format("binaryFile").load(files)
-    start = F.greatest(F.col("length") - F.lit(tail_bytes), F.lit(0)) + 1
-    return raw.select(
-        F.col("path").alias("file"), "length", F.col("modificationTime").alias("modified"),
-        F.substring(F.col("content"), start, tail_bytes).alias("tail"))
+
+    @F.arrow_udf("binary")
+    def tail(uris: pa.Array) -> pa.Array:
+        return pa.array([read_tail(uri, tail_bytes) for uri in uris.to_pylist()], pa.binary())
+
+    listed = spark.read.format("binaryFile").load(files).select(
+        F.col("_metadata.file_path").alias("file"), "length", F.col("modificationTime").alias("modified"))
+    return listed.withColumn("tail", tail("file"))
 
 
 def file_fingerprints(files: DataFrame) -> DataFrame:

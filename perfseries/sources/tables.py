@@ -21,3 +21,9 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at `path` yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)

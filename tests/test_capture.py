@@ -194,3 +194,11 @@ def test_written_dictionary_equals_lazy_plan(spark):
         options = CaptureOptions(skip_metrics="")
         assert rows(capture_frames(lines, options, materialize=True)) == \
             rows(capture_frames(lines, options, materialize=False))
+
+
+def test_first_lines_of_one_word_and_last_named_system(spark):
+    text = "AAA\nAAA,host,h\nAAA,tools,AIX tools for Linux\r"
+    parsed = C.parse_lines(lines_frame(spark, text))
+    assert C.detect_delimiter(lines_frame(spark, text)).first()["delimiter"] == ","
+    assert C.capture_metadata(parsed).first()["os"] == "linux"
+    assert not any("\r" in f for r in parsed.collect() for f in r.fields)

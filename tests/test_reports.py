@@ -94,3 +94,15 @@ def test_template_report(spark):
     assert rows[(2, 0, "xvios1 entitled")] == (4.0, None)
     assert rows[(3, 0, "vios1/hdisk1")][0] == 1.0
     assert not any(k[0] == 3 and k[2].endswith("hdisk10") for k in rows)
+
+
+def test_template_variables_inside_patterns(spark):
+    """A variable stands for its values anywhere in an item, and an alias without the host merges hosts."""
+    panels = spark.createDataFrame(
+        [("t", 1, "whole", "LPAR", ["^$vios$"], ["^Phys"], "", "$tag_name"), ("t", 2, "none", "LPAR", ["$empty"], ["."], None, None),
+         ("t", 3, "dot", "LPAR", ["$odd"], ["."], None, None), ("t", 4, "both", "LPAR", ["x$vios|^vios2"], ["."], None, None)],
+        "template string, panel int, title string, measurement string, hosts array<string>, fields array<string>, stack string, alias string")
+    variables = {name: spark.createDataFrame([(v,) for v in values], "value string")
+                 for name, values in {"vios": ["vios1", "vios2"], "empty": [], "odd": ["v.os1"]}.items()}
+    found = {(r.panel, r.series): r.value for r in template_report(points(spark), panels, "t", variables).collect() if r.bucket.minute == 0}
+    assert found == {(1, "PhysicalCPU"): 2.0, (4, "xvios1 entitled"): 4.0, (4, "vios2 PhysicalCPU"): 2.0}

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from perfseries.model import LEDGER_SCHEMA
 from perfseries.operators.store import (
-    apply_retention, compact_points, deliver_points, json_folder_sender, latest_import_state, latest_points,
+    apply_retention, committed_points, compact_points, deliver_points, json_folder_sender, latest_import_state, latest_points,
     read_points, write_points,
 )
 from perfseries.plans.incremental import incremental_import
+from perfseries.sources.captures import read_capture_tails, read_tail
 from tests.fixtures import AIX
 
 FILE = "/captures/lpar1.nmon"
@@ -46,6 +47,66 @@ def test_ledger_steps(spark, tmp_path):
     assert batches == sorted(set(batches)) and len(batches) == 4
 
 
+def test_batches_count_once_they_are_logged(spark, tmp_path):
+    """A run that broke off before the ledger leaves points that do not count and does not lend its batch id."""
+    table, ledger_path = str(tmp_path / "points"), str(tmp_path / "ledger")
+    empty = spark.createDataFrame([], LEDGER_SCHEMA)
+    broken = AIX.replace("10.0,5.0", "99.0,5.0")
+    incremental_import(lines_of(spark, broken), files_frame(spark, broken), empty, table, str(tmp_path / "lost"))
+    incremental_import(lines_of(spark, AIX), files_frame(spark, AIX), empty, table, ledger_path)
+    stored, ledger = read_points(spark, table), spark.read.parquet(ledger_path)
+    assert [r.batch_id for r in ledger.collect()] == [2]
+    kept = latest_points(committed_points(stored, ledger))
+    assert kept.count() == 17 and kept.filter("value = 99.0").count() == 0
+
+
+def test_files_without_points_are_logged(spark, tmp_path):
+    text = "AAA,host,h\nZZZZ,T0001,10:00:00,29-MAY-2015\nZZZZ,T0002,10:05:00,29-MAY-2015\nCPU01,x,User%\nCPU01,T0002,1"
+    out = incremental_import(lines_of(spark, text), files_frame(spark, text), spark.createDataFrame([], LEDGER_SCHEMA),
+                             str(tmp_path / "points"), str(tmp_path / "ledger"))
+    assert out.count() == 0
+    row = spark.read.parquet(str(tmp_path / "ledger")).first()
+    assert (row.file, row.last_ts.strftime("%H:%M")) == (FILE, "08:05")
+
+
+def test_tails_are_read_in_place(spark, tmp_path, monkeypatch):
+    import pyarrow.fs as fs
+    big = tmp_path / "big one+.nmon"
+    with open(big, "wb") as file:
+        file.truncate(1 << 30)
+        file.seek(0, 2)
+        file.write(b"the end")
+    (tmp_path / "small.gz").write_bytes(b"abc")
+    read = []
+
+    class Opened:  # counts the bytes that are asked for
+        def __init__(self, file):
+            self.file = file
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *error):
+            self.file.close()
+
+        def read(self, n):
+            read.append(n)
+            return self.file.read(n)
+
+        def __getattr__(self, name):
+            return getattr(self.file, name)
+
+    class Local:
+        from_uri = staticmethod(lambda uri, parse=fs.FileSystem.from_uri: (Local, parse(uri)[1]))
+        open_input_file = staticmethod(lambda path: Opened(fs.LocalFileSystem().open_input_file(path)))
+
+    rows = {r.file.split("/")[-1]: r for r in read_capture_tails(spark, str(tmp_path)).collect()}
+    assert (rows["big%20one+.nmon"].length, len(rows["big%20one+.nmon"].tail)) == ((1 << 30) + 7, 1024)
+    assert rows["big%20one+.nmon"].tail.endswith(b"\0the end") and rows["small.gz"].tail == b"abc"
+    monkeypatch.setattr(fs, "FileSystem", Local)
+    assert read_tail(rows["big%20one+.nmon"].file, 1024) == rows["big%20one+.nmon"].tail and read == [1024]
+
+
 def stored_rows(spark):
     rows = [("M", 0, "h", "n", 1.0, {"a": "1", "b": "2"}, "capture", 1),
             ("M", 0, "h", "n", 2.0, {"b": "2", "a": "1"}, "capture", 2),

@@ -1,4 +1,5 @@
-import os
+import pytest
+from pyspark.sql import functions as F
 
 from perfseries.model import POINT_COLUMNS
 from perfseries.operators.store import latest_points
@@ -41,7 +42,35 @@ def test_pcm_stream_drops_repeats(spark, tmp_path):
     stream_pcm(spark, src + "/*", feeds(spark), table, cp).awaitTermination()
     d.select("doc_id", "path", "body").filter("doc_id = 3").write.json(src + "/poll2")
     stream_pcm(spark, src + "/*", feeds(spark), table, cp).awaitTermination()
-    got = spark.read.parquet(table)
+    got = latest_points(spark.read.parquet(table))
     assert got.count() == 29 + 44
     assert rows_of(got) == rows_of(import_pcm(d, feeds(spark)))
-    assert os.path.isdir(os.path.join(table, "_spark_metadata"))
+
+
+def test_later_copies_that_differ_count_as_in_a_batch(spark, tmp_path):
+    """Made-up copies of one document: the highest doc_id wins, whichever comes first."""
+    src, table, cp = str(tmp_path / "docs"), str(tmp_path / "points"), str(tmp_path / "cp")
+    first = docs(spark).select("doc_id", "path", "body").filter("doc_id = 1")
+    copies = [first.withColumn("doc_id", F.lit(i).cast("long")).withColumn("body", F.replace("body", F.lit("4.5"), F.lit(value)))
+              for i, value in ((5, "5.5"), (9, "4.5"), (7, "7.5"))]
+    for i, copy in enumerate(copies):
+        copy.write.json(f"{src}/poll{i}")
+        stream_pcm(spark, src + "/*", feeds(spark), table, cp).awaitTermination()
+    everything = copies[0].unionByName(copies[1]).unionByName(copies[2])
+    assert rows_of(latest_points(spark.read.parquet(table))) == rows_of(import_pcm(everything, feeds(spark)))
+
+
+@pytest.mark.parametrize("order", [("1", "2", "3"), ("3", "2", "1"), ("2", "3", "1")])
+def test_overlapping_captures_in_any_order(spark, tmp_path, order):
+    """Made-up captures of one host that hold the same times with different values."""
+    texts = {n: AIX.replace("10.0,5.0", f"{n}0.0,5.0") for n in "123"}
+    texts["3"] = texts["3"].replace("DISKREADSERV,T0001", "DISKREADSERV,T0007")
+    for n in order:
+        (tmp_path / "in" / n).mkdir(parents=True)
+        (tmp_path / "in" / n / "lpar1.nmon").write_text(texts[n] + "\n")
+        stream_captures(spark, str(tmp_path / "in"), str(tmp_path / "points"), str(tmp_path / "cp")).awaitTermination()
+    batch = None
+    for n, text in texts.items():
+        lines = lines_frame(spark, text, f"/in/{n}/lpar1.nmon", 1000 * int(n))
+        batch = lines if batch is None else batch.unionByName(lines)
+    assert rows_of(latest_points(spark.read.parquet(str(tmp_path / "points")))) == rows_of(import_captures(batch))
