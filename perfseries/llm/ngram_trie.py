@@ -1,119 +1,83 @@
-"""A compact n-gram trie over bytes, with Elias-Fano levels and 8-bit probabilities.
-
-Level k holds the runs of k bytes that were seen. A node's number in the level
-above times 256, plus its own byte, rises along the level, so the level is one
-Elias-Fano sequence, and a child is found by a successor search relative to its
-context. All levels lie in one array, which can be memory-mapped.
+"""A compact trie of word pairs: Elias-Fano levels and 8-bit logarithms.
+
+Words are 32-bit numbers. The first level holds the first words that were seen.
+The second holds the words that follow them: a first word's place in its level
+times 2**32, plus the following word, rises along the level, so the level is one
+Elias-Fano sequence, and a pair is found by a successor search among the words
+that follow its first one. All levels lie in one array, which can be
+memory-mapped.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-ORDER = 5
-#: Logarithms are stored in steps of this size.
-STEP = 1 / 32
+#: Logarithms to base 10 are stored in steps of this size, which reaches counts of 10**10.
+STEP = 1 / 25
 
 
 class EliasFano:
-    """A rising sequence of integers as packed low bits and a bit vector of high parts."""
+    """A rising sequence of integers as low bits and a bit vector of high parts."""
+
+    PARTS = 3
 
     def __init__(self, parts: list[np.ndarray]):
-        (self.n, self.low_bits), self.low, high = parts[0], parts[1], parts[2]
-        self.ends = np.concatenate([[-1], np.flatnonzero(np.unpackbits(high) == 0)]).astype(np.int64)
+        (self.n, self.low_bits), self.low, high = parts[0].view(np.int64), parts[1].view(np.uint32), parts[2]
+        self.ends = np.concatenate([[-1], np.flatnonzero(np.unpackbits(high) == 0)])
 
     @staticmethod
     def encode(values: np.ndarray, universe: int) -> list[np.ndarray]:
         n = len(values)
-        low_bits = min(16, max(0, int(np.log2(max(universe, 1) / max(n, 1)))))
-        buckets = (universe >> low_bits) + 1
-        high = np.zeros(n + buckets, dtype=np.uint8)
+        low_bits = min(32, max(0, int(np.log2(max(universe, 1) / max(n, 1)))))
+        high = np.zeros(n + (universe >> low_bits) + 1, dtype=np.uint8)
         high[(values >> low_bits) + np.arange(n)] = 1
-        low = (values & ((1 << low_bits) - 1)).astype(np.uint8 if low_bits <= 8 else np.uint16)
-        return [np.array([n, low_bits], np.int64), low, np.packbits(np.concatenate([high, np.ones(-len(high) % 8, np.uint8)]))]
+        return [np.array([n, low_bits], np.int64), (values & ((1 << low_bits) - 1)).astype(np.uint32),
+                np.packbits(np.concatenate([high, np.ones(-len(high) % 8, np.uint8)]))]
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value, or -1."""
+        """The place of each value, or -1: the first place in its high part whose low bits are not smaller."""
+        if not self.n:
+            return np.full(len(values), -1)
         bucket, low = values >> self.low_bits, values & ((1 << int(self.low_bits)) - 1)
-        bucket = np.minimum(bucket, len(self.ends) - 2)
         at, end = self.ends[bucket] + 1 - bucket, self.ends[bucket + 1] - bucket
-        while True:
-            on = np.flatnonzero((at < end) & (self.low[np.minimum(at, self.n - 1)] < low))
-            if not len(on):
-                break
+        on = np.flatnonzero(at < end)
+        while len(on):
+            on = on[self.low[at[on]] < low[on]]
             at[on] += 1
+            on = on[at[on] < end[on]]
         return np.where((at < end) & (self.low[np.minimum(at, self.n - 1)] == low), at, -1)
 
 
-class NgramTrie:
-    """Log10 probabilities of a byte after up to ORDER - 1 others."""
+class PairTrie:
+    """Counts of word pairs, rounded to steps of `STEP` in their logarithm."""
 
     def __init__(self, data: np.ndarray):
         """`data` is what `build` returned, for instance from ``np.memmap(file, np.uint8)``."""
-        sizes = data[:8 * 5 * ORDER].view(np.int64)
-        ends = 8 * 5 * ORDER + np.cumsum(np.concatenate([[0], (sizes + 7) // 8 * 8]))
+        sizes = data[:8 * 7].view(np.int64)
+        ends = 8 * 7 + np.cumsum(np.concatenate([[0], (sizes + 7) // 8 * 8]))
         parts = [data[a:a + n] for a, n in zip(ends, sizes)]
-        self.levels, self.values, self.weights = [], [], []
-        for k in range(ORDER):
-            head, low, high, value, weight = parts[5 * k:5 * k + 5]
-            head = head.view(np.int64)
-            self.levels.append(EliasFano([head, low if head[1] <= 8 else low.view(np.uint16), high]))
-            self.values.append(value)
-            self.weights.append(weight)
+        self.first, self.second, self.value = EliasFano(parts[:3]), EliasFano(parts[3:6]), parts[6]
 
     @staticmethod
-    def build(windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """A trie from distinct windows of ORDER bytes, as big-endian numbers, and their counts.
-
-        Probabilities are smoothed by Witten and Bell's method: the more
-        different bytes follow a context, the more weight its shorter form gets.
-        """
-        quantise = lambda p: np.clip(np.round(-np.log10(p) / STEP), 0, 255).astype(np.uint8)
-        grams = []
-        for k in range(1, ORDER + 1):
-            keys, at = np.unique(windows & ((1 << 8 * k) - 1), return_inverse=True)
-            n = np.bincount(at, counts)
-            grams.append((keys, n) if k > 1 else (np.arange(256), np.bincount(keys, n, 256)))  # unseen bytes get a share too
-        smoothed, kept = [], [None] * (ORDER + 1)
-        for k, (keys, n) in enumerate(grams, 1):
-            contexts, at = np.unique(keys >> 8, return_inverse=True)
-            total, kinds = np.bincount(at, n), np.bincount(at, n > 0)
-            lower = 1 / 256 if k == 1 else smoothed[-1][np.searchsorted(grams[k - 2][0], keys & ((1 << 8 * (k - 1)) - 1))]
-            smoothed.append((n + kinds[at] * lower) / (total + kinds)[at])
-            kept[k - 1] = (contexts, kinds / (total + kinds))
-        # A context may start where no window of its own length ends, so levels also hold all prefixes.
-        parts, above = [], np.zeros(1, np.int64)
-        for k in range(1, ORDER + 1):
-            keys = np.unique(np.concatenate([g[0] >> 8 * (j - k) for j, g in enumerate(grams, 1) if j >= k])).astype(np.int64)
-            value, weight = np.full(len(keys), 255, np.uint8), np.zeros(len(keys), np.uint8)
-            value[np.searchsorted(keys, grams[k - 1][0])] = quantise(smoothed[k - 1])
-            if k < ORDER:
-                weight[np.searchsorted(keys, kept[k][0])] = quantise(kept[k][1])
-            parent = np.searchsorted(above, keys >> 8)
-            parts += [*EliasFano.encode(parent * 256 + (keys & 255), 256 * len(above)), value, weight]
-            above = keys
-        raw = [np.frombuffer(np.ascontiguousarray(p).tobytes(), np.uint8) for p in parts]
+    def build(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """A trie from distinct rising pairs, the first word in the upper 32 bits, and their counts from 1."""
+        first, place = np.unique(pairs >> np.uint64(32), return_inverse=True)
+        below = (place.astype(np.int64) << 32) + (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        value = np.clip(np.round(np.log10(np.maximum(counts, 1)) / STEP), 0, 255).astype(np.uint8)
+        parts = [*EliasFano.encode(first.astype(np.int64), 1 << 32), *EliasFano.encode(below, max(len(first), 1) << 32), value]
+        raw = [np.frombuffer(p.tobytes(), np.uint8) for p in parts]
         padded = [np.concatenate([p, np.zeros(-len(p) % 8, np.uint8)]) for p in raw]
         return np.concatenate([np.array([len(p) for p in raw], np.int64).view(np.uint8), *padded])
 
-    def _walk(self, windows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the last k bytes of each window in level k, and of all but the last byte in level k - 1."""
-        at = context = np.zeros(len(windows), np.int64)
-        for i in range(k):
-            context = at
-            found = self.levels[i].find(np.maximum(at, 0) * 256 + ((windows >> 8 * (k - 1 - i)) & 255))
-            at = np.where(at < 0, -1, found)
-        return at, context
-
-    def log10(self, windows: np.ndarray, k: int = ORDER) -> np.ndarray:
-        """Log10 probability of the last byte of each window after the k - 1 before it."""
-        if k == 0:
-            return np.full(len(windows), -np.log10(256))
-        at, context = self._walk(windows, k)
-        value = self.values[k - 1][np.maximum(at, 0)]
-        out = -(value * STEP)
-        rest = np.flatnonzero((at < 0) | (value == 255))
-        if len(rest):
-            weight = 0.0 if k == 1 else np.where(context[rest] >= 0, self.weights[k - 2][np.maximum(context[rest], 0)], 0) * STEP
-            out[rest] = self.log10(windows[rest], k - 1) - weight
-        return out
+    def steps(self, pairs: np.ndarray) -> np.ndarray:
+        """The stored logarithm of each pair's count in steps, plus 1; 0 for a pair that was not seen."""
+        context = self.first.find((pairs >> np.uint64(32)).astype(np.int64))
+        out, seen = np.zeros(len(pairs), np.uint16), np.flatnonzero(context >= 0)
+        at = self.second.find((context[seen] << 32) + (pairs[seen] & np.uint64(0xFFFFFFFF)).astype(np.int64))
+        out[seen[at >= 0]] = self.value[at[at >= 0]].astype(np.uint16) + 1
+        return np.minimum(out, 255).astype(np.uint8)
+
+
+def counts_of(steps: np.ndarray) -> np.ndarray:
+    """Counts from what `PairTrie.steps` returned."""
+    return np.where(steps > 0, 10 ** ((steps.astype(float) - 1) * STEP), 0.0)

@@ -1,150 +1,153 @@
-"""Language-model scores of documents, from counts over the whole training corpus.
+"""Language-model scores of documents, from the words and word pairs of the whole training corpus.
 
-Texts are dealt to chunks by doc_id. A chunk asks for the corpus counts of its
-distinct words only, so a word that is in every text is asked for once a chunk.
+Texts are packed into blocks. Each block asks for the corpus counts of its
+distinct words and word pairs, so even one that is in every text is asked for
+once a block. The questions are dealt to shards by hash. A shard adds up what
+the training texts hold, builds a trie of its word pairs and answers in the
+order of the questions, so that answers need no keys.
 """
 
 from __future__ import annotations
 
-import tempfile
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perfseries.llm.ngram_trie import ORDER, NgramTrie
+from perfseries.llm.ngram_trie import PairTrie, counts_of
 from perfseries.llm.quality import held_out
 from perfseries.llm.storage import written
-from perfseries.llm.words import Words, split_words, text_blocks
+from perfseries.llm.words import LOWER, Words, mix, split_words, text_blocks
 from perfseries.sources.tables import read_table
 
-CHUNK_BYTES = 16 << 20
-BLOCK_BYTES = 4 << 20
+#: Bytes of text packed together, and bytes of text for each shard of the counts.
+BLOCK_BYTES, SHARD_BYTES = 4 << 20, 24 << 20
+#: Hashes that stand for the start and the end of a text.
+START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
+BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+                   ("offsets", pa.binary()), ("size", pa.int64()), ("text", pa.binary())])
+#: Words have negative shard numbers, word pairs the others.
+QUESTIONS = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+ANSWERS = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("answers", pa.binary()), ("words", pa.int64()), ("tokens", pa.int64())])
 SCORED = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
-def byte_windows(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(text, window) for each byte of the texts, words being followed by one space each and texts by one zero.
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive texts as one row with their lower-case bytes, compressed."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        done = 0
+        for data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
+            rows = batch.slice(done, len(offsets) - 1)
+            done += len(rows)
+            yield pa.RecordBatch.from_pylist([{
+                "block": block, "doc_ids": rows.column("doc_id").to_pylist(), "held_out": rows.column("held_out").to_pylist(),
+                "offsets": np.ascontiguousarray(offsets).tobytes(), "size": len(data), "text": pa.compress(LOWER[data].tobytes(), "zstd", asbytes=True)}], BLOCK)
+            block += 1
+
+
+def block_words(row: dict) -> Words:
+    data = pa.decompress(row["text"], row["size"], "zstd", asbytes=True) if row["size"] else b""
+    return split_words(np.frombuffer(data, np.uint8), np.frombuffer(row["offsets"], np.int64))
+
+
+def word_pairs(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words before and after each gap: a text with n words has n + 1 pairs, its start and end included."""
+    ends = np.cumsum(w.counts())
+    return np.insert(w.hash, np.concatenate([[0], ends[:-1]]), START), np.insert(w.hash, ends, END)
+
+
+def _distinct_pairs(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rising hashes of the distinct pairs, the pairs as two 32-bit numbers, and each gap's place among them."""
+    spread = mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
+    keys, first, place = np.unique(spread, return_index=True, return_inverse=True)
+    return keys, (before[first] >> np.uint64(32) << np.uint64(32)) | (mix(after[first]) >> np.uint64(32)), place
+
+
+def _ask(block: int, shards: int, keys: np.ndarray, sent: np.ndarray, counts: np.ndarray, words: bool) -> Iterator[dict]:
+    """One question for each shard whose range of hashes holds any of the rising `keys`."""
+    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    ends = np.searchsorted(shard, np.arange(shards + 1))
+    for s in np.unique(shard):
+        a, b = ends[s], ends[s + 1]
+        yield {"block": block, "shard": ~s if words else s, "keys": sent[a:b].tobytes(), "counts": counts[a:b].astype(np.uint32).tobytes()}
+
+
+def answer(table: pa.Table) -> pa.Table:
+    """Corpus counts for all questions of a shard: exact ones for words, rounded ones for pairs."""
+    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+    asked = np.concatenate(keys)
+    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
+    trained = np.flatnonzero(counts)
+    distinct, place = np.unique(asked[trained], return_inverse=True)
+    total = np.bincount(place, counts[trained], len(distinct)).astype(np.int64)
+    words = table["shard"][0].as_py() < 0
+    trie = None if words else PairTrie(PairTrie.build(distinct, total))
+    out = []
+    for i, k in enumerate(keys):
+        if words:
+            at = np.minimum(np.searchsorted(distinct, k), max(len(distinct) - 1, 0))
+            found = np.where(distinct[at] == k, total[at], 0) if len(distinct) else np.zeros(len(k), np.int64)
+        else:
+            found = trie.steps(k)
+        first = words and i == 0
+        out.append({"block": table["block"][i].as_py(), "shard": table["shard"][i].as_py(), "answers": found.tobytes(),
+                    "words": len(distinct) if first else 0, "tokens": int(total.sum()) if first else 0})
+    return pa.Table.from_pylist(out, ANSWERS)
 
-    A window is that byte with the ORDER - 1 before it; zeros stand before a text.
-    """
-    texts, pad = w.texts, ORDER - 1
-    length = w.end - w.start + 1
-    size = np.bincount(w.text, length, texts).astype(np.int64) + pad + 1
-    first = np.concatenate([[0], np.cumsum(size)])
-    stream = np.zeros(first[-1], np.uint8)
-    word_at = np.concatenate([[0], np.cumsum(length)[:-1]]).astype(np.int64) + pad + w.text * (pad + 1) if len(length) else length
-    stream[word_at + length - 1] = 32
-    inside = length - 1
-    step = np.arange(inside.sum()) - np.repeat(np.cumsum(inside) - inside, inside)
-    stream[np.repeat(word_at, inside) + step] = w.data[np.repeat(w.start, inside) + step]
-    window = np.zeros(len(stream), np.int64)
-    for i in range(ORDER):
-        window[i:] |= stream[:len(stream) - i].astype(np.int64) << 8 * i
-    use = np.ones(len(stream), bool)
-    for i in range(pad):
-        use[first[:-1] + i] = False
-    return np.repeat(np.arange(texts), size)[use], window[use]
-
-
-@lru_cache(1)
-def _mapped(model) -> NgramTrie:
-    """The trie of a broadcast, mapped from a file that goes away with the process."""
-    with tempfile.TemporaryFile() as file:
-        file.write(model.value)
-        file.flush()
-        return NgramTrie(np.memmap(file, np.uint8, "r"))
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(at, np.concatenate(counts), len(distinct)).astype(np.int64)
-
-
-def score_texts(documents: DataFrame) -> DataFrame:
+
+def score_texts(documents: DataFrame, prior: float = 100.0) -> DataFrame:
     """Scores of each row of `doc_id, text, held_out` under models of the rows that are not held out.
 
-    Null texts are empty. `base_score` is a smoothed unigram model over words.
-    `score` is the log10 probability of the words and the end by an n-gram trie
-    over their bytes, which also knows how likely unseen words are.
+    Null texts are empty. `base_score` is a smoothed unigram model over words and
+    the end. `score` is the log10 probability of the text by a model of word
+    pairs: what follows a word is estimated from the corpus as if that word had
+    been seen `prior` more times, followed as the unigram model expects. Without
+    training texts every token has probability 1 in both. Repeated rows are
+    scored each.
     """
-    spark = documents.sparkSession
-    rows = documents.select("doc_id", "held_out", F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.select("doc_id", "held_out", "text")
     train_texts, size = rows.agg(F.sum((~F.col("held_out")).cast("long")), F.sum(F.octet_length("text"))).first()
-    chunks = int(size or 0) // CHUNK_BYTES + 1
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(chunks)).cast("int"))
-
-    def count(table: pa.Table) -> pa.Table:
-        held = table["held_out"].to_numpy()
-        words, grams, done = ([], []), ([], []), 0
-        for data, offsets in text_blocks(table["text"].combine_chunks(), BLOCK_BYTES):
-            w = split_words(data, offsets)
-            train = ~held[done:done + w.texts]
-            keys, at = np.unique(w.hash, return_inverse=True)
-            words[0].append(keys), words[1].append(np.bincount(at, train[w.text], len(keys)))
-            text, window = byte_windows(w)
-            keys, n = np.unique(window[train[text]], return_counts=True)
-            grams[0].append(keys), grams[1].append(n)
-            done += w.texts
-        keys, n = _summed(*words)
-        shard = ((keys >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)).astype(np.int64)
-        cut = np.searchsorted(shard, np.arange(chunks + 1))
-        out = [(s, table["chunk"][0].as_py(), keys[a:b].tobytes(), n[a:b].tobytes()) for s, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
-        keys, n = _summed(*grams)
-        out += [(-1 - s, None, keys[keys % 16 == s].tobytes(), n[keys % 16 == s].tobytes()) for s in range(16)]
-        return pa.table(dict(zip(("shard", "chunk", "keys", "counts"), map(list, zip(*out)))),
-                        pa.schema([("shard", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
-
-    parts = written(dealt.groupBy("chunk").applyInArrow(count, "shard bigint, chunk bigint, keys binary, counts binary"), "corpus-counts")
-
-    def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-        counts = [np.frombuffer(x, np.int64) for x in table["counts"].to_pylist()]
-        distinct, total = _summed(keys, counts)
-        schema = pa.schema([("shard", pa.int64()), ("chunk", pa.int64()), ("counts", pa.binary()), ("words", pa.int64()), ("tokens", pa.int64())])
-        if table["shard"][0].as_py() < 0:
-            rows = [(-1, None, np.stack([distinct.view(np.int64), total]).tobytes(), 0, 0)]
-        else:
-            rows = [(table["shard"][i].as_py(), table["chunk"][i].as_py(), total[np.searchsorted(distinct, k)].tobytes(),
-                     int((total > 0).sum()) * (i == 0), int(total.sum()) * (i == 0)) for i, k in enumerate(keys)]
-        return pa.table(dict(zip(schema.names, map(list, zip(*rows)))), schema)
-
-    totals = written(parts.groupBy("shard").applyInArrow(add_up, "shard bigint, chunk bigint, counts binary, words bigint, tokens bigint"), "corpus-totals")
-    distinct, tokens = totals.agg(F.sum("words"), F.sum("tokens")).first()
-    train_texts = int(train_texts or 0)
+    shards, train_texts = int(size or 0) // SHARD_BYTES + 1, int(train_texts or 0)
+    blocks = written(rows.mapInArrow(pack_texts, "block long, doc_ids array<long>, held_out array<boolean>, offsets binary, size long, text binary"), "text-blocks")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                w = block_words(row)
+                train = ~np.array(row["held_out"], bool)
+                keys, place = np.unique(w.hash, return_inverse=True)
+                questions = list(_ask(row["block"], shards, keys, keys, np.bincount(place, train[w.text], len(keys)), True))
+                keys, pairs, place = _distinct_pairs(*word_pairs(w))
+                gaps = np.repeat(train, w.counts() + 1)
+                questions += _ask(row["block"], shards, keys, pairs, np.bincount(place, gaps, len(keys)), False)
+                yield pa.RecordBatch.from_pylist(questions, QUESTIONS)
+
+    asked = blocks.mapInArrow(ask, "block long, shard long, keys binary, counts binary")
+    answers = written(asked.groupBy("shard").applyInArrow(answer, "block long, shard long, answers binary, words long, tokens long"), "corpus-counts")
+    distinct, tokens = answers.agg(F.sum("words"), F.sum("tokens")).first()
     distinct, tokens = int(distinct or 0) + (train_texts > 0), int(tokens or 0) + train_texts
-    # Distinct runs of ORDER bytes are few beside the text and grow far slower than it.
-    grams = [np.frombuffer(r["counts"], np.int64).reshape(2, -1) for r in totals.where("shard = -1").select("counts").collect()]
-    grams = np.concatenate(grams, axis=1) if grams else np.zeros((2, 0), np.int64)
-    model = spark.sparkContext.broadcast(NgramTrie.build(grams[0], grams[1]).tobytes()) if grams.size else None
-
-    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        words = [split_words(*block) for block in text_blocks(table["text"].combine_chunks(), BLOCK_BYTES)]
-        keys = np.unique(np.concatenate([w.hash for w in words])) if words else np.zeros(0, np.uint64)
-        found = counts.sort_by("shard")["counts"].to_pylist()
-        count = np.frombuffer(b"".join(found), np.int64)
-        scale = np.log10(tokens + 0.1 * (distinct + 1)) if tokens else 0.0
-        out = []
-        for w in words:
-            c = count[np.searchsorted(keys, w.hash)]
-            n = w.counts()
-            base = np.bincount(w.text, np.log10(c + 0.1), w.texts) + np.log10(train_texts + 0.1) - (n + 1) * scale
-            text, window = byte_windows(w)
-            if model is None:
-                fine = np.bincount(text, minlength=w.texts) * -np.log10(256)
-            else:
-                different, at = np.unique(window, return_inverse=True)
-                fine = np.bincount(text, _mapped(model).log10(different)[at], w.texts)
-            out.append((n + 1, np.bincount(w.text, c > 0, w.texts).astype(np.int64) + (train_texts > 0), base, fine))
-        n, known, base, fine = (np.concatenate(x) for x in zip(*out))
-        return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": n.astype(np.int64), "n_known": known,
-                         "train_tokens": np.full(len(n), tokens), "base_score": base, "score": fine})
-    return dealt.groupBy("chunk").cogroup(totals.where("shard >= 0").select(F.col("chunk").cast("int"), "shard", "counts").groupBy("chunk")) \
-        .applyInArrow(score, SCORED)
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        w = block_words(row)
+        n, found = w.counts(), sorted(zip(found["shard"].to_pylist(), found["answers"].to_pylist()), key=lambda x: x[0])
+        count = np.frombuffer(b"".join(a for s, a in reversed(found) if s < 0), np.int64)
+        count = count[np.unique(w.hash, return_inverse=True)[1]] if len(w.hash) else count
+        before, after = word_pairs(w)
+        pair = counts_of(np.frombuffer(b"".join(a for s, a in found if s >= 0), np.uint8))[_distinct_pairs(before, after)[2]]
+        text, ends = np.repeat(np.arange(w.texts), n + 1), np.cumsum(n)
+        starts = np.concatenate([[0], ends[:-1]])
+        unigram = np.log10(np.insert(count, ends, train_texts) + 0.1) - np.log10(tokens + 0.1 * (distinct + 1))
+        fine = np.log10((pair + prior * 10 ** unigram) / (np.insert(count, starts, train_texts) + prior))
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": row["held_out"], "n_tokens": n + 1,
+                         "n_known": np.bincount(w.text, count > 0, w.texts).astype(np.int64) + (train_texts > 0),
+                         "train_tokens": np.full(w.texts, tokens), "base_score": np.bincount(text, unigram, w.texts), "score": np.bincount(text, fine, w.texts)})
+
+    return blocks.groupBy("block").cogroup(answers.select("block", "shard", "answers").groupBy("block")).applyInArrow(score, SCORED)
 
 
 def document_scores(spark, root: str) -> DataFrame:

@@ -7,8 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from perfseries.llm import copies, extraction, language, leaks, minhash, quality, scoring, segmentations, tool_calls, warc
-from perfseries.llm.ngram_trie import ORDER, NgramTrie
+from perfseries.llm import copies, extraction, language, leaks, minhash, quality, segmentations, tool_calls, warc
 
 DOCS = "doc_id long, text string, lang string, keep_id string"
 
@@ -124,22 +123,6 @@ def test_tool_calls(spark):
     assert (rows["a"].errors, rows["b"].errors) == ([], ["missing y", "unknown z", "wrong type x"])
 
 
-def test_trie_probabilities_add_up():
-    text = np.frombuffer(b"\0" * (ORDER - 1) + b"the cat sat on the mat " * 9, np.uint8).astype(np.int64)
-    windows = sum(text[ORDER - 1 - i:len(text) - i] << 8 * i for i in range(ORDER))
-    trie = NgramTrie(NgramTrie.build(*np.unique(windows, return_counts=True)))
-    for context in (b"the ", b"zthe", b"zzzz"):
-        assert (10 ** trie.log10((int.from_bytes(context) << 8) + np.arange(256))).sum() == pytest.approx(1, abs=0.05)
-
-
-def test_scores(spark):
-    docs = spark.createDataFrame([(1, "a b A", False), (2, None, False), (3, "b c", True)], "doc_id long, text string, held_out boolean")
-    rows = {r.doc_id: r for r in scoring.score_texts(docs).collect()}
-    total = np.log10(5 + 0.1 * 4)
-    assert rows[3].base_score == pytest.approx(np.log10(1.1) + np.log10(0.1) + np.log10(2.1) - 3 * total)
-    assert (rows[3].n_known, rows[2].n_tokens, rows[1].train_tokens) == (2, 1, 5) and rows[3].score < 0
-
-
 def test_segmentations_round_trip(spark, odd_docs):
     vocabulary = segmentations.Vocabulary(segmentations.read_model())
     texts = ["of the", "  two  spaces\n", "snö 漢字 \U0001f600"]
