@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perfseries.llm.storage import small_side, written
 from perfseries.sources.tables import read_table
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -49,11 +50,27 @@ def exact_copies(documents: DataFrame, salts: int = 32, digest_length: int = 64)
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """The documents that `exact_copies` keeps, with all their columns; repeated rows stay once."""
-    kept = exact_copies(documents).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept"))
-    return (documents.withColumn("_sha", F.sha2(plain_text(), 256))
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id", "_sha"]).drop("_sha"))
+    """The documents that `exact_copies` keeps, with all their columns; repeated rows stay once.
+
+    Only texts whose digest occurs more than once are moved and compared. The
+    other documents stay where they are read.
+    """
+    digest = F.sha2(plain_text(documents["text"]), 256)
+    repeated = written(documents.groupBy(digest.alias("sha")).count().where("count > 1").select("sha"), "repeated-digests")
+    suspects = documents.join(small_side(repeated), digest == repeated["sha"], "left_semi").select("doc_id", "text")
+    decided = written(exact_copies(suspects).groupBy("doc_id", "text_sha256", "kept").count(), "exact-copies")
+    dropped, twice = decided.where("not kept"), decided.where("kept and count > 1")
+
+    def of(rows: DataFrame) -> Column:
+        return documents["doc_id"].eqNullSafe(rows["doc_id"]) & (digest == rows["text_sha256"])
+
+    moved = small_side(dropped.unionByName(twice))
+    alone = documents.join(moved, of(moved), "left_anti")
+    if twice.isEmpty():
+        return alone
+    mark = "_" * (1 + max(map(len, documents.columns)))  # a name that no column has
+    again = documents.join(small_side(twice), of(twice), "left_semi").withColumn(mark, digest).dropDuplicates(["doc_id", mark]).drop(mark)
+    return alone.unionByName(again)
 
 
 def document_copies(spark, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from perfseries.llm.components import connected_components
-from perfseries.llm.storage import small_side, written
+from perfseries.llm.storage import join_groups, numbered, small_side, written
 from perfseries.llm.words import shingles, word_blocks
 from perfseries.sources.tables import read_table
 
@@ -181,6 +181,35 @@ def _across_groups(members: DataFrame, nodes: DataFrame, sets: DataFrame, groups
     return rows.groupBy("pack", "x", "y").applyInPandas(lambda group: _compare_block(group, percent), "a bigint, b bigint")
 
 
+def other_texts(documents: DataFrame) -> DataFrame:
+    """`own, text_key, node`: rows whose doc_id another text has too, with a number of their own above all ids.
+
+    Of the texts of one id the first keeps it.
+    """
+    texts = documents.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("own"), F.xxhash64("text").alias("text_key")).count()
+    first = texts.groupBy("own").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last")).where("first <> last")
+    others = written(texts.join(small_side(written(first, "shared-ids")), "own").where("text_key <> first").select("own", "text_key"), "shared-ids")
+    if others.isEmpty():
+        return others.withColumn("node", F.col("own"))
+    highest = documents.agg(F.max("doc_id")).first()[0]
+    return written(numbered(others, [F.asc("own"), F.asc("text_key")], "node").withColumn("node", F.col("node") + int(highest)), "shared-ids")
+
+
+def told_apart(documents: DataFrame, others: DataFrame) -> DataFrame:
+    """`documents` with the numbers of `other_texts` in place of the ids that they share."""
+    others = small_side(others)
+    joined = documents.join(others, (documents["doc_id"] == others["own"]) & (F.xxhash64(documents["text"]) == others["text_key"]), "left")
+    return joined.select(*[F.coalesce(others["node"], documents[c]).alias(c) if c == "doc_id" else documents[c] for c in documents.columns])
+
+
+def with_own_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """`rows` with the ids that `told_apart` replaced in a column."""
+    node, own = f"_node_of_{column}", f"_own_{column}"
+    back = small_side(others).select(F.col("node").alias(node), F.col("own").alias(own))
+    return (rows.join(back, F.col(column) == F.col(node), "left")
+            .select(*[F.coalesce(F.col(own), F.col(c)).alias(c) if c == column else F.col(c) for c in rows.columns]))
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """`doc_id, n_shingles, component_id, kept` for every row of `doc_id, text`.
 
@@ -188,14 +217,24 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     in either are in both. `component_id` is the smallest doc_id that links lead
     to, the document's own included. Texts without words are linked with nothing.
     Rows without a doc_id are not compared: they are kept, with a null component.
-    Rows that repeat a doc_id are one document when their texts are equal.
+    Rows that repeat a doc_id are one document when their texts are equal, and
+    documents of their own otherwise.
     """
+    others = other_texts(documents)
+    if others.isEmpty():
+        return _near_duplicates(documents, size, percent)
+    found = _near_duplicates(told_apart(documents, others), size, percent)
+    return with_own_ids(with_own_ids(found, others, "doc_id"), others, "component_id")
+
+
+def _near_duplicates(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """`near_duplicates` of documents whose ids stand for one text each."""
     rows = written(sketches(documents, size), "sketches")
     # Documents with equal sets: all but the smallest id follow that one.
     sets = (rows.where("doc_id is not null and set_key is not null").groupBy("set_key")
-            .agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last")).where("node <> last").select("set_key", "node"))
-    copies = written(rows.where("doc_id is not null").select("doc_id", "set_key").join(sets, "set_key").where("doc_id <> node")
-                     .select("doc_id", "node").distinct(), "equal-sets")
+            .agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("node <> last").select("set_key", "node", "n"))
+    same = join_groups(rows.where("doc_id is not null").select("doc_id", "set_key"), written(sets, "equal-sets"), "set_key", "n")
+    copies = written(same.where("doc_id <> node").select("doc_id", "node").distinct(), "equal-sets")
     nodes = (rows.where("doc_id is not null and set_key is not null")
              .join(small_side(copies.select("doc_id")), "doc_id", "left_anti").withColumnRenamed("doc_id", "node"))
     bands = nodes.select("node", F.explode("bands").alias("band"))
@@ -219,8 +258,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
 def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of `near_duplicates`, with all its columns; documents without an id stay."""
-    gone = near_duplicates(documents, size, percent).where("not kept").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti")
+    others = other_texts(documents)
+    shared = not others.isEmpty()
+    rows = told_apart(documents, others) if shared else documents
+    gone = written(_near_duplicates(rows, size, percent).where("not kept").select("doc_id").distinct(), "near-copies")
+    left = rows.join(small_side(gone), "doc_id", "left_anti").select(*documents.columns)
+    return with_own_ids(left, others, "doc_id") if shared else left
 
 
 def document_groups(spark, root: str) -> DataFrame:

@@ -40,11 +40,13 @@ class EliasFano:
             return np.full(len(values), -1)
         bucket, low = values >> self.low_bits, values & ((1 << int(self.low_bits)) - 1)
         at, end = self.ends[bucket] + 1 - bucket, self.ends[bucket + 1] - bucket
-        on = np.flatnonzero(at < end)
+        after = end.copy()
+        on = np.flatnonzero(at < after)
         while len(on):
-            on = on[self.low[at[on]] < low[on]]
-            at[on] += 1
-            on = on[at[on] < end[on]]
+            middle = (at[on] + after[on]) >> 1
+            less = self.low[middle] < low[on]
+            at[on[less]], after[on[~less]] = middle[less] + 1, middle[~less]
+            on = on[at[on] < after[on]]
         return np.where((at < end) & (self.low[np.minimum(at, self.n - 1)] == low), at, -1)
 
 

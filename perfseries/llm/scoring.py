@@ -24,7 +24,7 @@ from perfseries.llm.words import LOWER, Words, mix, split_words, text_blocks
 from perfseries.sources.tables import read_table
 
 #: Bytes of text packed together, and bytes of text for each shard of the counts.
-BLOCK_BYTES, SHARD_BYTES = 4 << 20, 24 << 20
+BLOCK_BYTES, SHARD_BYTES = 4 << 20, 12 << 20
 #: Hashes that stand for the start and the end of a text.
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),

@@ -18,8 +18,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from perfseries.llm.words import _BASE, _BYTE_CODE, _INVERSE, _power, mix, text_blocks
 from perfseries.sources.tables import read_table
@@ -27,6 +29,7 @@ from perfseries.sources.tables import read_table
 #: How pieces write a space.
 SPACE = "▁".encode()
 BLOCK_BYTES = 1 << 19
+DECODED_AT_ONCE = 1 << 20
 #: Tables of so many hash bits tell early which places start no piece; false hits are ruled out by the whole hash.
 FILTER_BITS = 17
 #: A share of a word's probability that counts as none, being within the error of sums.
@@ -80,10 +83,22 @@ class Vocabulary:
                 whole[codes >> np.uint64(64 - FILTER_BITS)] = True
             self.by_length[n] = longer, whole, codes, whole_ids
 
-    def decode(self, ids) -> str:
-        """The text that pieces stand for."""
-        text = b"".join(self.pieces[i] for i in ids)
-        return text[1:].decode("utf-8", "replace")
+        self.size = np.array([len(p) for p in self.pieces])
+        self.begin, self.text = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(self.pieces), np.uint8)
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts that runs of pieces stand for, each run ending before its place in `ends`.
+
+        The space that every text is given at its start goes again.
+        """
+        size = self.size[ids]
+        after = np.concatenate([[0], np.cumsum(size)])
+        data = self.text[np.arange(after[-1]) + np.repeat(self.begin[ids] - after[:-1], size)]
+        bounds = np.concatenate([[0], after[ends]])
+        inner = np.ones(len(data), bool)
+        inner[bounds[:-1][np.diff(bounds) > 0]] = False
+        offsets = bounds - np.concatenate([[0], np.cumsum(np.diff(bounds) > 0)])
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data[inner].tobytes())])
 
 
 @lru_cache(1)
@@ -307,21 +322,24 @@ def _segment(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, keys
             for key, a, b in zip(keys, ends[:-1], ends[1:])]
 
 
-def sample_segmentations(documents: DataFrame, model: bytes, k: int = 2) -> DataFrame:
+def sample_segmentations(documents: DataFrame, model: bytes, k: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
     """Up to `k` distinct segmentations of each whole text (`doc_id, text`): `doc_id, sample, pieces, log_prob, inclusion`.
 
     The draws depend on doc_id and the text only. `inclusion` is the chance that
     a segmentation is in such a sample, for weighting. A null or empty text has
     one segmentation without pieces; a text with fewer than `k` has them all,
-    but for those with a chance below 1e-12.
+    but for those with a chance below 1e-12. Columns named in `keep` follow.
     """
+    kept = documents.select(*keep)
+    schema = StructType(StructType.fromDDL(SAMPLES).fields + kept.schema.fields)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
         for batch in batches:
             done = 0
             for data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
-                ids = batch.column(0).slice(done, len(offsets) - 1)
+                rows = batch.slice(done, len(offsets) - 1)
+                ids = rows.column(0)
                 done += len(ids)
                 keys = ids.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
                 found = _segment(vocabulary, data, offsets, keys, k)
@@ -331,9 +349,28 @@ def sample_segmentations(documents: DataFrame, model: bytes, k: int = 2) -> Data
                 rank = np.concatenate([np.arange(len(text), dtype=np.int32) for text in found])
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(owner)), pa.array(rank), pa.ListArray.from_arrays(pa.array(begin), pa.array(np.concatenate(pieces))),
-                     pa.array(log, pa.float64()), pa.array(inclusion, pa.float64())],
-                    names=["doc_id", "sample", "pieces", "log_prob", "inclusion"])
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, SAMPLES)
+                     pa.array(log, pa.float64()), pa.array(inclusion, pa.float64()), *[c.take(pa.array(owner)) for c in rows.columns[2:]]],
+                    names=schema.names)
+    return documents.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(sample, schema)
+
+
+def decode_pieces(pieces: str, model: bytes) -> Column:
+    """The text that a column of pieces stands for; null pieces give null, no pieces an empty text."""
+    @F.arrow_udf(StringType())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _vocabulary(model)
+        for batch in batches:
+            size = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
+            ids = batch.flatten().to_numpy(zero_copy_only=False)
+            ends, texts, done = np.cumsum(size), [], 0
+            while done < len(ends):  # some million pieces at once
+                first = ends[done - 1] if done else 0
+                last = max(int(np.searchsorted(ends, first + DECODED_AT_ONCE, "right")), done + 1)
+                texts.append(vocabulary.decode(ids[first:ends[last - 1]], ends[done:last] - first))
+                done = last
+            whole = pa.concat_arrays(texts).cast(pa.string()) if texts else pa.array([], pa.string())
+            yield pc.if_else(batch.is_valid(), whole, None)
+    return decode(F.col(pieces))
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -343,5 +380,8 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def document_segmentations(spark, root: str) -> DataFrame:
-    """Two segmentations of every document."""
-    return sample_segmentations(read_table(spark, root, "documents"), read_model())
+    """Two segmentations of every document, each decoded again: `restored` tells whether the whole text came back."""
+    model = read_model()
+    documents = read_table(spark, root, "documents").withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    samples = sample_segmentations(documents, model, keep=("text_key",))
+    return samples.withColumn("restored", F.xxhash64(decode_pieces("pieces", model)) == F.col("text_key")).drop("text_key")

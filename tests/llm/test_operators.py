@@ -69,6 +69,27 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert (odd[4].component_id, odd[1].n_shingles, odd[None].component_id, odd[5].n_shingles) == (3, 0, None, 29_998)
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    """Made-up rows: id 7 stands for a near copy of document 3 and for another text, which must stay."""
+    words = [f"w{i}" for i in range(60)]
+    other = " ".join(f"x{i}" for i in range(30))
+    rows = [(3, " ".join(words)), (7, " ".join(words + ["more"])), (7, other), (7, other), (9, other), (9, "alone at last"), (None, " ".join(words))]
+    docs = spark.createDataFrame([(i, t, "k") for i, t in rows], "doc_id long, text string, node string")
+    groups = minhash.near_duplicates(docs)
+    assert groups.count() == len(rows)
+    left = ordered(minhash.drop_near_duplicates(docs).collect())
+    assert {t for _, t, _ in left} == {rows[0][1], other, "alone at last"} and len({(i, t) for i, t, _ in left if t == other}) == 1
+    assert (3, rows[0][1], "k") in left and (None, rows[0][1], "k") in left
+
+
+def test_exact_copies_leave_one_row_of_each_text(spark):
+    rows = [(1, "A b", "x"), (2, "a B", "y"), (2, "a b", "z"), (2, "c", "x"), (None, "c", "x"), (4, None, "x"), (5, "", "y"), (6, "alone", "x"), (6, "alone", "x")]  # made-up rows
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sha string")
+    left = copies.drop_exact_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted((str(r.doc_id), (r.text or "").lower()) for r in left.collect()) == [("2", "a b"), ("2", "c"), ("5", ""), ("6", "alone")]
+
+
 def test_learned_models_on_held_out_documents(spark, data_root, odd_docs):
     root = os.path.join(data_root, "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang").collect()}
@@ -124,15 +145,26 @@ def test_tool_calls(spark):
 
 
 def test_segmentations_round_trip(spark, odd_docs):
-    vocabulary = segmentations.Vocabulary(segmentations.read_model())
     texts = ["of the", "  two  spaces\n", "snö 漢字 \U0001f600"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = segmentations.sample_segmentations(docs, segmentations.read_model(), 4).collect()
-    assert all(vocabulary.decode(r.pieces) == texts[r.doc_id] for r in rows)
+    samples = segmentations.sample_segmentations(docs, segmentations.read_model(), 4)
+    rows = samples.select("*", segmentations.decode_pieces("pieces", segmentations.read_model()).alias("back")).collect()
+    assert all(r.back == texts[r.doc_id] for r in rows)
     assert len({(r.doc_id, tuple(r.pieces)) for r in rows}) == len(rows) > 6
     assert segmentations.sample_segmentations(odd_docs, segmentations.read_model(), 1).count() == odd_docs.count()
 
 
+def test_every_document_comes_back_from_its_pieces(spark, small, odd_docs, monkeypatch):
+    assert segmentations.document_segmentations(spark, small).where("not restored or restored is null").count() == 0
+    model = segmentations.read_model()
+    monkeypatch.setattr(segmentations, "DECODED_AT_ONCE", 5)
+    samples = segmentations.sample_segmentations(odd_docs, model, 1, ("text",)).coalesce(1)
+    back = samples.select("text", segmentations.decode_pieces("pieces", model).alias("back")).collect()
+    assert all(r.back == (r.text or "") for r in back) and len(back) == odd_docs.count()
+    empty = spark.createDataFrame([(None,), ([],)], "pieces array<int>").select(segmentations.decode_pieces("pieces", model)).collect()
+    assert [r[0] for r in empty] == [None, ""]
+
+
 def test_segmentations_are_drawn_without_replacement(spark):
     """The share of samples with a segmentation equals its chance when two are drawn one after the other."""
     model, word = segmentations.read_model(), spark.createDataFrame([(1, "ab")], "doc_id long, text string")
