@@ -1,26 +1,30 @@
-"""Main text of web pages, told from the template that the pages of a host share.
+"""Main text of web pages, told from the wrapper that the pages of a host share.
 
-The texts of all pages of a host are aligned by the path of elements above them.
-A text that many pages have at the same path belongs to the template; texts that
-vary are slots. The article is chosen from the slots: those inside an article or
-main element, or else all that lie in no element with another purpose.
+The pages of a host are aligned into a wrapper of constant texts and slots (see
+`wrappers`). The article is chosen from the slots. What lies inside an article
+or main element belongs to it in any case, so no text of an article is lost
+because other pages have it too.
 """
 
 from __future__ import annotations
 
 import html
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from perfseries.llm.storage import written
+from perfseries.llm.wrappers import PARTS, constants, element, leaf, merge
 from perfseries.sources.tables import read_table
 
 _TOKEN = re.compile(
@@ -45,6 +49,8 @@ INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "dat
                "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
+WRAPPERS = pa.schema([("host", pa.string()), ("part", pa.int32()), ("wrapper", pa.string())])
+
 #: Elements that do not count for the path of a text; their ends are often left out.
 LIGHT_TAGS = INLINE_TAGS | {"p", "li", "td", "tr", "dd", "dt", "option", "tbody"}
 
@@ -113,8 +119,8 @@ def _spare_article(elements: list[_Element]) -> None:
             x.other = 0
 
 
-def page_lines(page: str) -> list[tuple[int, str, bool]]:
-    """`key, text, inside` of each block of text outside elements with another purpose.
+def page_lines(page: str) -> list[tuple[int, str, bool, _Element]]:
+    """`key, text, inside, element` of each block of text outside elements with another purpose.
 
     References are decoded and white space is joined. `key` stands for the path
     (upper half) and the text (lower half); `inside` tells that the block lies in
@@ -155,21 +161,19 @@ def page_lines(page: str) -> list[tuple[int, str, bool]]:
         elif line:
             joined = " ".join(html.unescape("".join(line)).split())
             if joined:
-                lines.append((at.path << 32 | (crc32(joined.encode()) or 1), joined, at.inside))
+                lines.append((at.path << 32 | crc32(joined.encode()), joined, at.inside, at))
             line = []
     return lines
 
 
 def main_text(page: str | None, template: list[int] | None) -> str:
-    """The article's text of one page, one line per block, given the keys of its host's template texts."""
+    """The article's text of one page, one line per block, given the keys of its host's constant texts."""
     lines = page_lines(page or "")
-    known = set(template or ())
-    slots = [x for x in lines if x[0] not in known]
-    chosen = [text for _, text, inside in slots if inside]
+    chosen = [text for _, text, inside, _ in lines if inside]
     if not chosen:
-        # Either the article is elsewhere, or this one was saved so often that it looks like template.
-        chosen = max([text for _, text, _ in slots], [text for _, text, inside in lines if inside], key=lambda x: sum(map(len, x)))
-    return "\n".join(chosen or [text for _, text, _ in lines])
+        known = set(template or ())
+        chosen = [text for key, text, _, _ in lines if key not in known]
+    return "\n".join(chosen or [text for _, text, _, _ in lines])
 
 
 def page_host(url: str = "url") -> Column:
@@ -177,28 +181,65 @@ def page_host(url: str = "url") -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#:]*)", 1))
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def text_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The distinct keys of each page's texts, and for each path its key without a text."""
-    for pages in batches:
-        found = ({key for key, _, _ in page_lines(page.as_py() or "")} for page in pages)
-        yield pa.array([sorted(keys | {key >> 32 << 32 for key in keys}) for keys in found], pa.list_(pa.int64()))
-
-
-def learn_templates(pages: DataFrame, least: int = 3, share: float = 0.25) -> DataFrame:
-    """`host, template`: keys of the texts that belong to each host's template, from all its pages (`url, html`).
-
-    Such a text is on `least` pages or more, and on at least `share` of those with
-    texts at its path. Pages with the same texts count once. The share also bounds
-    the template: it has at most 1 / `share` times the texts of a mean page.
+def page_wrapper(page: str) -> list:
+    """A page as the wrapper of itself: the elements that hold text, and its texts."""
+    root, nodes = element(""), {}
+    for key, _, inside, at in page_lines(page):
+        above = []
+        while at.above and at not in nodes:
+            above.append(at)
+            at = at.above
+        holder = nodes.get(at, root)
+        for x in reversed(above):
+            nodes[x] = element(x.name)
+            holder[PARTS].append(nodes[x])
+            holder = nodes[x]
+        holder[PARTS].append(leaf(key & 0xFFFFFFFF, None if inside else key))
+    return root
+
+
+def infer_wrappers(pages: DataFrame, groups: int = 200) -> DataFrame:
+    """`host, wrapper` of each host, from all its pages (`url, html`).
+
+    Each task aligns its own pages. The wrappers of a host are then merged in
+    groups, and those of the groups once more, so a host may have any share of
+    the pages.
     """
-    texts = pages.select(page_host().alias("host"), text_keys("html").alias("keys")).distinct()
-    counts = texts.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    counts = written(counts.withColumn("path", F.shiftright("key", 32)), "text-counts")
-    is_path = F.col("key") == F.shiftleft("path", 32)
-    paths = counts.where(is_path).select("host", "path", F.col("n").alias("pages"))
-    return (counts.where(~is_path).join(paths, ["host", "path"]).where(F.col("n") >= F.col("pages") * share)
-            .groupBy("host").agg(F.collect_list("key").alias("template")))
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, seen = {}, set()
+        for batch in batches:
+            for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+                fresh = page_wrapper(page.as_py() or "")
+                content = hash((host, str(fresh)))
+                if content in seen:  # the same page, saved again
+                    continue
+                seen.add(content)
+                if host in found:
+                    merge(found[host], fresh)
+                else:
+                    found[host] = fresh
+        part = TaskContext.get().partitionId()
+        for host, wrapper in found.items():
+            yield pa.RecordBatch.from_pydict({"host": [host], "part": [part], "wrapper": [json.dumps(wrapper)]}, WRAPPERS)
+
+    def combine(frame: pd.DataFrame) -> pd.DataFrame:
+        first, *others = map(json.loads, frame.sort_values(["part", "wrapper"]).wrapper)
+        for other in others:
+            merge(first, other)
+        return pd.DataFrame({"host": frame.host.iloc[:1], "part": frame.part.iloc[:1], "wrapper": json.dumps(first)})
+
+    schema = "host string, part int, wrapper string"
+    aligned = pages.select(page_host().alias("host"), "html").mapInArrow(align, schema)
+    grouped = aligned.groupBy("host", F.pmod("part", F.lit(groups))).applyInPandas(lambda _, frame: combine(frame), schema)
+    return grouped.groupBy("host").applyInPandas(combine, schema).select("host", "wrapper")
+
+
+def learn_templates(pages: DataFrame, least: int = 3) -> DataFrame:
+    """`host, template`: keys of the texts that are constant in each host's wrapper, on `least` different pages or more."""
+    @F.arrow_udf(ArrayType(LongType()))
+    def keys(wrappers: pa.Array) -> pa.Array:
+        return pa.array([constants(json.loads(w), least) for w in wrappers.to_pylist()], pa.list_(pa.int64()))
+    return infer_wrappers(pages).select("host", keys("wrapper").alias("template"))
 
 
 @F.arrow_udf(StringType())

@@ -70,3 +70,15 @@ def numbered(rows: DataFrame, order: list[Column], name: str, within: str | None
     here = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order))
     return (ranges.withColumn("_here", here).join(F.broadcast(counts), ["_range", *group])
             .withColumn(name, F.col("_before") + F.col("_here")).drop("_range", "_tie", "_here", "_before"))
+
+
+def without_repeats(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """`rows` with those that are equal in some narrow columns kept once. Only repeated rows are moved."""
+    repeated = written(rows.groupBy(*columns).count().where("count > 1").select(*columns), "repeats")
+    if repeated.isEmpty():
+        return rows
+    marked = small_side(repeated).select(*[F.col(c).alias(f"_repeated_{c}") for c in columns])
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_repeated_{c}"))
+    return rows.join(marked, same, "left_anti").unionByName(rows.join(marked, same, "left_semi").dropDuplicates(columns))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfseries.llm.storage import written
+from perfseries.llm.storage import without_repeats, written
 from perfseries.session import new_work_dir
 from perfseries.sources.tables import read_table
 
@@ -49,6 +49,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")) \
         .withColumn("digest", F.sha2("payload", 256))
+    rows = without_repeats(rows, ["page_id", "url", "digest"])
     firsts = (rows.where(F.octet_length("payload") >= SMALLEST_REVISIT).groupBy("digest")
               .agg(F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("first"), F.count("*").alias("n")).where("n > 1")
               .select("digest", F.col("first.page_id").alias("first_id"), F.col("first.url").alias("first_url")))
