@@ -12,6 +12,7 @@ from perfseries.plans import audit as A
 from perfseries.plans import fleet as P
 from perfseries.plans.capture_report import capture_legends, capture_series
 from perfseries.plans.captures import CaptureOptions, capture_frames
+from perfseries.plans.host_history import host_settings, missing_history
 from perfseries.session import new_work_dir
 from perfseries.sources.tables import read_table
 
@@ -104,3 +105,18 @@ def pcm_partition_share(spark: SparkSession, root: str) -> DataFrame:
 def partition_sizing(spark: SparkSession, root: str) -> DataFrame:
     """Each partition's processor entitlement compared with its use."""
     return P.partition_sizing(read_table(spark, root, "pcm_documents"), read_table(spark, root, "console_feeds"))
+
+
+def io_server_load(spark: SparkSession, root: str) -> DataFrame:
+    """Which partitions load each I/O server with storage and network traffic."""
+    return P.io_server_load(read_table(spark, root, "pcm_documents"), read_table(spark, root, "console_feeds"))
+
+
+def host_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's software levels, machine and capture settings over time."""
+    return host_settings(_captures(spark, root))
+
+
+def find_missing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in each host's stored history, and the capture files that could fill them."""
+    return missing_history(read_table(spark, root, "points"), _captures(spark, root))

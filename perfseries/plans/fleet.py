@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perfseries.functions.capture import measurement_name
+from perfseries.functions.pcm import first_or_zero
 from perfseries.functions.series import time_bucket, utc_date
 from perfseries.operators.pcm import SPECS_BY_QUERY, flatten_samples, one_per_identity, valid_pcm_samples
 from perfseries.plans.captures import PROCESS_TAGS, CaptureFrames, sample_points
 from perfseries.plans.pcm import pcm_samples
+from perfseries.sources.tables import written
 
 
 def _section_points(frames: CaptureFrames, *measurements: str) -> DataFrame:
@@ -98,3 +100,35 @@ def partition_sizing(documents: DataFrame, feeds: DataFrame) -> DataFrame:
         F.count("*").alias("samples"), F.max_by("entitled", "ts").alias("entitled"), F.avg("used").alias("used_mean"),
         F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY used)").alias("used_p95"), F.max("used").alias("used_peak"),
         F.avg((F.col("used") > F.col("entitled")).cast("double")).alias("over"))
+
+
+def io_server_load(documents: DataFrame, feeds: DataFrame, every: str = "5 minutes") -> DataFrame:
+    """``system, bucket, vios_id, partition, vios, storage, network, share``:
+    the storage and network bytes that each partition moves through each I/O server.
+
+    Both are means over all the partition's samples in the bucket, those without
+    traffic there included. `share` is the partition's part of all that goes
+    through the server; `vios` is the name it had last.
+    """
+    samples = written(_latest_first(documents, feeds).filter(F.col("ts").isNotNull()).select("system", "ts", "doc_id", "sample.lparsUtil", "sample.viosUtil"), "io-samples")
+
+    def adapters(path: str, metric: str, kind: str) -> Column:
+        moved = F.transform(path, lambda a: F.struct(a["viosId"].alias("vios_id"), F.lit(kind).alias("kind"), first_or_zero(a[metric]).alias("bytes")))
+        return F.coalesce(moved, F.array().cast("array<struct<vios_id:bigint,kind:string,bytes:double>>"))
+
+    used = F.concat(adapters("p.storage.virtualFiberChannelAdapters", "transmittedBytes", "storage"),
+                    adapters("p.storage.genericVirtualAdapters", "transmittedBytes", "storage"),
+                    adapters("p.network.virtualEthernetAdapters", "transferredBytes", "network"))
+    once = (samples.select("system", "ts", "doc_id", F.explode("lparsUtil").alias("p")).filter("p.name <> ''")
+            .groupBy("system", F.col("p.name").alias("partition"), "ts").agg(F.max_by(used, "doc_id").alias("used"))
+            .withColumn("bucket", time_bucket(F.col("ts"), every)))
+    keys = ["system", "bucket", "partition"]
+    total = {kind: F.sum(F.when(F.col("a.kind") == kind, F.col("a.bytes")).otherwise(0.0)).alias(kind) for kind in ("storage", "network")}
+    moved = (once.select(*keys, F.explode("used").alias("a")).filter("a.vios_id <> 0").groupBy(*keys, F.col("a.vios_id").alias("vios_id")).agg(*total.values())
+             .join(once.groupBy(*keys).agg(F.count("*").alias("n")), keys)
+             .withColumns({kind: F.col(kind) / F.col("n") for kind in total}).withColumn("both", F.col("storage") + F.col("network")))
+    server = moved.groupBy("system", "bucket", "vios_id").agg(F.sum("both").alias("whole"))
+    names = (samples.select("system", "ts", "doc_id", F.explode("viosUtil").alias("v")).filter("v.name <> ''")
+             .groupBy("system", F.col("v.id").alias("vios_id")).agg(F.max_by("v.name", F.struct("ts", "doc_id")).alias("vios")))
+    return (moved.join(server, ["system", "bucket", "vios_id"]).join(names, ["system", "vios_id"], "left")
+            .select("system", "bucket", "vios_id", "partition", "vios", "storage", "network", F.when(F.col("whole") != 0, F.col("both") / F.col("whole")).alias("share")))

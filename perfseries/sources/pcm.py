@@ -49,7 +49,7 @@ SAMPLE_SCHEMA = _struct([
             "assignedProcUnits", "utilizedProcUnits", "availableProcUnits")))),
     ])),
     T.StructField("viosUtil", T.ArrayType(_struct([
-        _s("name"),
+        _s("id", T.LongType()), _s("name"),
         T.StructField("storage", _struct([
             T.StructField("genericPhysicalAdapters", T.ArrayType(_IO_ADAPTER)),
             T.StructField("fiberChannelAdapters", T.ArrayType(_IO_ADAPTER)),

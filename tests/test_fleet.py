@@ -9,7 +9,9 @@ from perfseries.operators import history as H
 from perfseries.plans import audit, fleet
 from perfseries.plans.capture_report import capture_legends, capture_series
 from perfseries.plans.captures import CaptureOptions, capture_frames
+from perfseries.plans.host_history import host_settings, missing_history
 from perfseries.plans.pcm import import_pcm
+from perfseries.sources.line_protocol import exported_points, parse_points, rejected_lines
 from perfseries.sources.saved import read_saved_responses, saved_documents, saved_feeds
 from tests.conftest import lines_frame
 from tests.fixtures import AIX, LINUX_SEMICOLON, PARTITION_DOC, PARTITION_LINK_FEED, SYSTEM_DOC, SYSTEM_LINK_FEED, SYSTEM_LIST_FEED
@@ -147,3 +149,50 @@ def test_partition_shares_and_sizes(spark):
     assert shares == {20: ("app1", 0.9, 4.5, 0.2), 40: ("app1", 0.1, None, None)}
     size = fleet.partition_sizing(documents, feeds).first()
     assert (size.samples, size.entitled, size.used_mean, size.used_p95, size.used_peak, size.over) == (2, 0.5, 0.5, 0.9, 0.9, 0.5)
+
+
+def test_load_of_io_servers(spark):
+    vfc = '"virtualFiberChannelAdapters": [{"wwpn": "c050", "physicalPortWWPN": "1000", "viosId": 1'
+    busy = PARTITION_DOC.replace(vfc, vfc + ', "transmittedBytes": [30]').replace('"vswitchId": 0, ', '"vswitchId": 0, "viosId": 1, "transferredBytes": [50], ')
+    other = busy.replace("app1", "app2").replace("[30]", "[10]").replace("[50]", "[]")
+    partition = "/rest/api/pcm/ManagedSystem/u1/LogicalPartition/p1/d1.json"
+    documents = spark.createDataFrame(
+        [(1, datetime(2024, 1, 1), partition, busy), (2, datetime(2024, 1, 1), partition, PARTITION_DOC.replace("11:24:30", "11:24:00").replace('"viosId": 1', '"viosId": 0')),
+         (3, datetime(2024, 1, 1), partition, other), (4, datetime(2024, 1, 1), "/rest/api/pcm/ManagedSystem/u1/s1.json", SYSTEM_DOC.replace('"name": "vios1"', '"id": 1, "name": "vios1"'))],
+        "doc_id long, fetched_at timestamp, path string, body string")
+    feeds = spark.createDataFrame([(1, "/rest/api/uom/ManagedSystem", SYSTEM_LIST_FEED), (2, "/rest/api/pcm/ManagedSystem/u1/ProcessedMetrics", SYSTEM_LINK_FEED),
+                                   (3, "/rest/api/pcm/ManagedSystem/u1/LogicalPartition/p1", PARTITION_LINK_FEED)], "feed_id long, path string, xml string")
+    found = {(r.partition, r.vios_id): (r.vios, r.storage, r.network, r.share) for r in fleet.io_server_load(documents, feeds).collect()}
+    assert found == {("app1", 1): ("vios1", 15.0, 25.0, 0.8), ("app2", 1): ("vios1", 10.0, 0.0, 0.2), ("app1", 2): (None, 0.0, 0.0, None), ("app2", 2): (None, 0.0, 0.0, None)}
+
+
+def test_settings_and_holes_of_hosts(spark):
+    levels = [("1", 0, "7.1"), ("2", 10, "7.1"), ("4", 30, "7.2"), ("3", 20, "7.2"), ("5", 40, "7.1")]
+    lines = lines_frame(spark, capture("z", 0, 1), "/c/z.nmon", 900)
+    for i, (name, minute, level) in enumerate(levels):
+        lines = lines.unionByName(lines_frame(spark, capture("a", minute, minute + 5, os_line=f"AAA,AIX,{level},x" if name != "2" else "AAA,user"), f"/c/{name}.nmon", 100 * i))
+    frames = capture_frames(lines)
+    periods = [(r.period, r.value, (r.since - NOON).seconds // 60, (r.until - NOON).seconds // 60, r.files) for r in host_settings(frames).filter("host = 'a' and key = 'AIX'").orderBy("period").collect()]
+    assert periods == [(1, "7.1,x", 0, 5, 1), (2, "7.2,x", 20, 35, 2), (3, "7.1,x", 40, 45, 1)]
+    points = spark.createDataFrame([("M", NOON + timedelta(minutes=m), h, "x", 1.0, {}) for h, m in (("a", 0), ("a", 15), ("a", 40), ("a", 40), ("b", 45), ("b", 61), ("b", 90), (None, 500), ("c", 80))], POINTS)
+    holes = {(r.host, r.start and (r.start - NOON).seconds // 60, r.stop and (r.stop - NOON).seconds // 60): [f[3] for f in r.files] for r in missing_history(points, frames).collect()}
+    # File 2 has a snapshot at the hole's start and not inside it, 5 one at its end.
+    assert holes == {("a", 15, 40): ["3", "4"], ("a", 40, None): ["5"], ("b", 45, 61): [], ("b", 61, 90): [], ("z", None, None): ["z"]}
+
+
+def test_exported_lines(spark):
+    text = r"""MEM,host=lp1,name=Real\ free value=12.5 1711321200000000000
+A\ b\,c=d,name=x\=y,k\ 1=v\,2 value=3i -1000000000
+MEM,host=lp1,name=Real\ free value=12.5 1711321200000000000
+M,name=a,name=b value=1 0
+M,host=a value=1 0
+M,name= value=1 0
+M,name=a value=nan 0
+M,name=a value=1
+nonsense
+# comment
+"""
+    parsed = parse_points(spark.createDataFrame([(line,) for line in text.split("\n")], "value string"))
+    assert sorted((r.measurement, r.ts.year, r.host, r.name, r.value, r.tags) for r in exported_points(parsed).collect()) == [
+        ("A b,c=d", 1969, None, "x=y", 3.0, {"k 1": "v,2"}), ("MEM", 2024, "lp1", "Real free", 12.5, {})]
+    assert rejected_lines(parsed).count() == 6
