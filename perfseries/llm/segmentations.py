@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from perfseries.llm.words import _BASE, _BYTE_CODE, _INVERSE, _power, mix, text_blocks
 from perfseries.sources.tables import read_table
@@ -29,7 +29,7 @@ from perfseries.sources.tables import read_table
 #: How pieces write a space.
 SPACE = "▁".encode()
 BLOCK_BYTES = 1 << 19
-DECODED_AT_ONCE = 1 << 20
+DECODED_AT_ONCE = 1 << 17
 #: Tables of so many hash bits tell early which places start no piece; false hits are ruled out by the whole hash.
 FILTER_BITS = 17
 #: A share of a word's probability that counts as none, being within the error of sums.
@@ -44,6 +44,11 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODE[data] * _power(_BASE, len(data)))])
 
 
+def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """UTF-8 bytes of consecutive texts as an array of texts."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data.tobytes())])
+
+
 class Vocabulary:
     """The pieces of a model file, with log weights by rank: earlier pieces are likelier (Zipf's law).
 
@@ -98,7 +103,7 @@ class Vocabulary:
         inner = np.ones(len(data), bool)
         inner[bounds[:-1][np.diff(bounds) > 0]] = False
         offsets = bounds - np.concatenate([[0], np.cumsum(np.diff(bounds) > 0)])
-        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data[inner].tobytes())])
+        return as_texts(data[inner], offsets)
 
 
 @lru_cache(1)
@@ -322,24 +327,23 @@ def _segment(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, keys
             for key, a, b in zip(keys, ends[:-1], ends[1:])]
 
 
-def sample_segmentations(documents: DataFrame, model: bytes, k: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
+def sample_segmentations(documents: DataFrame, model: bytes, k: int = 2, restored: bool = False) -> DataFrame:
     """Up to `k` distinct segmentations of each whole text (`doc_id, text`): `doc_id, sample, pieces, log_prob, inclusion`.
 
     The draws depend on doc_id and the text only. `inclusion` is the chance that
     a segmentation is in such a sample, for weighting. A null or empty text has
     one segmentation without pieces; a text with fewer than `k` has them all,
-    but for those with a chance below 1e-12. Columns named in `keep` follow.
+    but for those with a chance below 1e-12. On request each segmentation is
+    decoded where it was made, and `restored` tells whether the whole text came back.
     """
-    kept = documents.select(*keep)
-    schema = StructType(StructType.fromDDL(SAMPLES).fields + kept.schema.fields)
+    schema = SAMPLES + (", restored boolean" if restored else "")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
         for batch in batches:
             done = 0
             for data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
-                rows = batch.slice(done, len(offsets) - 1)
-                ids = rows.column(0)
+                ids = batch.column(0).slice(done, len(offsets) - 1)
                 done += len(ids)
                 keys = ids.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
                 found = _segment(vocabulary, data, offsets, keys, k)
@@ -347,11 +351,13 @@ def sample_segmentations(documents: DataFrame, model: bytes, k: int = 2, keep: t
                 begin = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
                 owner = np.repeat(np.arange(len(found)), [len(text) for text in found])
                 rank = np.concatenate([np.arange(len(text), dtype=np.int32) for text in found])
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(owner)), pa.array(rank), pa.ListArray.from_arrays(pa.array(begin), pa.array(np.concatenate(pieces))),
-                     pa.array(log, pa.float64()), pa.array(inclusion, pa.float64()), *[c.take(pa.array(owner)) for c in rows.columns[2:]]],
-                    names=schema.names)
-    return documents.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(sample, schema)
+                columns = {"doc_id": ids.take(pa.array(owner)), "sample": pa.array(rank),
+                           "pieces": pa.ListArray.from_arrays(pa.array(begin), pa.array(np.concatenate(pieces))),
+                           "log_prob": pa.array(log, pa.float64()), "inclusion": pa.array(inclusion, pa.float64())}
+                if restored:
+                    columns["restored"] = pc.equal(vocabulary.decode(np.concatenate(pieces), begin[1:]), as_texts(data, offsets).take(pa.array(owner)))
+                yield pa.RecordBatch.from_pydict(columns)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, schema)
 
 
 def decode_pieces(pieces: str, model: bytes) -> Column:
@@ -363,7 +369,7 @@ def decode_pieces(pieces: str, model: bytes) -> Column:
             size = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
             ids = batch.flatten().to_numpy(zero_copy_only=False)
             ends, texts, done = np.cumsum(size), [], 0
-            while done < len(ends):  # some million pieces at once
+            while done < len(ends):  # a block of pieces at once
                 first = ends[done - 1] if done else 0
                 last = max(int(np.searchsorted(ends, first + DECODED_AT_ONCE, "right")), done + 1)
                 texts.append(vocabulary.decode(ids[first:ends[last - 1]], ends[done:last] - first))
@@ -381,7 +387,4 @@ def read_model(path: str | None = None) -> bytes:
 
 def document_segmentations(spark, root: str) -> DataFrame:
     """Two segmentations of every document, each decoded again: `restored` tells whether the whole text came back."""
-    model = read_model()
-    documents = read_table(spark, root, "documents").withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    samples = sample_segmentations(documents, model, keep=("text_key",))
-    return samples.withColumn("restored", F.xxhash64(decode_pieces("pieces", model)) == F.col("text_key")).drop("text_key")
+    return sample_segmentations(read_table(spark, root, "documents"), read_model(), restored=True)

@@ -158,9 +158,9 @@ def test_every_document_comes_back_from_its_pieces(spark, small, odd_docs, monke
     assert segmentations.document_segmentations(spark, small).where("not restored or restored is null").count() == 0
     model = segmentations.read_model()
     monkeypatch.setattr(segmentations, "DECODED_AT_ONCE", 5)
-    samples = segmentations.sample_segmentations(odd_docs, model, 1, ("text",)).coalesce(1)
-    back = samples.select("text", segmentations.decode_pieces("pieces", model).alias("back")).collect()
-    assert all(r.back == (r.text or "") for r in back) and len(back) == odd_docs.count()
+    samples = segmentations.sample_segmentations(odd_docs, model, 1, restored=True).coalesce(1)
+    back = samples.select("restored", segmentations.decode_pieces("pieces", model).alias("back")).collect()
+    assert sorted(r.back for r in back) == sorted(r.text or "" for r in odd_docs.collect()) and all(r.restored for r in back)
     empty = spark.createDataFrame([(None,), ([],)], "pieces array<int>").select(segmentations.decode_pieces("pieces", model)).collect()
     assert [r[0] for r in empty] == [None, ""]
 
