@@ -88,17 +88,16 @@ class Vocabulary:
                 whole[codes >> np.uint64(64 - FILTER_BITS)] = True
             self.by_length[n] = longer, whole, codes, whole_ids
 
-        self.size = np.array([len(p) for p in self.pieces])
-        self.begin, self.text = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(self.pieces), np.uint8)
+        self.texts = pa.array(self.pieces, pa.large_binary())
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts that runs of pieces stand for, each run ending before its place in `ends`.
 
         The space that every text is given at its start goes again.
         """
-        size = self.size[ids]
-        after = np.concatenate([[0], np.cumsum(size)])
-        data = self.text[np.arange(after[-1]) + np.repeat(self.begin[ids] - after[:-1], size)]
+        taken = self.texts.take(pa.array(ids))  # Arrow lays the pieces end to end
+        after = np.frombuffer(taken.buffers()[1], np.int64) if len(ids) else np.zeros(1, np.int64)
+        data = np.frombuffer(taken.buffers()[2] or b"", np.uint8)[:after[-1]]
         bounds = np.concatenate([[0], after[ends]])
         inner = np.ones(len(data), bool)
         inner[bounds[:-1][np.diff(bounds) > 0]] = False
