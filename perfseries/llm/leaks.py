@@ -33,6 +33,9 @@ COMMON = """A About After All Also And Another Any Are As At Because Before Both
     Los Mientras No Para Pero Por Porque Qué Quién Se Según Sin Sobre Sus También Todos Una Unos Y""".split()
 _NAME = rf"(?<![\p{{L}}#])(?!(?:{'|'.join(sorted(set(COMMON)))})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}\p{{L}}*"
 _SPACE = r"[ \t\n\x0B\f\r]+"
+#: German writes all nouns with a capital. A word behind an article, or behind "ein" and an adjective, is a noun and no name.
+_NOUN = (rf"(?<!\p{{L}})(?:(?i:der|die|das|den|dem|des|im|ins|zum|zur|beim|vom){_SPACE}"
+         rf"|(?i:[kmds]?ein(?:e[mnrs]?)?){_SPACE}(?:\p{{Ll}}+e[mnrs]?{_SPACE})?)(\p{{Lu}}\p{{L}}+)")
 
 
 def template(text: Column) -> Column:
@@ -49,6 +52,11 @@ def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(text, _SPACE, " ")), " ")
 
 
+def nouns(text: Column) -> Column:
+    """The capitalised words that a text itself shows to be nouns, in lower case."""
+    return F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_NOUN), 1)), F.lower)
+
+
 def windows(texts: DataFrame, key: str, at: str, size: int) -> DataFrame:
     """`key, at, hash`: one row per run of `size` template words; none for shorter texts.
 
@@ -83,7 +91,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, s
     Each passage counts by itself; words put in or left out, up to half the item's
     length, do not end it. `changed` tells that some windows are only found with
     other values; of several passages, the fullest counts, and a verbatim one
-    before a changed one. Items and documents with fewer than `size` words, null
+    before a changed one. Only names, numbers and units may change: a capitalised
+    word that either text uses as a noun (`der Hund`) must be the same. Items and documents with fewer than `size` words, null
     texts and null ids give no rows.
     """
     questions = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
@@ -103,20 +112,26 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, s
             .groupBy("doc_id", "item_id", "total").agg(F.collect_set("places").alias("passages")))
     held = written(held, "held-items")
     ids = written(held.select("doc_id").distinct(), "leaky-documents")
-    texts = docs.join(small_side(ids), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("doc_words"))
-    questions = questions.select("item_id", words(F.col("text")).alias("item_words"), words(template(F.col("text"))).alias("item_template"))
+    texts = docs.join(small_side(ids), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("doc_words"), nouns(F.col("text")).alias("doc_nouns"))
+    questions = questions.select("item_id", words(F.col("text")).alias("item_words"), words(template(F.col("text"))).alias("item_template"),
+                                 nouns(F.col("text")).alias("item_nouns"))
 
     def place(p: Column) -> Column:
         return F.struct((p["at"] - p["item_at"]).alias("start"), p["item_at"].alias("item_at"), _slots(p, size).alias("slots"))
 
     passages = (held.join(texts, "doc_id").join(questions, "item_id")
-                .select("doc_id", "item_id", "total", F.explode(F.transform("passages", lambda places: F.transform(places, place))).alias("places")))
+                .select("doc_id", "item_id", "total", F.array_union("item_nouns", "doc_nouns").alias("nouns"), F.explode(F.transform("passages", lambda places: F.transform(places, place))).alias("places")))
     # Where one old value has two new ones, the windows with that start are another question.
     values = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(
         p["slots"], lambda s: F.struct(p["start"].alias("start"), s["old"].alias("old"), s["new"].alias("new"))))))
     clashes = F.filter("values", lambda a: F.exists(
         "values", lambda b: (a["start"] == b["start"]) & (a["old"] == b["old"]) & (a["new"] != b["new"])))
-    kept = F.filter("places", lambda p: ~F.array_contains(F.transform("clashes", lambda c: c["start"]), p["start"]))
+
+    def other_noun(s: Column) -> Column:
+        noun = lambda value: F.array_contains("nouns", F.regexp_extract(value, r"\p{L}+", 0))
+        return s["kind"].contains("#name") & (s["old"] != s["new"]) & (noun(s["old"]) | noun(s["new"]))
+
+    kept = F.filter("places", lambda p: ~F.array_contains(F.transform("clashes", lambda c: c["start"]), p["start"]) & ~F.exists(p["slots"], other_noun))
     same = F.filter("places", lambda p: ~F.exists(p["slots"], lambda s: s["old"] != s["new"]))
     return (passages.withColumn("values", values).withColumn("clashes", clashes).withColumn("places", kept).where(enough)
             .select("doc_id", "item_id", (_found(F.col("places")) / F.col("total")).alias("found"), (_found(same) == _found(F.col("places"))).alias("same"))

@@ -22,7 +22,7 @@ from perfseries.sources.tables import read_table
 CRLF = "\r\n"
 #: Smaller payloads are always stored whole.
 SMALLEST_REVISIT = 100
-RECORD_SCHEMA = ("type string, record_id string, concurrent_to string, refers_to string, target_uri string, "
+RECORD_SCHEMA = ("type string, record_id string, concurrent_to array<string>, refers_to string, target_uri string, "
                  "declared_digest string, payload_digest string, payload_bytes bigint, block binary")
 
 
@@ -92,17 +92,19 @@ def parse_archive(data: bytes) -> Iterator[dict]:
         end = data.find(b"\r\n\r\n", at)
         if end < 0:
             return
-        fields = {}
+        fields, concurrent = {}, []
         for line in data[at:end].decode("utf-8", "replace").split(CRLF)[1:]:
             name, _, value = line.partition(":")
             fields[name.strip().lower()] = value.strip()
+            if name.strip().lower() == "warc-concurrent-to":  # the one field that may be repeated
+                concurrent.append(value.strip())
         start = end + 4
         stop = start + int(fields.get("content-length") or 0)
         block = data[start:stop]
         http = fields.get("content-type", "").startswith("application/http")
         payload = block.partition(b"\r\n\r\n")[2] if http else block
         yield {"type": fields.get("warc-type"), "record_id": fields.get("warc-record-id"),
-               "concurrent_to": fields.get("warc-concurrent-to"), "refers_to": fields.get("warc-refers-to"),
+               "concurrent_to": concurrent, "refers_to": fields.get("warc-refers-to"),
                "target_uri": fields.get("warc-target-uri"), "declared_digest": fields.get("warc-payload-digest"),
                "payload_digest": hashlib.sha256(payload).hexdigest(), "payload_bytes": len(payload), "block": block}
         at = data.find(b"WARC/", stop)
@@ -111,8 +113,8 @@ def parse_archive(data: bytes) -> Iterator[dict]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives in a folder (see `RECORD_SCHEMA`)."""
     names = [part.split()[0] for part in RECORD_SCHEMA.split(", ")]
-    kinds = [pa.int64() if n == "payload_bytes" else pa.binary() if n == "block" else pa.string() for n in names]
-    schema = pa.schema(list(zip(names, kinds)))
+    kinds = {"payload_bytes": pa.int64(), "block": pa.binary(), "concurrent_to": pa.list_(pa.string())}
+    schema = pa.schema([(n, kinds.get(n, pa.string())) for n in names])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,19 +130,31 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: `capture_id, response, request, metadata`.
-
-    Requests and metadata records find their response or revisit through
-    WARC-Concurrent-To. Parts that are missing are null, so a request without a
-    response is still a row.
+    """One nested row per capture: `capture_id, response, requests, metadata`, the last two being arrays.
+
+    A request or metadata record belongs to the response or revisit that it names
+    in WARC-Concurrent-To, or that names it there; some writers do one, some the
+    other. Of several, the smallest id counts. Parts that are missing are null, so
+    requests without a response are still a row, shared with the metadata records
+    that name the same missing one. Records without any id go by their payload's digest.
+    `records` is read several times and best a written table.
     """
-    cols = [F.col(c) for c in records.columns]
+    main = F.col("type").isin("response", "revisit")
+    responses, parts = records.where(main), records.where(F.col("type").isin("request", "metadata"))
+    ids = responses.select(F.col("record_id").alias("capture_id")).distinct()
+    named = parts.select("record_id", F.explode("concurrent_to").alias("capture_id")).join(ids, "capture_id", "left_semi")
+    naming = responses.select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture_id"))
+    links = named.unionByName(naming).groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+    row = F.struct(*records.columns)
+
+    def of(kind: str) -> Column:
+        found = F.array_sort(F.collect_list(F.when(F.col("type") == kind, row)))
+        return F.when(F.size(found) > 0, found)
 
-    def part(kinds: list[str], key: str, name: str) -> DataFrame:
-        return records.where(F.col("type").isin(kinds)).select(F.col(key).alias("capture_id"), F.struct(*cols).alias(name))
-    return (part(["response", "revisit"], "record_id", "response")
-            .join(part(["request"], "concurrent_to", "request"), "capture_id", "full")
-            .join(part(["metadata"], "concurrent_to", "metadata"), "capture_id", "full"))
+    home = F.coalesce("capture_id", F.array_min("concurrent_to"), "record_id", "payload_digest")
+    others = (parts.join(links, "record_id", "left").withColumn("capture_id", home).groupBy("capture_id")
+              .agg(of("request").alias("requests"), of("metadata").alias("metadata")))
+    return responses.select(F.col("record_id").alias("capture_id"), row.alias("response")).join(others, "capture_id", "full")
 
 
 def archived_pages(spark, root: str) -> DataFrame:
@@ -151,9 +165,10 @@ def archived_pages(spark, root: str) -> DataFrame:
     """
     path = new_work_dir(spark, "archives") + "/warc"
     write_archives(read_table(spark, root, "pages"), path)
-    # Written once, since the archives would otherwise be read again for the responses referred to.
-    captures = written(assemble_captures(read_archives(spark, path)).select(
-        "capture_id", F.get_json_object(F.col("metadata.block").cast("string"), "$.page_id").cast("long").alias("page_id"),
+    # Written once without the payloads, of which only length and digest are needed.
+    records = written(read_archives(spark, path).withColumn("block", F.when(F.col("type") == "metadata", F.col("block"))), "records")
+    captures = written(assemble_captures(records).select(
+        "capture_id", F.get_json_object(F.get("metadata", 0)["block"].cast("string"), "$.page_id").cast("long").alias("page_id"),
         *[F.col(f"response.{c}").alias(c) for c in ("type", "refers_to", "payload_digest", "payload_bytes")]), "captures")
     firsts = captures.where("type = 'response'").select(
         F.col("capture_id").alias("refers_to"), F.col("page_id").alias("first_id"),

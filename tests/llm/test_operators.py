@@ -119,6 +119,14 @@ def test_leaks_of_questions_that_begin_with_a_name(spark):
     assert {(r.doc_id, r.changed) for r in leaks.benchmark_leaks(docs, items).collect()} == {(1, True), (2, False)}
 
 
+def test_german_nouns_are_no_names(spark):
+    text = "{} findet im {} einen alten {} und legt ihn neben den {}, der dort seit {} Tagen steht."  # made-up question
+    docs = spark.createDataFrame([(1, text.format("Anna", "Bahnhof", "Koffer", "Zug", 3)), (2, "Nun. " + text.format("Eva", "Garten", "Ball", "Hund", 5)),
+                                  (3, text.format("Anna", "Garten", "Ball", "Hund", 3))], "doc_id long, text string")
+    items = spark.createDataFrame([(9, text.format("Anna", "Garten", "Ball", "Hund", 3))], "item_id long, text string")
+    assert {(r.doc_id, r.changed) for r in leaks.benchmark_leaks(docs, items).collect()} == {(2, True), (3, False)}
+
+
 def test_leaks_after_similar_passages(spark):
     text = "Then {} had {} apples and gave {} kg of them to the old man, and {} more."  # made-up question
     item, other = text.format("Anna", 7, 3, 7), text.format("Maria", 12, 5, 13)
