@@ -60,6 +60,9 @@ def capture_series(points: DataFrame, frames: CaptureFrames) -> DataFrame:
     `legend` marks panels with a legend, `negated` series drawn below the axis.
     """
     captures = written(capture_panels(frames), "capture-panels")
+    # Points outside all time frames are left out where they are read.
+    first, last = captures.agg(F.min(F.unix_micros("start")), F.max(F.unix_micros("stop"))).first()
+    points = points.filter(F.col("ts").between(F.timestamp_micros(F.lit(first).cast("bigint")), F.timestamp_micros(F.lit(last).cast("bigint"))))
     hours = captures.withColumn("hour", F.explode(F.sequence(_hour(F.col("start")), _hour(F.col("stop")))))
 
     def fits(_, p: Panel) -> Column:
