@@ -20,7 +20,7 @@ from perfseries.model import (
 )
 from perfseries.operators import capture as C
 from perfseries.operators.tags import TagRule, apply_tag_rules
-from perfseries.session import spread
+from perfseries.session import gathered, spread
 from perfseries.sources.captures import keep_capture_files
 from perfseries.sources.tables import written
 
@@ -155,14 +155,14 @@ def process_tags() -> Column:
 
 def _latest_of(points: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key; on collision the file sorting last wins, then the later line."""
-    best = points.groupBy(*keys).agg(
+    best = gathered(points).groupBy(*keys).agg(
         F.max_by(F.struct("value", "file"), F.struct("file", "line_id")).alias("w"))
     return best.select(*keys, "w.value", "w.file")
 
 
 def one_per_identity(points: DataFrame, keep_file: bool = True) -> DataFrame:
     """One row per point identity (tags as a map); the file sorting last wins."""
-    best = points.groupBy(*IDENTITY).agg(
+    best = gathered(points).groupBy(*IDENTITY).agg(
         F.max_by(F.struct("value", "file"), F.struct("file", "line_id")).alias("w"))
     cols = POINT_COLUMNS + (["file"] if keep_file else [])
     return best.select(*IDENTITY, "w.value", "w.file").select(*cols)

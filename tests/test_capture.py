@@ -2,12 +2,13 @@ import gzip
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from perfseries.operators import capture as C
 from perfseries.operators.aggregate import capture_time_frame, process_cpu_by_command, series_stats, top_series
 from perfseries.operators.select import select_series
-from perfseries.plans.captures import CaptureOptions, capture_frames, import_captures
+from perfseries.plans.captures import CaptureOptions, _latest_of, capture_frames, import_captures, one_per_identity
 from perfseries.sources.captures import scan_captures, scan_gzip_captures
 from tests.conftest import lines_frame
 from tests.fixtures import AIX, LINUX_SEMICOLON
@@ -202,3 +203,15 @@ def test_first_lines_of_one_word_and_last_named_system(spark):
     assert C.detect_delimiter(lines_frame(spark, text)).first()["delimiter"] == ","
     assert C.capture_metadata(parsed).first()["os"] == "linux"
     assert not any("\r" in f for r in parsed.collect() for f in r.fields)
+
+
+@pytest.mark.parametrize("collapse", [one_per_identity, lambda p: _latest_of(p, ["measurement", "host", "name", "ts", "pid"])])
+def test_points_are_shuffled_before_they_are_sorted(spark, capsys, collapse):
+    """Else a task sorts every value of the lines that it reads."""
+    points = spark.range(9).selectExpr("'M' measurement", "timestamp_seconds(id) ts", "'h' host", "'n' name", "1D value", "map('a', 'b') tags",
+                                       "'1' pid", "'f' file", "id line_id")
+    capsys.readouterr()
+    collapse(points).explain()
+    plan = capsys.readouterr().out
+    reading = plan[plan.rindex("Exchange"):]
+    assert "Sort" in plan and "Sort" not in reading and "Aggregate" not in reading
