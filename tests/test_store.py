@@ -3,7 +3,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from perfseries.model import LEDGER_SCHEMA
+from perfseries.model import LEDGER_SCHEMA, POINT_COLUMNS
 from perfseries.operators.store import (
     apply_retention, committed_points, compact_points, deliver_points, json_folder_sender, latest_import_state, latest_points,
     read_points, write_points,
@@ -168,3 +168,13 @@ def test_deliver_points_in_bounded_batches(spark, tmp_path):
     sizes = [r["count"] for r in back.groupBy("f").count().collect()]
     assert sum(sizes) == 12345 and max(sizes) <= 5000
     assert back.select("n").distinct().count() == 12345
+
+
+def test_stored_rows_are_shuffled_before_they_are_sorted(spark, tmp_path, capsys):
+    """Else a task sorts all that it reads, and its memory grows with the table's files."""
+    write_points(stored_rows(spark).select(*POINT_COLUMNS, "source", "batch_id"), str(tmp_path / "points"))
+    capsys.readouterr()
+    latest_points(read_points(spark, str(tmp_path / "points"))).explain()
+    plan = capsys.readouterr().out
+    reading = plan[plan.rindex("Exchange"):]
+    assert "Sort" in plan and "Sort" not in reading and "Aggregate" not in reading
