@@ -196,3 +196,10 @@ nonsense
     assert sorted((r.measurement, r.ts.year, r.host, r.name, r.value, r.tags) for r in exported_points(parsed).collect()) == [
         ("A b,c=d", 1969, None, "x=y", 3.0, {"k 1": "v,2"}), ("MEM", 2024, "lp1", "Real free", 12.5, {})]
     assert rejected_lines(parsed).count() == 6
+
+
+def test_long_and_early_exported_lines(spark):
+    """A made-up tag of 100,000 characters and the earliest time that fits; only rejected lines keep their text."""
+    lines = ["M,name=" + "x" * 100_000 + " value=1 -1", "M,name=a value=2 -9223372036854775808", "nonsense"]
+    rows = parse_points(spark.createDataFrame([(line,) for line in lines], "value string")).selectExpr("line", "length(name)", "unix_micros(ts)").collect()
+    assert [tuple(r) for r in rows] == [(None, 100_000, -1), (None, 1, -9223372036854776), ("nonsense", None, None)]
