@@ -215,3 +215,11 @@ def test_points_are_shuffled_before_they_are_sorted(spark, capsys, collapse):
     plan = capsys.readouterr().out
     reading = plan[plan.rindex("Exchange"):]
     assert "Sort" in plan and "Sort" not in reading and "Aggregate" not in reading
+
+
+def test_describing_lines_are_planned_once(spark, monkeypatch):
+    """Building a plan takes longer than running it on a few small files, so none is built in vain."""
+    built, build = [], C.capture_dictionary
+    monkeypatch.setattr(C, "capture_dictionary", lambda parsed: built.append(parsed) or build(parsed))
+    capture_frames(lines_frame(spark, AIX))
+    assert len(built) == 1
