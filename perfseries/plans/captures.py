@@ -10,6 +10,7 @@ values.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ class CaptureFrames:
     headers: DataFrame
     snapshots: DataFrame
     samples: DataFrame
+    parts: int = 0      # how many partitions keep the points of one task few; 0: unknown
+
+
+#: Characters of capture lines whose points one task holds. Each character gives several bytes of points.
+TASK_CHARACTERS = 8 << 20
 
 
 def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
@@ -64,16 +70,18 @@ def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
     left out unless `every_file` is set.
     """
     check_zone(options.tz)
-    lines = spread((lines if every_file else keep_capture_files(lines)).select("file", "line", "line_id"))
+    stored = (lines if every_file else keep_capture_files(lines)).select("file", "line", "line_id")
+    lines = spread(stored)
     # The delimiters (one row per file) and then the dictionary (one row
     # per file, header and snapshot) are written once as tables in the
     # shared work folder. Both are small next to the lines; read back,
     # their sizes are known, so each join with the lines is a broadcast
     # while it fits and a shuffle join beyond, and the dictionary's three
     # uses below do not each re-read the lines.
-    delimiters = C.detect_delimiter(lines)
+    delimiters, parts = C.file_formats(lines), 0
     if materialize:
         delimiters = written(delimiters, "delimiters")
+        parts = ceil((delimiters.agg(F.sum("characters")).first()[0] or 0) / TASK_CHARACTERS)
     dictionary = C.capture_dictionary(C.parse_lines(lines, delimiters))
     if materialize:
         dictionary = written(dictionary, "capture-dictionary")
@@ -85,11 +93,13 @@ def capture_frames(lines: DataFrame, options: CaptureOptions = CaptureOptions(),
         snapshots = (snapshots.join(resume.select("file", "last_ts"), "file", "left")
                      .filter(F.col("last_ts").isNull() | (F.col("ts") >= F.col("last_ts")))
                      .drop("last_ts"))
-    samples = C.sample_lines(parsed)
+    # A split of a stored table can hold millions of lines, each of which becomes many points.
+    narrow = parts > lines.sparkSession.sparkContext.defaultParallelism
+    samples = C.sample_lines(C.parse_lines(spread(stored, parts=parts, keys=("file", "line_id")), delimiters) if narrow else parsed)
     samples = C.filter_per_cpu(samples, options.all_cpus)
     samples = C.filter_disks(samples, options.skip_disks)
     samples = C.skip_metrics(samples, options.skip_metrics)
-    return CaptureFrames(parsed, metadata, headers, snapshots, samples)
+    return CaptureFrames(parsed, metadata, headers, snapshots, samples, parts)
 
 
 PROCESS_TAGS = ("pid", "command", "wlm", "serial")
@@ -154,16 +164,16 @@ def process_tags() -> Column:
     return F.when(F.col("pid").isNotNull(), tags).otherwise(empty_tags())
 
 
-def _latest_of(points: DataFrame, keys: list[str]) -> DataFrame:
+def _latest_of(points: DataFrame, keys: list[str], parts: int = 0) -> DataFrame:
     """One row per key; on collision the file sorting last wins, then the later line."""
-    best = gathered(points).groupBy(*keys).agg(
+    best = gathered(points, parts).groupBy(*keys).agg(
         F.max_by(F.struct("value", "file"), F.struct("file", "line_id")).alias("w"))
     return best.select(*keys, "w.value", "w.file")
 
 
-def one_per_identity(points: DataFrame, keep_file: bool = True) -> DataFrame:
+def one_per_identity(points: DataFrame, keep_file: bool = True, parts: int = 0) -> DataFrame:
     """One row per point identity (tags as a map); the file sorting last wins."""
-    best = gathered(points).groupBy(*IDENTITY).agg(
+    best = gathered(points, parts).groupBy(*IDENTITY).agg(
         F.max_by(F.struct("value", "file"), F.struct("file", "line_id")).alias("w"))
     cols = POINT_COLUMNS + (["file"] if keep_file else [])
     return best.select(*IDENTITY, "w.value", "w.file").select(*cols)
@@ -196,10 +206,10 @@ def points_with_file(frames: CaptureFrames, rules: list[TagRule] | None = None)
     """
     rules = rules or []
     keys = ["measurement", "host", "name", "ts", *PROCESS_TAGS]
-    points = _latest_of(sample_points(frames), keys).withColumn("tags", process_tags())
+    points = _latest_of(sample_points(frames), keys, frames.parts).withColumn("tags", process_tags())
     points = apply_tag_rules(points.select(*POINT_COLUMNS, "file"), rules)
     if _rules_touch_identity(rules):
-        points = one_per_identity(points.withColumn("line_id", F.lit(0)), keep_file=True)
+        points = one_per_identity(points.withColumn("line_id", F.lit(0)), keep_file=True, parts=frames.parts)
     return points.select(*POINT_COLUMNS, "file")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perfseries.operators import capture as C
 from perfseries.operators.aggregate import capture_time_frame, process_cpu_by_command, series_stats, top_series
 from perfseries.operators.select import select_series
-from perfseries.plans.captures import CaptureOptions, _latest_of, capture_frames, import_captures, one_per_identity
+from perfseries.plans.captures import CaptureOptions, _latest_of, capture_frames, import_captures, one_per_identity, points_with_file
 from perfseries.sources.captures import scan_captures, scan_gzip_captures
 from tests.conftest import lines_frame
 from tests.fixtures import AIX, LINUX_SEMICOLON
@@ -223,3 +223,34 @@ def test_describing_lines_are_planned_once(spark, monkeypatch):
     monkeypatch.setattr(C, "capture_dictionary", lambda parsed: built.append(parsed) or build(parsed))
     capture_frames(lines_frame(spark, AIX))
     assert len(built) == 1
+
+
+def test_delimiters_are_found_without_sorting_lines(spark, capsys):
+    lines = None
+    for i, mark in enumerate([",", ";", "|", "§", "→", "𝄞", "\x00"]):      # made-up files
+        one = lines_frame(spark, f"AAA{mark}host{mark}h\nBBB,x", f"/{i}.nmon")
+        lines = one if lines is None else lines.unionByName(one)
+    found = C.detect_delimiter(lines)
+    assert [r.delimiter for r in found.orderBy("file").collect()] == [",", ";", "|", "§", "→", "𝄞", "\x00"]
+    capsys.readouterr()
+    found.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def test_points_are_shared_out_by_the_volume_of_lines(spark, monkeypatch, capsys):
+    """A fixed number of partitions would make each task's share grow with the lines."""
+    lines = lines_frame(spark, AIX)
+    usual = rows_with_file(points_with_file(capture_frames(lines)))
+    monkeypatch.setattr("perfseries.plans.captures.TASK_CHARACTERS", 100)
+    frames = capture_frames(lines)
+    points = points_with_file(frames)
+    assert frames.parts == -(-sum(len(line) for line in AIX.split("\n")) // 100)
+    capsys.readouterr()
+    points.explain()
+    plan = capsys.readouterr().out
+    assert plan.count(f", {frames.parts}), REPARTITION_BY_NUM") == 2
+    assert rows_with_file(points) == usual
+
+
+def rows_with_file(points):
+    return sorted((r.measurement, r.ts, r.host, r.name, r.value, r.file) for r in points.collect())
