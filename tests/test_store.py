@@ -8,6 +8,7 @@ from perfseries.operators.store import (
     apply_retention, committed_points, compact_points, deliver_points, json_folder_sender, latest_import_state, latest_points,
     read_points, write_points,
 )
+from perfseries.plans import captures
 from perfseries.plans.incremental import incremental_import
 from perfseries.sources.captures import read_capture_tails, read_tail
 from tests.fixtures import AIX
@@ -69,6 +70,17 @@ def test_files_without_points_are_logged(spark, tmp_path):
     assert (row.file, row.last_ts.strftime("%H:%M")) == (FILE, "08:05")
 
 
+def test_imports_share_points_out_by_the_volume_of_changed_files(spark, tmp_path, monkeypatch):
+    """The session's number of shuffle partitions is fixed; a task's share must not grow with the files."""
+    asked, gather = [], captures.gathered
+    monkeypatch.setattr(captures, "TASK_CHARACTERS", 100)
+    monkeypatch.setattr(captures, "gathered", lambda points, parts=0: asked.append(parts) or gather(points, parts))
+    out = incremental_import(lines_of(spark, AIX), files_frame(spark, AIX), spark.createDataFrame([], LEDGER_SCHEMA),
+                             str(tmp_path / "points"), str(tmp_path / "ledger"))
+    assert out.count() == 17
+    assert asked == [-(-sum(len(line) for line in AIX.split("\n")) // 100)]
+
+
 def test_tails_are_read_in_place(spark, tmp_path, monkeypatch):
     import pyarrow.fs as fs
     big = tmp_path / "big one+.nmon"
