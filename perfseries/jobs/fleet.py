@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from perfseries.functions.series import utc_date
 from perfseries.jobs import frames, stored_points
 from perfseries.operators import history as H
+from perfseries.operators.store import write_by_day
 from perfseries.plans import audit as A
 from perfseries.plans import fleet as P
 from perfseries.plans.capture_report import capture_legends, capture_series
@@ -72,8 +73,7 @@ def thin_history(spark: SparkSession, root: str) -> DataFrame:
     newest = F.lit(read_table(spark, root, "points").agg(F.max("date")).first()[0])
     thinned = H.thin_points(stored_points(spark, root), F.to_timestamp(F.date_sub(newest, 7)))
     target = f"{new_work_dir(spark, 'thinned')}/points"
-    (thinned.withColumn("date", utc_date(F.col("ts"))).hint("rebalance", "date").sortWithinPartitions("date", "measurement", "host", "name", "ts")
-     .write.partitionBy("date").parquet(target))
+    write_by_day(thinned.withColumn("date", utc_date(F.col("ts"))), target, "errorifexists")
     return spark.read.parquet(target).select(*thinned.columns)
 
 

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from perfseries.model import LEDGER_SCHEMA, POINT_COLUMNS
+from perfseries.operators import store
 from perfseries.operators.store import (
     apply_retention, committed_points, compact_points, deliver_points, json_folder_sender, latest_import_state, latest_points,
     read_points, write_points,
@@ -152,6 +153,24 @@ def test_write_points_appends_and_partitions(spark, tmp_path):
     assert os.path.isdir(os.path.join(target, "date=1970-01-01"))
 
 
+def test_a_large_day_is_shared_out_among_writing_tasks(spark, tmp_path, monkeypatch):
+    """A task sorts what it writes in memory, so its share must not grow with the day."""
+    monkeypatch.setattr(store, "WRITE_BYTES", 200 << 10)
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    most = []
+    for rows in (40000, 160000):
+        day = spark.range(0, rows, 1, 16).selectExpr(
+            "'M' as measurement", "timestamp_seconds(id % 86400) as ts", "concat('h', id) as host", "'n' as name",
+            "rand(1) as value", "map('a', 'b') as tags")
+        write_points(day, str(tmp_path / f"{rows}"), "capture", 1)
+        back = read_points(spark, str(tmp_path / f"{rows}"))
+        files = [r["count"] for r in back.groupBy(F.col("_metadata.file_name")).count().collect()]
+        assert sum(files) == rows and back.select("date").distinct().count() == 1
+        most.append(max(files))
+    assert most[1] < 1.5 * most[0]
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == size
+
+
 def test_retention_by_event_time(spark):
     now = datetime(2024, 4, 8, 12, 0, tzinfo=timezone.utc)
     rows = [("f", "c", now, datetime(2024, 4, 6, 12, 0), 1), ("f", "c", now, datetime(2024, 4, 6, 11, 59), 2),
